@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
+from .._shipping import ship_by_value
+
+ship_by_value(__name__)
 
 _EPS = 1e-15
 _TINY = 1e-300

@@ -4,7 +4,7 @@ Each dataset is one call of :func:`measures.measures` (group, aggregate),
 sometimes followed by a join of two small aggregates.  Person-level
 measures (customers, repeat rate) aggregate the customer dimension, which
 is itself a grouped aggregation of the fact; the two small results are then
-combined with a cross join of single-row aggregates.
+combined by attaching one single-row aggregate to the other.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from ..functions.labels import (
     route_label,
     score_tone,
 )
+from ..operators.scalars import attach_scalars
 from .dimensions import STATE_NAMES, dim_customer, state_lookup
 from .measures import (
     bad_review_status,
@@ -332,7 +333,7 @@ def customer_value_kpis(fact: DataFrame, customers: DataFrame | None = None) ->
     c = customers.agg(F.count(F.lit(1)).alias("customers"),
                       F.count_if(F.col("is_repeat") == 1).alias("_repeat"))
     r = measures(fact, ["revenue", "revenue_at_risk"])
-    return c.crossJoin(r).select(
+    return attach_scalars(c, r).select(
         "customers",
         share(F.col("_repeat"), F.col("customers")).alias("repeat_rate"),
         "revenue", "revenue_at_risk",
