@@ -14,11 +14,18 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+import os
+
+from .operators import staging, summaries
+from .plans import analysis, hypothesis, profiling, refresh
 from .plans import dashboards as dash
 from .plans import dimensions as dims
 from .plans import reports
-from .plans.fact import build_fact_orders
+from .plans.fact import build_fact_orders, gated_report
+from .session import shared_folder
 from .sources.raw import RawTables
+from .streaming import daily_kpis, fact_stream
 
 
 def raw_tables(spark: SparkSession, folder: str) -> RawTables:
@@ -249,6 +256,237 @@ def dimension_summary(spark, folder):
     return dims.dimension_summary(fact(spark, folder))
 
 
+# ---- staging and per-order summaries ----------------------------------------
+
+def stage_orders(spark, folder):
+    return staging.stage_orders(raw_tables(spark, folder).order_headers)
+
+
+def stage_customers(spark, folder):
+    return staging.stage_customers(raw_tables(spark, folder).customers)
+
+
+def stage_sellers(spark, folder):
+    return staging.stage_sellers(raw_tables(spark, folder).sellers)
+
+
+def stage_products(spark, folder):
+    raw = raw_tables(spark, folder)
+    return staging.stage_products(raw.products, raw.category_translation)
+
+
+def latest_review(spark, folder):
+    return staging.latest_review(raw_tables(spark, folder).order_reviews)
+
+
+def zip_centroids(spark, folder):
+    return staging.zip_centroids(raw_tables(spark, folder).geolocation)
+
+
+def order_item_summary(spark, folder):
+    raw = raw_tables(spark, folder)
+    return summaries.order_item_summary(raw.order_items, raw.products, raw.category_translation)
+
+
+def order_payment_summary(spark, folder):
+    return summaries.order_payment_summary(raw_tables(spark, folder).order_payments)
+
+
+def payment_mode_summary(spark, folder):
+    return summaries.payment_mode_summary(raw_tables(spark, folder).order_payments)
+
+
+# ---- profiling ----------------------------------------------------------------
+
+def raw_null_profile(spark, folder):
+    return profiling.raw_null_profile(raw_tables(spark, folder))
+
+
+def raw_duplicate_profile(spark, folder):
+    return profiling.raw_duplicate_profile(raw_tables(spark, folder))
+
+
+def delivery_completeness(spark, folder):
+    return profiling.delivery_completeness(raw_tables(spark, folder).order_headers)
+
+
+def order_volume_by_month(spark, folder):
+    return profiling.order_volume_by_month(raw_tables(spark, folder).order_headers)
+
+
+def order_volume_by_year(spark, folder):
+    return profiling.order_volume_by_year(raw_tables(spark, folder).order_headers)
+
+
+def order_status_mix(spark, folder):
+    return profiling.order_status_mix(raw_tables(spark, folder).order_headers)
+
+
+def review_score_mix(spark, folder):
+    return profiling.review_score_mix(raw_tables(spark, folder).order_reviews)
+
+
+def whole_day_lateness(spark, folder):
+    return profiling.whole_day_lateness(raw_tables(spark, folder).order_headers)
+
+
+def late_delay_summary(spark, folder):
+    return profiling.late_delay_summary(raw_tables(spark, folder).order_headers)
+
+
+def score_by_lateness(spark, folder):
+    raw = raw_tables(spark, folder)
+    return profiling.score_by_lateness(raw.order_headers, raw.order_reviews)
+
+
+def join_expansion(spark, folder):
+    return profiling.join_expansion(raw_tables(spark, folder))
+
+
+def child_fanout_profile(spark, folder):
+    return profiling.child_fanout_profile(raw_tables(spark, folder))
+
+
+def untranslated_categories(spark, folder):
+    raw = raw_tables(spark, folder)
+    return profiling.untranslated_categories(raw.products, raw.category_translation)
+
+
+def delay_histogram(spark, folder):
+    return profiling.delay_histogram(raw_tables(spark, folder).order_headers)
+
+
+def fact_histograms(spark, folder):
+    return profiling.fact_histograms(fact(spark, folder))
+
+
+def score_box_by_lateness(spark, folder):
+    raw = raw_tables(spark, folder)
+    return profiling.score_box_by_lateness(raw.order_headers, raw.order_reviews)
+
+
+def freight_box_by_state(spark, folder):
+    return profiling.freight_box_by_state(fact(spark, folder))
+
+
+def freight_density_curve(spark, folder):
+    return profiling.freight_density_curve(fact(spark, folder))
+
+
+# ---- hypothesis tests -----------------------------------------------------------
+
+def normality_tests(spark, folder):
+    return hypothesis.normality_tests(fact(spark, folder))
+
+
+def lateness_score_mann_whitney(spark, folder):
+    return hypothesis.lateness_score_mann_whitney(fact(spark, folder))
+
+
+def freight_state_kruskal(spark, folder):
+    return hypothesis.freight_state_kruskal(fact(spark, folder))
+
+
+def freight_state_pairwise(spark, folder):
+    return hypothesis.freight_state_pairwise(fact(spark, folder))
+
+
+def payment_bad_review_chi_square(spark, folder):
+    return hypothesis.payment_bad_review_chi_square(fact(spark, folder))
+
+
+def bad_review_rate_by_payment(spark, folder):
+    return hypothesis.bad_review_rate_by_payment(fact(spark, folder))
+
+
+def payment_review_crosstab(spark, folder):
+    return hypothesis.payment_review_crosstab(fact(spark, folder))
+
+
+def freight_lead_spearman(spark, folder):
+    return hypothesis.freight_lead_spearman(fact(spark, folder))
+
+
+def hypothesis_summary(spark, folder):
+    return hypothesis.hypothesis_summary(fact(spark, folder))
+
+
+# ---- analysis -------------------------------------------------------------------
+
+def sample_fact_rows(spark, folder):
+    return analysis.sample_rows(fact(spark, folder))
+
+
+def impute_missing_measures(spark, folder):
+    raw = raw_tables(spark, folder)
+    return analysis.impute_missing_measures(build_fact_orders(raw), raw.order_items, raw.products)
+
+
+def approx_lead_time_quantiles(spark, folder):
+    return analysis.approx_lead_time_quantiles(fact(spark, folder))
+
+
+def approx_buyers_by_state(spark, folder):
+    return analysis.approx_buyers_by_state(raw_tables(spark, folder).customers)
+
+
+# ---- loading, publishing and the quality gate ------------------------------------
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Warehouse location inside the cluster-shared folder."""
+    return f"{shared_folder(spark)}/orderscope-warehouse"
+
+
+def fact_quality_gate(spark, folder):
+    """The gate's report over a freshly built fact; fails when evaluated if any check fails."""
+    return gated_report(fact(spark, folder))
+
+
+def fact_orders(spark, folder):
+    """Build, gate and publish the fact; returns the published rows."""
+    return refresh.publish_fact_orders(spark, folder, warehouse_root(spark))
+
+
+def ingest_raw_tables(spark, folder):
+    return refresh.ingest_raw_tables(spark, folder, warehouse_root(spark))
+
+
+def warehouse_refresh(spark, folder):
+    return refresh.warehouse_refresh(spark, folder, warehouse_root(spark))
+
+
+# ---- streaming --------------------------------------------------------------------
+
+# Bumped whenever the streaming state layout changes, so an old checkpoint is
+# never resumed by incompatible code.
+STREAM_STATE_VERSION = 1
+
+
+def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    base = f"{shared_folder(spark)}/orderscope-streams/{job}/v{STREAM_STATE_VERSION}-{key}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def streaming_daily_order_kpis(spark, folder):
+    """Consume the order-header files that have arrived, then return the daily table."""
+    output, checkpoint = _stream_dirs(spark, "daily_order_kpis", folder)
+    query, table = daily_kpis.run_daily_order_kpis(spark, folder, output, checkpoint)
+    query.awaitTermination()
+    return table.read().orderBy("purchase_date")
+
+
+def streaming_fact_orders(spark, folder):
+    """Consume the arrived order, item, payment and review files; return the maintained fact."""
+    raw = raw_tables(spark, folder)
+    output, checkpoint = _stream_dirs(spark, "fact_orders", folder)
+    query, table = fact_stream.run_fact_stream(
+        spark, folder, output, checkpoint, raw.customers, raw.sellers, raw.products,
+        raw.category_translation, raw.geolocation)
+    query.awaitTermination()
+    return table.read().select(*fact_stream.REPORTED_COLUMNS)
+
+
 def main(argv: list[str] | None = None) -> None:
     """``python -m orderscope.jobs NAME FOLDER [OUTPUT]``: run a job, show or save it."""
     args = list(sys.argv[1:] if argv is None else argv)

@@ -52,31 +52,41 @@ def delivered_orders(staged_orders: DataFrame, since: str = DEFAULT_SINCE) -> Da
 
 def build_fact_orders(raw: Mapping[str, DataFrame], since: str = DEFAULT_SINCE) -> DataFrame:
     """Build the fact lazily from the raw tables (a mapping by table name)."""
-    orders = delivered_orders(stage_orders(raw["order_headers"]), since)
-    customers = stage_customers(raw["customers"]).select(
-        "customer_id", "customer_unique_id",
-        F.col("state").alias("customer_state"), F.col("zip_prefix").alias("_czip"))
+    orders = delivered_orders(stage_orders(raw["order_headers"]), since).select(
+        "order_id", "customer_id", "purchase_ts", "estimated_ts", "delivered_ts")
     items = order_item_summary(raw["order_items"], raw["products"], raw["category_translation"])
     payments = order_payment_summary(raw["order_payments"])
     reviews = latest_review(raw["order_reviews"]).select("order_id", "review_score")
-    sellers = stage_sellers(raw["sellers"]).select(
+    with_children = (orders.join(items, "order_id", "left")
+                     .join(payments, "order_id", "left")
+                     .join(reviews, "order_id", "left"))
+    return assemble_fact(with_children, raw["customers"], raw["sellers"], raw["geolocation"])
+
+
+def assemble_fact(orders: DataFrame, customers: DataFrame, sellers: DataFrame,
+                  geolocation: DataFrame) -> DataFrame:
+    """Finish fact rows from order-level rows that already carry their child summaries.
+
+    ``orders`` holds one row per qualifying order with ``customer_id``, the
+    three timestamps, the item summary (``main_seller_id`` included), the
+    payment summary and ``review_score``.  Adds the customer (inner join),
+    the main seller's state, the postcode distance and the derived columns.
+    """
+    cust = stage_customers(customers).select(
+        "customer_id", "customer_unique_id",
+        F.col("state").alias("customer_state"), F.col("zip_prefix").alias("_czip"))
+    sell = stage_sellers(sellers).select(
         F.col("seller_id").alias("main_seller_id"),
         F.col("state").alias("seller_state"), F.col("zip_prefix").alias("_szip"))
-    centroids = zip_centroids(raw["geolocation"]).select("zip_prefix", "lat", "lng")
+    centroids = zip_centroids(geolocation).select("zip_prefix", "lat", "lng")
     cc = F.broadcast(centroids.select(F.col("zip_prefix").alias("_czip"),
                                       F.col("lat").alias("_clat"), F.col("lng").alias("_clng")))
     sc = F.broadcast(centroids.select(F.col("zip_prefix").alias("_szip"),
                                       F.col("lat").alias("_slat"), F.col("lng").alias("_slng")))
-
-    f = (
-        orders.join(customers, "customer_id", "inner")
-        .join(items, "order_id", "left")
-        .join(payments, "order_id", "left")
-        .join(reviews, "order_id", "left")
-        .join(sellers, "main_seller_id", "left")
-        .join(cc, "_czip", "left")
-        .join(sc, "_szip", "left")
-    )
+    f = (orders.join(cust, "customer_id", "inner")
+         .join(sell, "main_seller_id", "left")
+         .join(cc, "_czip", "left")
+         .join(sc, "_szip", "left"))
     return f.select(
         "order_id",
         "customer_unique_id",

@@ -3,7 +3,7 @@
 Every run writes each table into a fresh folder of its own
 (``<root>/<layer>/<table>/run=<run_id>``) and, only after all tables of the
 run are written and checked, records a manifest
-(``<root>/_manifests/run=<run_id>``) naming them.  Readers resolve a table
+(``<root>/_manifests/<run_id>``) naming them.  Readers resolve a table
 through the newest complete manifest that lists it.  So:
 
 * a publish is all-or-nothing: a run that stops midway leaves no manifest
@@ -58,7 +58,7 @@ class Warehouse:
                 for (layer, name), (path, n) in tables.items()]
         schema = "run_id string, layer string, name string, path string, row_count long, n_tables int"
         (self.spark.createDataFrame(rows, schema).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.manifest_path}/run={run_id}"))
+         .write.mode("errorifexists").json(f"{self.manifest_path}/{run_id}"))
 
     def _manifests(self) -> DataFrame | None:
         schema = ("run_id string, layer string, name string, path string, "

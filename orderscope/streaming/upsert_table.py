@@ -1,0 +1,78 @@
+"""A keyed table upserted in place, bucket by bucket, from micro-batches.
+
+Rows are spread over ``buckets`` hash buckets of the key.  Upserting a batch
+rewrites only the buckets its keys fall in: the bucket's current rows minus
+the batch's keys, plus the batch's rows, written as a new version of that
+bucket.  A version becomes current when its commit record is written, and
+commit records carry the streaming epoch, so a replayed epoch after a
+restart rewrites the same buckets with the same rows: nothing is lost or
+counted twice.  Old versions are left in place for an operator to expire.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_COMMIT_SCHEMA = "epoch long, attempt string, bucket int, path string"
+
+
+class UpsertTable:
+    """Table under ``root`` keyed by ``key`` with a fixed ``schema``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: StructType,
+                 buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.schema = schema
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def current_paths(self, buckets: list[int] | None = None) -> list[str]:
+        """Paths of the current version of each (or the given) bucket."""
+        c = self._commits()
+        if c is None:
+            return []
+        if buckets is not None:
+            c = c.where(F.col("bucket").isin(buckets))
+        newest = Window.partitionBy("bucket").orderBy(F.col("epoch").desc(), F.col("attempt").desc())
+        rows = c.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).select("path").collect()
+        return [r["path"] for r in rows if r["path"]]
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        paths = self.current_paths(buckets)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def upsert(self, rows: DataFrame, epoch: int, delete_keys: DataFrame | None = None) -> None:
+        """Replace the rows of every key in ``delete_keys`` (default: ``rows``' keys) by ``rows``."""
+        keys = (delete_keys if delete_keys is not None else rows).select(*self.keys).distinct()
+        keys = keys.withColumn("upsert_bucket", self._bucket())
+        affected = [r["upsert_bucket"] for r in keys.select("upsert_bucket").distinct().collect()]
+        if not affected:
+            return
+        old = self.read(affected).withColumn("upsert_bucket", self._bucket())
+        kept = old.join(keys, [*self.keys, "upsert_bucket"], "left_anti")
+        new = rows.select(*self.schema.fieldNames()).withColumn("upsert_bucket", self._bucket())
+        out = kept.unionByName(new)
+        attempt = uuid.uuid4().hex[:12]
+        base = f"{self.root}/data/epoch={epoch}-{attempt}"
+        out.repartition("upsert_bucket").write.mode("errorifexists").partitionBy("upsert_bucket").parquet(base)
+        commits = [(int(epoch), attempt, int(b), f"{base}/_bucket={b}") for b in affected]
+        (self.spark.createDataFrame(commits, _COMMIT_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.root}/_commits/epoch={epoch}-{attempt}"))
