@@ -299,11 +299,11 @@ def payment_mode_summary(spark, folder):
 # ---- profiling ----------------------------------------------------------------
 
 def raw_null_profile(spark, folder):
-    return profiling.raw_null_profile(raw_tables(spark, folder))
+    return profiling.raw_null_profile(RawTables(spark, folder, keep_extra=True))
 
 
 def raw_duplicate_profile(spark, folder):
-    return profiling.raw_duplicate_profile(raw_tables(spark, folder))
+    return profiling.raw_duplicate_profile(RawTables(spark, folder, keep_extra=True))
 
 
 def delivery_completeness(spark, folder):
@@ -459,7 +459,7 @@ def warehouse_refresh(spark, folder):
 
 # Bumped whenever the streaming state layout changes, so an old checkpoint is
 # never resumed by incompatible code.
-STREAM_STATE_VERSION = 1
+STREAM_STATE_VERSION = 2
 
 
 def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:

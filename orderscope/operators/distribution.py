@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ranks import exact_quantiles, value_counts
+from .ranks import quantiles_from_counts, value_counts
 from .scalars import attach_scalars
 from .._shipping import ship_by_value
 
@@ -62,9 +62,10 @@ def box_stats(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame
     group = ["_g"] if ungrouped else list(group)
     if ungrouped:
         df = df.withColumn("_g", F.lit(0))
-    q = exact_quantiles(df, value, [0.25, 0.5, 0.75], group).select(
+    vc = value_counts(df, value, group).checkpoint(eager=True)
+    q = quantiles_from_counts(vc, value, [0.25, 0.5, 0.75], "t", group, materialize=False).select(
         *group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    vc = value_counts(df, value, group).withColumn("_x", F.col(value).cast("double"))
+    vc = vc.withColumn("_x", F.col(value).cast("double"))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*group, (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
     w = vc.join(fences, group, "inner").groupBy(*group).agg(
@@ -88,12 +89,13 @@ def kernel_density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     one partial sum per grid point, and a final aggregation adds the
     partials.  NULL density when n < 2 or s = 0.
     """
-    vc = value_counts(df, value).select(F.col(value).cast("double").alias("v"), "t")
-    stats = df.where(F.col(value).isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp(F.col(value).cast("double")).alias("s"),
-        F.min(F.col(value).cast("double")).alias("lo"), F.max(F.col(value).cast("double")).alias("hi"))
-    row = stats.first()
-    n, s, lo, hi = row["n"], row["s"], row["lo"], row["hi"]
+    vc = value_counts(df, value).select(F.col(value).cast("double").alias("v"), "t").checkpoint(eager=True)
+    first = vc.agg(F.sum("t").alias("n"), F.sum(F.col("t") * F.col("v")).alias("sv"),
+                   F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n, lo, hi = first["n"] or 0, first["lo"], first["hi"]
+    mu = first["sv"] / n if n else None
+    ss = vc.agg(F.sum(F.col("t") * (F.col("v") - F.lit(mu)) ** 2).alias("ss")).first()["ss"] if n else None
+    s = (ss / (n - 1)) ** 0.5 if n and n > 1 else None
     spark = df.sparkSession
     grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
     if n == 0:

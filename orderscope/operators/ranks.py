@@ -11,6 +11,11 @@ run in one task, so instead:
    the earlier buckets of the group, taken from a tiny per-bucket table.
 
 The result is exact.  Midranks follow as ``before + (t + 1) / 2``.
+
+The value counts are checkpointed (written to ``spark.checkpoint.dir``) as
+soon as they are computed: the cut points, the running sums and any
+quantiles then read that small table instead of re-deriving it from the
+source rows, and a lost executor never forces a recomputation from scratch.
 """
 
 from __future__ import annotations
@@ -46,12 +51,16 @@ def _bucket_of(value: str, cuts: Sequence[float]) -> Column:
 
 
 def cumulative_counts(counts: DataFrame, value: str, count: str = "t",
-                      group: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      group: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                      materialize: bool = True) -> DataFrame:
     """Add ``before``: the sum of ``count`` over smaller values in the same group.
 
-    ``counts`` must hold one row per (group, value).
+    ``counts`` must hold one row per (group, value).  With ``materialize``
+    the counts are checkpointed first; pass False when the caller already did.
     """
     group = list(group)
+    if materialize:
+        counts = counts.checkpoint(eager=True)
     cuts = _cut_points(counts, value, buckets)
     b = counts.withColumn("_bucket", _bucket_of(value, cuts))
     totals = b.groupBy(*group, "_bucket").agg(F.sum(count).alias("_bt"))
@@ -72,28 +81,23 @@ def value_counts(df: DataFrame, value: str, group: Sequence[str] = (), count: st
 
 
 def midranks(counts: DataFrame, value: str, count: str = "t", group: Sequence[str] = (),
-             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             buckets: int = DEFAULT_BUCKETS, materialize: bool = True) -> DataFrame:
     """Add ``rank``: the average 1-based rank of each value's tied rows."""
-    c = cumulative_counts(counts, value, count, group, buckets)
+    c = cumulative_counts(counts, value, count, group, buckets, materialize)
     return c.withColumn("rank", F.col("before").cast("double") + (F.col(count).cast("double") + 1.0) / 2.0)
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Quantiles by linear interpolation at position ``p·(n − 1)`` of the sorted values.
+def quantiles_from_counts(counts: DataFrame, value: str, probs: Sequence[float], count: str = "t",
+                          group: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                          materialize: bool = True) -> DataFrame:
+    """Quantiles from value counts (one row per group and value, ``count`` rows each).
 
-    Returns one row per group with ``n`` (non-NULL values) and one column
-    ``q<i>`` per probability, in order; without groups, exactly one row (n = 0
-    and NULL quantiles when there are no values).  Works from value counts
-    and cumulative counts, so no group is ever gathered into one task.
+    Linear interpolation at position ``p·(n − 1)`` of the sorted values, as
+    :func:`exact_quantiles`.  Returns ``group`` columns, ``n`` and ``q<i>``.
     """
-    ungrouped = not group
-    group = ["_g"] if ungrouped else list(group)
-    if ungrouped:
-        df = df.withColumn("_g", F.lit(0))
-    counts = value_counts(df, value, group)
-    cum = cumulative_counts(counts, value, "t", group, buckets)
-    sizes = counts.groupBy(*group).agg(F.sum("t").cast("long").alias("n"))
+    group = list(group)
+    cum = cumulative_counts(counts, value, count, group, buckets, materialize)
+    sizes = cum.groupBy(*group).agg(F.sum(count).cast("long").alias("n"))
     # Two target order statistics (0-based) per probability: floor and ceil of the position.
     q = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
                             for i, p in enumerate(probs)])).alias("_q")
@@ -108,7 +112,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: Se
     # holding each order statistic; each value row meets only its group's
     # handful of targets.
     cond = [F.col(g) == F.col(f"_p_{g}") for g in group] + [
-        F.col("before") <= F.col("k"), F.col("k") < F.col("before") + F.col("t")]
+        F.col("before") <= F.col("k"), F.col("k") < F.col("before") + F.col(count)]
     hit = cum.join(pts, cond, "inner").select(
         *group, "i", "pos", "which", F.col(value).cast("double").alias("v"))
     per_q = hit.groupBy(*group, "i", "pos").agg(
@@ -117,7 +121,23 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: Se
     per_q = per_q.withColumn("q", F.col("lo") + (F.col("pos") - F.floor("pos")) * (F.col("hi") - F.col("lo")))
     wide = per_q.groupBy(*group).agg(*[
         F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
-    result = sizes.join(wide, group, "left")
+    return sizes.join(wide, group, "left")
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Quantiles by linear interpolation at position ``p·(n − 1)`` of the sorted values.
+
+    Returns one row per group with ``n`` (non-NULL values) and one column
+    ``q<i>`` per probability, in order; without groups, exactly one row (n = 0
+    and NULL quantiles when there are no values).  Works from value counts
+    and cumulative counts, so no group is ever gathered into one task.
+    """
+    ungrouped = not group
+    group = ["_g"] if ungrouped else list(group)
+    if ungrouped:
+        df = df.withColumn("_g", F.lit(0))
+    result = quantiles_from_counts(value_counts(df, value, group), value, probs, "t", group, buckets)
     if ungrouped:
         one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
         result = one.join(result, "_g", "left").select(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_time, seconds_between
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def stage_orders(order_headers: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def latest_review(order_reviews: DataFrame) -> DataFrame:
     """
     ts = parse_time("review_creation_date")
     r = order_reviews.select("order_id", "review_id", "review_score", ts.alias("review_ts"))
-    newest_first = F.struct((-seconds_between(_EPOCH, F.col("review_ts"))).alias("k"),
+    newest_first = F.struct((-seconds_between(_epoch(), F.col("review_ts"))).alias("k"),
                             F.col("review_id").alias("id"))
     chosen = F.min_by(F.struct("review_score", "review_ts"), newest_first)
     return (r.groupBy("order_id").agg(chosen.alias("_r"))

@@ -93,7 +93,7 @@ def publish_fact_orders(spark: SparkSession, source: str, root: str, since: str
     """Build the fact from a raw export, gate it, and publish it; return the published fact."""
     wh = Warehouse(spark, root)
     run_id = new_run_id()
-    raw = {name: read_raw(spark, source, name, fmt) for name in RAW_TABLES}
+    raw = {name: read_raw(spark, source, name, fmt, keep_extra=False) for name in RAW_TABLES}
     path = _write_gated_fact(wh, raw, run_id, since)
     wh.commit(run_id, {("analytics", "fact_orders"): (path, wh.row_count(path))})
     return spark.read.parquet(path)

@@ -24,7 +24,8 @@ from ..functions.labels import (
 )
 from .sqltext import BAD_PCT, LATE_PCT, over_fact, rounded_mean as sql_mean
 
-ORDERS = F.count(F.lit(1)).alias("orders")
+def _orders():
+    return F.count(F.lit(1)).alias("orders")
 
 
 def _lead(places: int = 1):
@@ -42,7 +43,7 @@ def _score():
 def late_by_customer_state(fact: DataFrame) -> DataFrame:
     """Late-delivery percentage and mean lead time per destination state."""
     return (fact.groupBy("customer_state")
-            .agg(ORDERS, late_pct().alias("late_pct"), _lead())
+            .agg(_orders(), late_pct().alias("late_pct"), _lead())
             .orderBy(F.col("late_pct").desc_nulls_last(), F.col("customer_state").asc_nulls_last()))
 
 
@@ -56,7 +57,7 @@ def score_by_delivery_status(fact: DataFrame) -> DataFrame:
     """Mean score and bad-review percentage for late versus on-time reviewed orders."""
     return (fact.where(F.col("review_score").isNotNull())
             .groupBy(delivery_status().alias("delivery_status"))
-            .agg(ORDERS, _score(), flag_pct("is_bad_review").alias("bad_review_pct"))
+            .agg(_orders(), _score(), flag_pct("is_bad_review").alias("bad_review_pct"))
             .orderBy(F.col("delivery_status")))
 
 
@@ -69,7 +70,7 @@ FROM fact_orders WHERE review_score IS NOT NULL GROUP BY 1""")
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Orders, ticket, freight, lead time and late percentage per purchase month."""
     return (fact.groupBy(period_start("purchase_ts", "month").alias("month"))
-            .agg(ORDERS, _money("paid", "avg_ticket"), _money("freight", "avg_freight"),
+            .agg(_orders(), _money("paid", "avg_ticket"), _money("freight", "avg_freight"),
                  _lead(), late_pct().alias("late_pct"))
             .orderBy("month"))
 
@@ -88,7 +89,7 @@ def worst_categories(fact: DataFrame, min_orders: int = 200, k: int = 15) -> Dat
     the unrounded rate; ties go to the category name, NULL last.
     """
     g = (fact.groupBy("main_category")
-         .agg(ORDERS, F.count_if(F.col("is_late") == 1).alias("_late"), late_pct().alias("late_pct"),
+         .agg(_orders(), F.count_if(F.col("is_late") == 1).alias("_late"), late_pct().alias("late_pct"),
               _lead(), _money("freight", "avg_freight"), _score())
          .where(F.col("orders") > min_orders))
     return (g.orderBy((F.col("_late") / F.col("orders")).desc(), F.col("main_category").asc_nulls_last())
@@ -108,7 +109,7 @@ def late_by_seller_state(fact: DataFrame, min_orders: int = 100) -> DataFrame:
     """Late percentage, lead time and freight per origin state above ``min_orders``."""
     return (fact.where(F.col("seller_state").isNotNull())
             .groupBy("seller_state")
-            .agg(ORDERS, late_pct().alias("late_pct"), _lead(), _money("freight", "avg_freight"))
+            .agg(_orders(), late_pct().alias("late_pct"), _lead(), _money("freight", "avg_freight"))
             .where(F.col("orders") > min_orders)
             .orderBy(F.col("late_pct").desc(), "seller_state"))
 
@@ -122,7 +123,7 @@ FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY seller_state HAVING cou
 def late_order_profile(fact: DataFrame) -> DataFrame:
     """Late versus on-time orders: ticket, freight, items, weight, instalments, lead time."""
     return (fact.groupBy(delivery_status().alias("delivery_status"))
-            .agg(ORDERS, _money("paid", "avg_ticket"), _money("freight", "avg_freight"),
+            .agg(_orders(), _money("paid", "avg_ticket"), _money("freight", "avg_freight"),
                  rounded_mean("item_count", 2).alias("avg_items"),
                  rounded_mean("weight_g", 0, scale=3).alias("avg_weight_g"),
                  rounded_mean("installments", 1).alias("avg_installments"),
@@ -141,7 +142,7 @@ FROM fact_orders GROUP BY 1""")
 def late_by_weekday(fact: DataFrame) -> DataFrame:
     """Late percentage by weekday of purchase, Sunday first."""
     return (fact.groupBy("purchase_dow")
-            .agg(ORDERS, late_pct().alias("late_pct"))
+            .agg(_orders(), late_pct().alias("late_pct"))
             .select("purchase_dow", weekday_short("purchase_dow").alias("weekday"), "orders", "late_pct")
             .orderBy("purchase_dow"))
 
@@ -157,7 +158,7 @@ def payment_type_profile(fact: DataFrame) -> DataFrame:
     """Ticket, instalments, late and bad-review percentages per main payment type."""
     return (fact.where(F.col("payment_type").isNotNull())
             .groupBy("payment_type")
-            .agg(ORDERS, _money("paid", "avg_ticket"),
+            .agg(_orders(), _money("paid", "avg_ticket"),
                  rounded_mean("installments", 1).alias("avg_installments"),
                  late_pct().alias("late_pct"), flag_pct("is_bad_review").alias("bad_review_pct"))
             .orderBy(F.col("orders").desc(), "payment_type"))
@@ -174,7 +175,7 @@ def score_by_delay_band(fact: DataFrame) -> DataFrame:
     """Mean score and bad-review percentage per band of days early or late."""
     return (fact.where(F.col("review_score").isNotNull())
             .groupBy(delay_band("delay_days").alias("delay_band"))
-            .agg(ORDERS, _score(), flag_pct("is_bad_review").alias("bad_review_pct"))
+            .agg(_orders(), _score(), flag_pct("is_bad_review").alias("bad_review_pct"))
             .select("delay_band", delay_band_label("delay_band").alias("band_label"),
                     "orders", "avg_score", "bad_review_pct")
             .orderBy("delay_band"))
@@ -197,7 +198,7 @@ def top_routes(fact: DataFrame, min_orders: int = 300, k: int = 10) -> DataFrame
     """The ``k`` busiest seller-state → customer-state routes above ``min_orders``."""
     return (fact.where(F.col("seller_state").isNotNull())
             .groupBy(route_label("seller_state", "customer_state").alias("route"))
-            .agg(ORDERS, late_pct().alias("late_pct"), _lead(), _money("freight", "avg_freight"))
+            .agg(_orders(), late_pct().alias("late_pct"), _lead(), _money("freight", "avg_freight"))
             .where(F.col("orders") > min_orders)
             .orderBy(F.col("orders").desc(), F.col("route").asc_nulls_last())
             .limit(k))
@@ -213,7 +214,7 @@ ORDER BY orders DESC, route ASC NULLS LAST LIMIT 10""")
 def quarterly_trend(fact: DataFrame) -> DataFrame:
     """Late percentage, score, lead time and ticket per purchase quarter."""
     return (fact.groupBy(period_start("purchase_ts", "quarter").alias("quarter"))
-            .agg(ORDERS, late_pct().alias("late_pct"), _score(), _lead(), _money("paid", "avg_ticket"))
+            .agg(_orders(), late_pct().alias("late_pct"), _score(), _lead(), _money("paid", "avg_ticket"))
             .orderBy("quarter"))
 
 
@@ -227,7 +228,7 @@ FROM fact_orders GROUP BY 1""")
 def late_by_seller_count(fact: DataFrame) -> DataFrame:
     """Late percentage, lead time and score by sellers per order ('1', '2', '3+')."""
     return (fact.groupBy(count_band("seller_count").alias("seller_band"))
-            .agg(ORDERS, late_pct().alias("late_pct"), _lead(), _score())
+            .agg(_orders(), late_pct().alias("late_pct"), _lead(), _score())
             .orderBy("seller_band"))
 
 

@@ -32,11 +32,19 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet",
-             file_stem: str | None = None) -> DataFrame:
-    """Read one raw table ``<folder>/<stem>.<fmt>`` with its declared schema."""
+             file_stem: str | None = None, keep_extra: bool = True) -> DataFrame:
+    """Read one raw table ``<folder>/<stem>.<fmt>`` with its declared schema.
+
+    With ``keep_extra`` (the default) the file's own schema is read first and
+    undeclared columns are kept.  Without it, Parquet is read directly with
+    the declared schema: no footer inference, only declared columns, and a
+    file whose types disagree with the declaration fails the job.
+    """
     if name not in RAW_SCHEMAS:
         raise ValueError(f"unknown raw table: {name}")
     path = f"{folder.rstrip('/')}/{file_stem or name}.{fmt}"
+    if fmt == "parquet" and not keep_extra:
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
@@ -58,17 +66,22 @@ def read_raw_tables(spark: SparkSession, folder: str, names: Iterable[str] = RAW
 
 
 class RawTables:
-    """Lazy accessor for the raw tables of one export folder."""
+    """Lazy accessor for the raw tables of one export folder.
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    Tables are read with their declared columns only (see :func:`read_raw`),
+    which is what every analytical job needs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", keep_extra: bool = False):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
+        self.keep_extra = keep_extra
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.folder, name, self.fmt)
+            self._cache[name] = read_raw(self.spark, self.folder, name, self.fmt, keep_extra=self.keep_extra)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

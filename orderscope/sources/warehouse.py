@@ -64,7 +64,7 @@ class Warehouse:
         schema = ("run_id string, layer string, name string, path string, "
                   "row_count long, n_tables int")
         try:
-            m = self.spark.read.schema(schema).json(self.manifest_path)
+            m = self.spark.read.schema(schema).option("recursiveFileLookup", "true").json(self.manifest_path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None

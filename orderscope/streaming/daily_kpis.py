@@ -42,7 +42,11 @@ def run_daily_order_kpis(spark: SparkSession, source: str, output: str, checkpoi
     counts = daily_order_counts(raw_stream(spark, source, "order_headers"))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        table.upsert(batch, epoch)
+        batch.persist()
+        try:
+            table.upsert(batch, epoch)
+        finally:
+            batch.unpersist()
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

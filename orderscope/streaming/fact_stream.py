@@ -21,7 +21,8 @@ from ..plans.fact import DEFAULT_SINCE, FACT_COLUMNS, assemble_fact, delivered_o
 from .sources import raw_stream
 from .upsert_table import UpsertTable
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 STREAMED_TABLES = ("order_headers", "order_items", "order_payments", "order_reviews")
 
@@ -82,7 +83,7 @@ def order_state(changes: DataFrame) -> DataFrame:
                  F.struct(~_is("p"), -F.col("payment_value"), F.col("payment_sequential"))).alias("_pay"),
         F.count_if(_is("r")).alias("_reviews"),
         F.min_by(F.col("review_score"),
-                 F.struct(~_is("r"), -seconds_between(_EPOCH, review_ts), F.col("review_id"))).alias("_score"),
+                 F.struct(~_is("r"), -seconds_between(_epoch(), review_ts), F.col("review_id"))).alias("_score"),
     )
 
 
@@ -125,8 +126,12 @@ def run_fact_stream(spark: SparkSession, source: str, output: str, checkpoint: s
     table = UpsertTable(spark, output, "order_id", schema, buckets=buckets)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        rows = assemble_fact(orders_with_children(batch, since), customers, sellers, geolocation)
-        table.upsert(rows.select(*FACT_COLUMNS), epoch, delete_keys=batch.select("order_id"))
+        batch.persist()
+        try:
+            rows = assemble_fact(orders_with_children(batch, since), customers, sellers, geolocation)
+            table.upsert(rows.select(*FACT_COLUMNS), epoch, delete_keys=batch.select("order_id"))
+        finally:
+            batch.unpersist()
 
     writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

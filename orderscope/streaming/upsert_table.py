@@ -36,14 +36,15 @@ class UpsertTable:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            return (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_commits"))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
     def current_paths(self, buckets: list[int] | None = None) -> list[str]:
-        """Paths of the current version of each (or the given) bucket."""
+        """Paths of the current version of each (or the given) bucket; emptied buckets have none."""
         c = self._commits()
         if c is None:
             return []
@@ -63,7 +64,7 @@ class UpsertTable:
         """Replace the rows of every key in ``delete_keys`` (default: ``rows``' keys) by ``rows``."""
         keys = (delete_keys if delete_keys is not None else rows).select(*self.keys).distinct()
         keys = keys.withColumn("upsert_bucket", self._bucket())
-        affected = [r["upsert_bucket"] for r in keys.select("upsert_bucket").distinct().collect()]
+        affected = sorted(r["upsert_bucket"] for r in keys.select("upsert_bucket").distinct().collect())
         if not affected:
             return
         old = self.read(affected).withColumn("upsert_bucket", self._bucket())
@@ -71,8 +72,13 @@ class UpsertTable:
         new = rows.select(*self.schema.fieldNames()).withColumn("upsert_bucket", self._bucket())
         out = kept.unionByName(new)
         attempt = uuid.uuid4().hex[:12]
-        base = f"{self.root}/data/epoch={epoch}-{attempt}"
+        version = f"e{int(epoch):012d}-{attempt}"
+        base = f"{self.root}/data/{version}"
         out.repartition("upsert_bucket").write.mode("errorifexists").partitionBy("upsert_bucket").parquet(base)
-        commits = [(int(epoch), attempt, int(b), f"{base}/_bucket={b}") for b in affected]
+        filled = {r["upsert_bucket"] for r in
+                  self.spark.read.parquet(base).select("upsert_bucket").distinct().collect()}
+        # A bucket whose rows were all removed is committed with no path (empty).
+        commits = [(int(epoch), attempt, int(b), f"{base}/upsert_bucket={b}" if b in filled else "")
+                   for b in affected]
         (self.spark.createDataFrame(commits, _COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_commits/epoch={epoch}-{attempt}"))
+         .write.mode("errorifexists").json(f"{self.root}/_commits/{version}"))
