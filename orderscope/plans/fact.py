@@ -3,8 +3,8 @@
 One row per delivered order purchased from the cutoff on whose customer is
 known.  Items, payments and reviews are reduced per order first (see
 ``operators.summaries``) and then left-joined on ``order_id``; the three
-reductions come out hash-partitioned on ``order_id``, so only the order side
-is shuffled to meet them.  Seller and postcode lookups are small: sellers do
+reductions come out hash-partitioned on ``order_id``, so only the (narrow)
+order side is shuffled to meet them.  Seller and postcode lookups are small: sellers do
 not grow with order volume and postcode prefixes are a closed five-digit
 domain, so the centroids are broadcast.
 """
@@ -51,30 +51,40 @@ def delivered_orders(staged_orders: DataFrame, since: str = DEFAULT_SINCE) -> Da
 
 
 def build_fact_orders(raw: Mapping[str, DataFrame], since: str = DEFAULT_SINCE) -> DataFrame:
-    """Build the fact lazily from the raw tables (a mapping by table name)."""
+    """Build the fact lazily from the raw tables (a mapping by table name).
+
+    The narrow order rows meet the customers first (one shuffle on
+    ``customer_id``), then the three per-order child summaries, which are
+    already hash-partitioned on ``order_id``.
+    """
     orders = delivered_orders(stage_orders(raw["order_headers"]), since).select(
         "order_id", "customer_id", "purchase_ts", "estimated_ts", "delivered_ts")
     items = order_item_summary(raw["order_items"], raw["products"], raw["category_translation"])
     payments = order_payment_summary(raw["order_payments"])
     reviews = latest_review(raw["order_reviews"]).select("order_id", "review_score")
-    with_children = (orders.join(items, "order_id", "left")
-                     .join(payments, "order_id", "left")
-                     .join(reviews, "order_id", "left"))
-    return assemble_fact(with_children, raw["customers"], raw["sellers"], raw["geolocation"])
+    rows = (attach_customers(orders, raw["customers"])
+            .join(items, "order_id", "left")
+            .join(payments, "order_id", "left")
+            .join(reviews, "order_id", "left"))
+    return finish_fact(rows, raw["sellers"], raw["geolocation"])
 
 
-def assemble_fact(orders: DataFrame, customers: DataFrame, sellers: DataFrame,
-                  geolocation: DataFrame) -> DataFrame:
-    """Finish fact rows from order-level rows that already carry their child summaries.
-
-    ``orders`` holds one row per qualifying order with ``customer_id``, the
-    three timestamps, the item summary (``main_seller_id`` included), the
-    payment summary and ``review_score``.  Adds the customer (inner join),
-    the main seller's state, the postcode distance and the derived columns.
-    """
+def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Inner join to the staged customers: an order without a customer leaves the fact."""
     cust = stage_customers(customers).select(
         "customer_id", "customer_unique_id",
         F.col("state").alias("customer_state"), F.col("zip_prefix").alias("_czip"))
+    return orders.join(cust, "customer_id", "inner")
+
+
+def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Finish fact rows that carry their customer and child summaries.
+
+    ``rows`` holds one row per qualifying order with the customer columns of
+    :func:`attach_customers`, the three timestamps, the item summary
+    (``main_seller_id`` included), the payment summary and ``review_score``.
+    Adds the main seller's state, the postcode distance and derived columns.
+    """
     sell = stage_sellers(sellers).select(
         F.col("seller_id").alias("main_seller_id"),
         F.col("state").alias("seller_state"), F.col("zip_prefix").alias("_szip"))
@@ -83,8 +93,7 @@ def assemble_fact(orders: DataFrame, customers: DataFrame, sellers: DataFrame,
                                       F.col("lat").alias("_clat"), F.col("lng").alias("_clng")))
     sc = F.broadcast(centroids.select(F.col("zip_prefix").alias("_szip"),
                                       F.col("lat").alias("_slat"), F.col("lng").alias("_slng")))
-    f = (orders.join(cust, "customer_id", "inner")
-         .join(sell, "main_seller_id", "left")
+    f = (rows.join(sell, "main_seller_id", "left")
          .join(cc, "_czip", "left")
          .join(sc, "_szip", "left"))
     return f.select(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_time, seconds_between
-from ..plans.fact import DEFAULT_SINCE, FACT_COLUMNS, assemble_fact, delivered_orders
+from ..plans.fact import DEFAULT_SINCE, FACT_COLUMNS, attach_customers, delivered_orders, finish_fact
 from .sources import raw_stream
 from .upsert_table import UpsertTable
 
@@ -121,14 +121,16 @@ def run_fact_stream(spark: SparkSession, source: str, output: str, checkpoint: s
     changes = order_changes(*(raw_stream(spark, source, n) for n in STREAMED_TABLES),
                             products, translation)
     state = order_state(changes)
-    schema = assemble_fact(orders_with_children(_empty_state(spark, state), since),
-                           customers, sellers, geolocation).schema
+    def assemble(batch: DataFrame) -> DataFrame:
+        return finish_fact(attach_customers(orders_with_children(batch, since), customers), sellers, geolocation)
+
+    schema = assemble(_empty_state(spark, state)).select(*FACT_COLUMNS).schema
     table = UpsertTable(spark, output, "order_id", schema, buckets=buckets)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
-            rows = assemble_fact(orders_with_children(batch, since), customers, sellers, geolocation)
+            rows = assemble(batch)
             table.upsert(rows.select(*FACT_COLUMNS), epoch, delete_keys=batch.select("order_id"))
         finally:
             batch.unpersist()
