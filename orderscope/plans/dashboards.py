@@ -27,7 +27,7 @@ from ..functions.labels import (
     score_tone,
 )
 from ..operators.scalars import attach_scalars
-from .dimensions import STATE_NAMES, dim_customer, state_lookup
+from .dimensions import STATE_NAMES, dim_customer, segment_case_sql, state_lookup
 from .measures import (
     bad_review_status,
     late_status,
@@ -542,3 +542,12 @@ SELECT customer_unique_id, count(*) AS orders, CAST(coalesce(sum(paid), 0) AS DE
        count(*) FILTER (WHERE is_late = 1) AS late_orders,
        CAST(coalesce(sum(paid) FILTER (WHERE is_late = 1), 0) AS DECIMAL(18,2)) AS revenue_at_risk
 FROM fact_orders GROUP BY 1 ORDER BY revenue DESC, customer_unique_id ASC NULLS LAST LIMIT 10""")
+
+
+REVENUE_BY_SEGMENT_SQL = over_fact(f"""
+SELECT segment, CAST(sum(paid) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum(paid) FILTER (WHERE is_late = 1) AS DECIMAL(18,2)) AS revenue_at_risk,
+       CASE WHEN sum(paid) <> 0 THEN sum(paid) FILTER (WHERE is_late = 1) / sum(paid) END AS risk_share
+FROM (SELECT *, CASE WHEN main_category IS NOT NULL THEN {segment_case_sql('main_category')} END AS segment
+      FROM fact_orders)
+GROUP BY segment""")

@@ -226,3 +226,55 @@ def dimension_summary(fact: DataFrame) -> DataFrame:
     return (count_row(geo, "dim_geography").unionByName(count_row(cat, "dim_category"))
             .unionByName(count_row(pay, "dim_payment")).unionByName(count_row(cust, "dim_customer"))
             .unionByName(segments).unionByName(repeat_rows))
+
+
+def _state_values_sql() -> str:
+    rows = ", ".join(f"('{c}', '{n}', '{r}', {lat}, {lng})" for c, n, r, lat, lng in lookups.STATES)
+    return f"(VALUES {rows}) AS s(state, state_name, region, lat, lng)"
+
+
+def segment_case_sql(col: str) -> str:
+    """SQL CASE reproducing the keyword segment rules on ``col``."""
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains(lower({col}), '{w}')" for w in words) + f" THEN '{seg}'"
+        for seg, words in lookups.SEGMENT_RULES)
+    return f"CASE {whens} ELSE '{lookups.OTHER_SEGMENT}' END"
+
+
+DIM_GEOGRAPHY_SQL = over_fact(f"""
+, seen AS (SELECT customer_state AS state FROM fact_orders WHERE customer_state IS NOT NULL
+           UNION SELECT seller_state FROM fact_orders WHERE seller_state IS NOT NULL)
+SELECT seen.state, coalesce(s.state_name, seen.state) AS state_name, coalesce(s.region, 'other') AS region,
+       CAST(s.lat AS DOUBLE) AS lat, CAST(s.lng AS DOUBLE) AS lng
+FROM seen LEFT JOIN {_state_values_sql()} ON s.state = seen.state""")
+
+DIM_CATEGORY_SQL = over_fact(f"""
+SELECT DISTINCT main_category, {segment_case_sql('main_category')} AS segment
+FROM fact_orders WHERE main_category IS NOT NULL""")
+
+FACT_LABELS_SQL = over_fact(f"""
+SELECT f.order_id, CAST(f.purchase_ts AS DATE) AS purchase_date,
+       CASE WHEN f.is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status,
+       CAST({DELAY_BAND_SQL} AS INTEGER) AS delay_band,
+       (['15+ days early','7 to 15 days early','1 to 7 days early','up to 1 day early or on time',
+         'up to 7 days late','7 to 15 days late','over 15 days late or unknown'])[{DELAY_BAND_SQL}]
+         AS delay_band_label,
+       {SELLER_BAND_SQL} AS seller_band, f.purchase_dow AS weekday,
+       f.seller_state || ' → ' || f.customer_state AS route,
+       coalesce(s.state_name, f.customer_state) AS customer_state_name
+FROM fact_orders f LEFT JOIN {_state_values_sql()} ON s.state = f.customer_state""")
+
+DIMENSION_SUMMARY_SQL = over_fact(f"""
+, geo AS (SELECT customer_state AS state FROM fact_orders WHERE customer_state IS NOT NULL
+          UNION SELECT seller_state FROM fact_orders WHERE seller_state IS NOT NULL),
+  cat AS (SELECT DISTINCT main_category, {segment_case_sql('main_category')} AS segment
+          FROM fact_orders WHERE main_category IS NOT NULL),
+  pay AS (SELECT DISTINCT payment_type FROM fact_orders WHERE payment_type IS NOT NULL),
+  cust AS (SELECT customer_unique_id, count(*) AS n FROM fact_orders GROUP BY 1)
+SELECT 'rows:dim_geography' AS item, CAST(count(*) AS DOUBLE) AS value FROM geo
+UNION ALL SELECT 'rows:dim_category', count(*) FROM cat
+UNION ALL SELECT 'rows:dim_payment', count(*) FROM pay
+UNION ALL SELECT 'rows:dim_customer', count(*) FROM cust
+UNION ALL SELECT 'segment:' || segment, count(*) FROM cat GROUP BY segment
+UNION ALL SELECT 'repeat_customers', count(*) FILTER (WHERE n >= 2) FROM cust
+UNION ALL SELECT 'repeat_share', count(*) FILTER (WHERE n >= 2) / NULLIF(count(*), 0) FROM cust""")

@@ -359,3 +359,53 @@ def hypothesis_summary(fact: DataFrame) -> DataFrame:
     ]
     out = reduce(lambda a, b: a.unionByName(b), parts)
     return out.withColumn("decision", _decision(F.col("p_value")))
+
+
+# Kruskal–Wallis over five groups has four degrees of freedom, whose chi-square
+# tail has the closed form exp(-h/2)·(1 + h/2).
+FREIGHT_STATE_KRUSKAL_SQL = over_fact("""
+, top AS (SELECT customer_state FROM fact_orders GROUP BY 1 ORDER BY count(*) DESC, customer_state LIMIT 5),
+  r AS (SELECT customer_state, rank_avg FROM (
+          SELECT customer_state,
+                 (rank() OVER (ORDER BY freight) + count(*) OVER (PARTITION BY freight) - 1
+                  + rank() OVER (ORDER BY freight)) / 2.0 AS rank_avg
+          FROM fact_orders WHERE freight IS NOT NULL AND customer_state IN (SELECT customer_state FROM top))),
+  t AS (SELECT count(*) AS n FROM fact_orders WHERE freight IS NOT NULL
+          AND customer_state IN (SELECT customer_state FROM top) GROUP BY freight),
+  tot AS (SELECT sum(n) AS nn, sum(n * n * n - n) AS ties FROM t),
+  g AS (SELECT customer_state, count(*) AS ni, sum(rank_avg) AS ri FROM r GROUP BY 1),
+  h AS (SELECT count(*) AS k, any_value(tot.nn) AS nn,
+               12.0 / (any_value(tot.nn) * (any_value(tot.nn) + 1)) * sum(ni * pow(ri / ni - (tot.nn + 1) / 2.0, 2))
+                 / (1 - any_value(tot.ties) / (pow(any_value(tot.nn), 3) - any_value(tot.nn))) AS h
+        FROM g CROSS JOIN tot)
+SELECT CAST(k AS INTEGER) AS groups, CAST(nn AS BIGINT) AS n, h, exp(-h / 2) * (1 + h / 2) AS p_value,
+       (h - k + 1) / (nn - k) AS eta_squared,
+       CASE WHEN (h - k + 1) / (nn - k) < 0.06 THEN 'small' WHEN (h - k + 1) / (nn - k) < 0.14 THEN 'medium'
+            ELSE 'large' END AS magnitude
+FROM h""")
+
+
+def _normality_sql(col: str, name: str) -> str:
+    """D'Agostino–Pearson K² from central moments, for one fact column."""
+    return f"""
+SELECT '{name}' AS variable, n, g AS skewness, b2 - 3 AS excess_kurtosis, k2, exp(-k2 / 2) AS p_value FROM (
+  SELECT n, g, b2, CASE WHEN n >= 8 AND m2 > 0 THEN z1 * z1 + z2 * z2 END AS k2 FROM (
+    SELECT n, g, b2, m2,
+      asinh(y * sqrt((w2 - 1) / 2)) / sqrt(ln(w2) / 2) AS z1,
+      (1 - 2 / (9 * a) - cbrt((1 - 2 / a) / (1 + x * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a)) AS z2
+    FROM (
+      SELECT *, 6 + 8 / sb1 * (2 / sb1 + sqrt(1 + 4 / (sb1 * sb1))) AS a FROM (
+        SELECT *, g * sqrt((n + 1) * (n + 3) / (6 * (n - 2))) AS y,
+               sqrt(2 * (3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
+                         / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) - 1)) - 1 AS w2,
+               (b2 - 3 * (n - 1) / (n + 1)) / sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))) AS x,
+               6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))) AS sb1
+        FROM (
+          SELECT n, m2, m3 / pow(m2, 1.5) AS g, m4 / (m2 * m2) AS b2 FROM (
+            SELECT count(*) * 1.0 AS n, avg(pow(v - mu, 2)) AS m2, avg(pow(v - mu, 3)) AS m3, avg(pow(v - mu, 4)) AS m4
+            FROM (SELECT CAST({col} AS DOUBLE) AS v, avg(CAST({col} AS DOUBLE)) OVER () AS mu
+                  FROM fact_orders WHERE {col} IS NOT NULL)))))))"""
+
+
+NORMALITY_TESTS_SQL = over_fact(_normality_sql("review_score", "review_score") + "\nUNION ALL"
+                                + _normality_sql("freight", "freight"))

@@ -21,8 +21,8 @@ from ..operators.distribution import box_stats, histogram, kernel_density
 from ..operators.ranks import exact_quantiles
 from ..operators.scalars import attach_scalars
 from ..operators.staging import best_review
-from ..sources.schemas import RAW_TABLES
-from .sqltext import over_fact, pct
+from ..sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from .sqltext import over_fact, pct, rounded
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -354,3 +354,103 @@ def freight_box_by_state(fact: DataFrame, k: int = 5) -> DataFrame:
 def freight_density_curve(fact: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of order freight on an even grid."""
     return kernel_density(fact, "freight", points)
+
+
+def _raw_null_sql() -> str:
+    parts = []
+    for name in RAW_TABLES:
+        cols = RAW_SCHEMAS[name].fieldNames()
+        for c in cols:
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                f"CAST({len(cols)} AS INTEGER) AS columns, count(*) - count({c}) AS nulls, "
+                f"{pct(f'count(*) - count({c})', 'count(*)')} AS null_pct FROM {name} "
+                f"HAVING count(*) - count({c}) > 0")
+    return "\nUNION ALL ".join(parts)
+
+
+RAW_NULL_PROFILE_SQL = _raw_null_sql()
+
+RAW_DUPLICATE_PROFILE_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{RAW_SCHEMAS[name].fieldNames()[0]}' AS key_column,
+       (SELECT count(*) FROM {name}) AS rows,
+       (SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {RAW_SCHEMAS[name].fieldNames()[0]} FROM {name})) AS distinct_keys,
+       (SELECT count(*) FROM {name})
+         - (SELECT count(*) FROM (SELECT DISTINCT {RAW_SCHEMAS[name].fieldNames()[0]} FROM {name}))
+         AS surplus_key_rows"""
+    for name in RAW_TABLES)
+
+LATE_DELAY_SUMMARY_SQL = f"""
+SELECT count(*) AS count,
+       CAST({rounded('sum(delay)', 'count(*)', 1)} AS DOUBLE) AS mean,
+       CASE WHEN count(*) >= 2 THEN round(stddev_samp(delay), 1) END AS std,
+       round(CAST(min(delay) AS DOUBLE), 1) AS min, round(quantile_cont(delay, 0.25), 1) AS q25,
+       round(quantile_cont(delay, 0.5), 1) AS median, round(quantile_cont(delay, 0.75), 1) AS q75,
+       round(CAST(max(delay) AS DOUBLE), 1) AS max
+FROM ({_WHOLE_DAY_ROWS_SQL}) WHERE delay > 0"""
+
+
+def _histogram_sql(values_sql: str, bins: int, scale: int, variable: str | None = None) -> str:
+    """Equal-width histogram over ``values_sql`` (one column ``v``), exact integer binning."""
+    var = f"'{variable}' AS variable, " if variable else ""
+    f = 10**scale
+    return f"""
+SELECT {var}CAST(b.bin AS INTEGER) AS bin, lo / {f}.0 + (b.bin - 1) * (hi - lo) / {f}.0 / {bins} AS lower,
+       lo / {f}.0 + b.bin * (hi - lo) / {f}.0 / {bins} AS upper, count(x.v) AS count
+FROM (SELECT min(v) AS lo, max(v) AS hi FROM (SELECT CAST(round(v * {f}) AS HUGEINT) AS v FROM ({values_sql})
+      WHERE v IS NOT NULL)) m
+CROSS JOIN range(1, {bins} + 1) b(bin)
+LEFT JOIN (SELECT CAST(round(v * {f}) AS HUGEINT) AS v FROM ({values_sql}) WHERE v IS NOT NULL) x
+  ON b.bin = CASE WHEN m.hi = m.lo THEN 1 ELSE least({bins}, (x.v - m.lo) * {bins} // (m.hi - m.lo) + 1) END
+WHERE m.lo IS NOT NULL
+GROUP BY b.bin, lo, hi"""
+
+
+DELAY_HISTOGRAM_SQL = _histogram_sql(
+    f"SELECT CASE WHEN delay < -30 THEN -30 WHEN delay > 60 THEN 60 ELSE delay END AS v FROM ({_WHOLE_DAY_ROWS_SQL})",
+    60, 0)
+
+FACT_HISTOGRAMS_SQL = over_fact(
+    _histogram_sql("SELECT review_score AS v FROM fact_orders", 5, 0, "review_score")
+    + "\nUNION ALL" + _histogram_sql("SELECT freight AS v FROM fact_orders", 50, 2, "freight"))
+
+
+def _box_sql(rows_sql: str, group: str, value: str) -> str:
+    """CTEs and final SELECT of box-plot statistics (callers prefix ``WITH`` or a comma)."""
+    return f"""
+r AS ({rows_sql}),
+q AS (SELECT {group} AS g, count(*) AS n, quantile_cont({value}, 0.25) AS q1, quantile_cont({value}, 0.5) AS med,
+             quantile_cont({value}, 0.75) AS q3 FROM r GROUP BY 1),
+w AS (SELECT q.g, min(CASE WHEN r.{value} >= q.q1 - 1.5 * (q.q3 - q.q1) THEN r.{value} END) AS lw,
+             max(CASE WHEN r.{value} <= q.q3 + 1.5 * (q.q3 - q.q1) THEN r.{value} END) AS uw
+      FROM r JOIN q ON r.{group} = q.g GROUP BY q.g)
+SELECT q.g AS {group}, q.n, q.q1, q.med AS median, q.q3, CAST(w.lw AS DOUBLE) AS lower_whisker,
+       CAST(w.uw AS DOUBLE) AS upper_whisker,
+       (SELECT count(*) FROM r WHERE r.{group} = q.g AND (r.{value} < w.lw OR r.{value} > w.uw)) AS outliers
+FROM q JOIN w ON q.g = w.g"""
+
+
+SCORE_BOX_BY_LATENESS_SQL = "WITH" + _box_sql(
+    f"""SELECT CAST(w.delay > 0 AS INTEGER) AS is_late, CAST(r.s AS DOUBLE) AS review_score
+        FROM ({_WHOLE_DAY_ROWS_SQL}) w
+        JOIN (SELECT order_id, max(review_score) AS s FROM order_reviews GROUP BY 1) r USING (order_id)""",
+    "is_late", "review_score")
+
+_TOP5_SQL = """(SELECT customer_state FROM fact_orders GROUP BY 1
+                ORDER BY count(*) DESC, customer_state ASC NULLS LAST LIMIT 5)"""
+
+FREIGHT_BOX_BY_STATE_SQL = over_fact("," + _box_sql(
+    f"""SELECT customer_state, CAST(freight AS DOUBLE) AS freight FROM fact_orders
+        WHERE freight IS NOT NULL AND customer_state IN {_TOP5_SQL}""",
+    "customer_state", "freight"))
+
+FREIGHT_DENSITY_CURVE_SQL = over_fact("""
+, v AS (SELECT CAST(freight AS DOUBLE) AS v FROM fact_orders WHERE freight IS NOT NULL),
+  s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
+  g AS (SELECT CAST(p.point AS INTEGER) AS point, s.lo + p.point * (s.hi - s.lo) / 199 AS x,
+               s.sd * pow(s.n, -0.2) AS h, s.n, s.sd FROM s CROSS JOIN range(0, 200) p(point) WHERE s.n > 0)
+SELECT g.point, g.x,
+       CASE WHEN g.n >= 2 AND g.sd > 0 THEN sum(exp(-0.5 * pow((g.x - v.v) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi()))
+       END AS density
+FROM g CROSS JOIN v GROUP BY g.point, g.x, g.h, g.n, g.sd""")

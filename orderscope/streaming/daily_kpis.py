@@ -53,3 +53,17 @@ def run_daily_order_kpis(spark: SparkSession, source: str, output: str, checkpoi
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start(), table
+
+
+STREAMING_DAILY_ORDER_KPIS_SQL = """
+SELECT CAST(strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS DATE) AS purchase_date,
+       count(*) AS orders,
+       count(*) FILTER (WHERE lower(order_status) = 'delivered' AND d IS NOT NULL) AS delivered,
+       count(*) FILTER (WHERE lower(order_status) = 'delivered' AND d IS NOT NULL AND d > e) AS late
+FROM (SELECT *,
+        CASE WHEN trim(order_delivered_customer_date) = '' THEN NULL
+             ELSE strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS d,
+        CASE WHEN trim(order_estimated_delivery_date) = '' THEN NULL
+             ELSE strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') END AS e
+      FROM order_headers)
+GROUP BY 1"""
