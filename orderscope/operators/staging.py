@@ -113,3 +113,9 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
         F.avg("geolocation_lng").alias("lng"),
         F.max("geolocation_state").alias("state"),
     )
+
+
+def complete_cases(df: DataFrame, cols: list[str], predicate=None) -> DataFrame:
+    """Rows with no NULL in ``cols`` (and satisfying ``predicate`` when given)."""
+    out = df.dropna(subset=list(cols))
+    return out.where(predicate) if predicate is not None else out

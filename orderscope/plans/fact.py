@@ -139,20 +139,38 @@ GATE_CHECKS = ("unique_order_id", "late_flag_domain", "lead_days_non_negative",
                "order_id_not_null", "row_count")
 
 
+def check_unique(key: str) -> Column:
+    """Aggregate: rows minus distinct non-NULL keys (0 when the key is unique)."""
+    return (F.count(F.lit(1)) - F.count_distinct(key)).cast("double")
+
+
+def check_domain(col: str, values: tuple = (0, 1)) -> Column:
+    """Aggregate: rows whose non-NULL value lies outside ``values``."""
+    return F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*values)).cast("double")
+
+
+def check_share(predicate: Column) -> Column:
+    """Aggregate: share of all rows where ``predicate`` holds (NULL counts against)."""
+    return share(F.count_if(predicate), F.count(F.lit(1)))
+
+
+def check_not_null(col: str) -> Column:
+    """Aggregate: rows with a NULL ``col``."""
+    return F.count_if(F.col(col).isNull()).cast("double")
+
+
 def quality_report(fact: DataFrame, min_lead_share: float = 0.99) -> DataFrame:
     """One row per check: ``check``, ``value`` (double), ``passed`` (never NULL).
 
     All checks are computed in a single aggregation over the fact.  A check
     that cannot be computed (an empty fact) fails.
     """
-    rows = F.count(F.lit(1))
     m = fact.agg(
-        (rows - F.count_distinct("order_id")).cast("double").alias("unique_order_id"),
-        F.count_if(F.col("is_late").isNotNull() & ~F.col("is_late").isin(0, 1))
-        .cast("double").alias("late_flag_domain"),
-        share(F.count_if(F.col("lead_days") >= 0), rows).alias("lead_days_non_negative"),
-        F.count_if(F.col("order_id").isNull()).cast("double").alias("order_id_not_null"),
-        rows.cast("double").alias("row_count"),
+        check_unique("order_id").alias("unique_order_id"),
+        check_domain("is_late", (0, 1)).alias("late_flag_domain"),
+        check_share(F.col("lead_days") >= 0).alias("lead_days_non_negative"),
+        check_not_null("order_id").alias("order_id_not_null"),
+        F.count(F.lit(1)).cast("double").alias("row_count"),
     )
     rules: dict[str, Column] = {
         "unique_order_id": F.col("unique_order_id") == 0,

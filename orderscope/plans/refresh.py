@@ -43,26 +43,32 @@ def _report(spark: SparkSession, counts: Iterable[tuple[str, int]]) -> DataFrame
 
 
 def _write_raw(spark: SparkSession, wh: Warehouse, source: str, run_id: str, fmt: str,
-               tables: Iterable[str]) -> dict[tuple[str, str], tuple[str, int]]:
+               tables: Iterable[str], file_stems: Mapping[str, str] | None = None
+               ) -> dict[tuple[str, str], tuple[str, int]]:
     written = {}
+    stems = file_stems or {}
     for name in tables:
-        path = wh.write_version(read_raw(spark, source, name, fmt), "raw", name, run_id)
+        df = read_raw(spark, source, name, fmt, file_stem=stems.get(name))
+        path = wh.write_version(df, "raw", name, run_id)
         written[("raw", name)] = (path, wh.row_count(path))
     return written
 
 
 def ingest_raw_tables(spark: SparkSession, source: str, root: str, fmt: str = "parquet",
-                      tables: Iterable[str] = RAW_TABLES) -> DataFrame:
+                      tables: Iterable[str] = RAW_TABLES,
+                      file_stems: Mapping[str, str] | None = None) -> DataFrame:
     """Load the raw export into the raw layer, replacing any earlier load.
 
     Each of the nine tables is read by name with its declared schema (extra
     columns kept, nothing cleaned or deduplicated); other files in the source
-    folder are ignored.  Returns rows per table.
+    folder are ignored.  ``fmt`` is ``parquet`` or ``csv`` (header row, quoted
+    fields, multi-line review texts); ``file_stems`` maps table names to file
+    names when the export names its files differently.  Returns rows per table.
     """
     ensure_layers(spark, root)
     wh = Warehouse(spark, root)
     run_id = new_run_id()
-    written = _write_raw(spark, wh, source, run_id, fmt, tables)
+    written = _write_raw(spark, wh, source, run_id, fmt, tables, file_stems)
     wh.commit(run_id, written)
     return _report(spark, [(name, n) for (_, name), (_, n) in written.items()])
 

@@ -54,3 +54,29 @@ def test_failed_gate_keeps_previous_fact(spark, data_root, root):
         refresh.publish_fact_orders(spark, folder, root, since="2031-01-01 00:00:00")
     assert wh.current_path("analytics", "fact_orders") == before
     assert wh.read("analytics", "fact_orders").count() == published
+
+
+def test_csv_export_with_other_file_names(spark, data_root, tmp_path):
+    """CSV files under different names, with quoted multi-line review texts, load like Parquet."""
+    import pandas as pd
+
+    from orderscope.sources.raw import read_raw_tables
+    from orderscope.sources.schemas import RAW_TABLES
+
+    folder = os.path.join(data_root, "odd")
+    export = tmp_path / "csv"
+    export.mkdir()
+    stems = {name: f"export_{name}_v2" for name in RAW_TABLES}
+    for name in RAW_TABLES:
+        pd.read_parquet(os.path.join(folder, f"{name}.parquet")).to_csv(export / f"{stems[name]}.csv", index=False)
+    (export / "notes.csv").write_text("not,a,table\n1,2,3\n")
+    reviews = pd.read_parquet(os.path.join(folder, "order_reviews.parquet"))
+    assert reviews["review_comment_message"].fillna("").str.contains("\n").any()
+
+    counts = _counts(refresh.ingest_raw_tables(spark, str(export), str(tmp_path / "wh"), fmt="csv",
+                                               file_stems=stems))
+    parquet_raw = RawTables(spark, folder, keep_extra=True)
+    assert counts == {name: parquet_raw[name].count() for name in RAW_TABLES}
+    from_csv = build_fact_orders(read_raw_tables(spark, str(export), fmt="csv", file_stems=stems))
+    from_parquet = build_fact_orders(RawTables(spark, folder))
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
