@@ -1,0 +1,251 @@
+"""The analytical model: every named measure under any grouping and slicers.
+
+``evaluate(fact, names, by, ...)`` is the general form of the dashboard
+datasets.  Measures are evaluated on one of four bases and the small results
+joined on the group keys:
+
+* **fact** measures (counts, rates, means, revenue) over the sliced fact;
+* **prior-quarter** measures: each fact row is moved forward one quarter
+  (``add_months(date, 3)``) and then sliced and grouped by its *moved* date,
+  so every visible period sees the rows of the period before it; moved dates
+  past the calendar's end fall away, as in a calendar-based time shift;
+* **origin** measures: the same rows grouped by the seller's geography
+  instead of the customer's (only for geography groupings);
+* **customer** measures over the customer dimension, which only customer
+  fields can filter or group (a date slicer does not change them).
+
+Each base is one grouped aggregation; the joins are between results with one
+row per group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ..functions import lookups
+from ..functions.dates import year_month_label, year_quarter_label
+from ..functions.exact import share
+from ..functions.labels import (
+    count_band,
+    decode,
+    delay_band,
+    delivery_status,
+    keyword_segment,
+    route_label,
+    score_tone,
+)
+from .dimensions import STATE_NAMES, STATE_REGIONS, dim_customer
+from .measures import MEASURES, bad_review_status, late_status, score_status, slice_condition
+
+CUSTOMER_FIELDS = ("customer_type", "order_band", "delay_experience")
+GEO_FIELDS = ("state", "state_name", "region")
+
+
+def _date_fields(d: Column) -> dict[str, Column]:
+    return {
+        "purchase_date": d,
+        "year": F.year(d).cast("int"),
+        "quarter": F.quarter(d).cast("int"),
+        "month": F.month(d).cast("int"),
+        "year_month": year_month_label(d),
+        "year_quarter": year_quarter_label(d),
+        "weekday": (F.dayofweek(d) - 1).cast("int"),
+    }
+
+
+def _labels(f: DataFrame, date_col: Column) -> DataFrame:
+    """Add the derived fields dashboards group and slice on."""
+    fields = _date_fields(date_col)
+    fields.update({
+        "delivery_status": delivery_status(),
+        "delay_band": delay_band("delay_days"),
+        "seller_band": count_band("seller_count"),
+        "route": route_label("seller_state", "customer_state"),
+        "customer_state_name": decode("customer_state", STATE_NAMES),
+        "customer_region": _region("customer_state"),
+        "seller_region": _region("seller_state"),
+        "segment": F.when(F.col("main_category").isNotNull(), keyword_segment("main_category")),
+        "payment_description": decode("payment_type", lookups.PAYMENT_DESCRIPTIONS),
+    })
+    return f.withColumns(fields)
+
+
+def _region(col: str) -> Column:
+    known = F.create_map(*[F.lit(x) for kv in STATE_REGIONS.items() for x in kv])
+    return F.when(F.col(col).isNotNull(),
+                  F.coalesce(F.try_element_at(known, F.col(col)), F.lit(lookups.UNKNOWN_REGION)))
+
+
+BASE_OF: dict[str, str] = {name: "fact" for name in MEASURES}
+BASE_OF.update({
+    "late_rate_prev_quarter": "prior", "avg_score_prev_quarter": "prior",
+    "origin_late_rate": "origin", "origin_lead_days": "origin", "origin_orders": "origin",
+    "customers": "customer", "repeat_customers": "customer",
+})
+DERIVED = {
+    "late_rate_change": ("late_rate", "late_rate_prev_quarter"),
+    "avg_score_change": ("avg_score", "avg_score_prev_quarter"),
+    "late_rate_status": ("late_rate",),
+    "bad_review_status": ("bad_review_rate",),
+    "avg_score_status": ("avg_score",),
+    "repeat_rate": ("repeat_customers", "customers"),
+    "revenue_per_customer": ("revenue", "customers"),
+    "revenue_at_risk_rate": ("revenue_at_risk", "revenue"),
+    "score_tone": (),
+    "delivery_tone": (),
+}
+ALL_MEASURES = tuple(BASE_OF) + tuple(DERIVED)
+
+
+def _agg(df: DataFrame, by: Sequence[str], cols: list[Column]) -> DataFrame:
+    return df.groupBy(*by).agg(*cols) if by else df.agg(*cols)
+
+
+def evaluate(fact: DataFrame, names: Sequence[str], by: Sequence[str] = (),
+             date_from: str | None = None, date_to: str | None = None,
+             values: Mapping[str, Iterable[str]] | None = None,
+             customers: DataFrame | None = None) -> DataFrame:
+    """Evaluate named measures grouped by ``by`` under slicers.
+
+    ``by`` may name fact columns, derived fields (``year_quarter``,
+    ``delivery_status``, ``delay_band``, ``segment``, ...), geography fields
+    (``state``, ``state_name``, ``region``: destination for fact measures,
+    origin for origin measures) or customer fields (``customer_type``,
+    ``order_band``, ``delay_experience``).  Slicers are as in
+    :func:`measures.slice_condition`.
+    """
+    unknown = [n for n in names if n not in ALL_MEASURES]
+    if unknown:
+        raise ValueError(f"unknown measures: {unknown}")
+    values = dict(values or {})
+    by = list(by)
+    needed = set()
+    for n in names:
+        needed |= set(DERIVED.get(n, ())) or {n}
+        if n in ("score_tone", "delivery_tone"):
+            needed |= {"_tone_" + n}
+    cust_fields = [b for b in by if b in CUSTOMER_FIELDS]
+    uses_customer_slicer = bool(values.get("customer_type"))
+    if customers is None and (cust_fields or uses_customer_slicer
+                              or any(BASE_OF.get(n) == "customer" for n in needed)):
+        customers = dim_customer(fact)
+
+    def prepare(date_col: Column, geo_role: str) -> DataFrame:
+        f = _labels(fact, date_col)
+        state = "customer_state" if geo_role == "destination" else "seller_state"
+        f = f.withColumns({"state": F.col(state), "state_name": decode(state, STATE_NAMES),
+                           "region": _region(state)})
+        if cust_fields or uses_customer_slicer:
+            f = f.join(customers.select("customer_unique_id", *CUSTOMER_FIELDS), "customer_unique_id", "left")
+        keep = slice_condition(None, None, {k: v for k, v in values.items() if k != "date"})
+        d = F.col("purchase_date")
+        if date_from:
+            keep = keep & (d >= F.lit(date_from).cast("date"))
+        if date_to:
+            keep = keep & (d <= F.lit(date_to).cast("date"))
+        return f.where(keep)
+
+    results: list[DataFrame] = []
+    fact_names = [n for n in needed if BASE_OF.get(n) == "fact"]
+    tone = {n for n in needed if n.startswith("_tone_")}
+    if fact_names or tone or "orders" in needed:
+        cols = [MEASURES[n]().alias(n) for n in fact_names]
+        if "_tone_score_tone" in tone:
+            cols += [F.min("review_score").alias("_smin"), F.max("review_score").alias("_smax"),
+                     F.count_if(F.col("review_score").isNull()).alias("_snull")]
+        if "_tone_delivery_tone" in tone:
+            cols += [F.min("is_late").alias("_lmin"), F.max("is_late").alias("_lmax")]
+        base = prepare(F.to_date("purchase_ts"), "destination")
+        results.append(_agg(base, by, cols))
+    prior = [n for n in needed if BASE_OF.get(n) == "prior"]
+    if prior:
+        shifted = F.add_months(F.to_date("purchase_ts"), 3)
+        bounds = fact.agg(F.max(F.to_date("purchase_ts")).alias("_last"))
+        base = _within_calendar(prepare(shifted, "destination"), bounds)
+        src = {"late_rate_prev_quarter": "late_rate", "avg_score_prev_quarter": "avg_score"}
+        results.append(_agg(base, by, [MEASURES[src[n]]().alias(n) for n in prior]))
+    origin = [n for n in needed if BASE_OF.get(n) == "origin"]
+    if origin:
+        src = {"origin_late_rate": "late_rate", "origin_lead_days": "avg_lead_days", "origin_orders": "orders"}
+        base = prepare(F.to_date("purchase_ts"), "origin")
+        if any(b in GEO_FIELDS for b in by):
+            base = base.where(F.col("state").isNotNull())
+        results.append(_agg(base, by, [MEASURES[src[n]]().alias(n) for n in origin]))
+    cust = [n for n in needed if BASE_OF.get(n) == "customer"]
+    if cust:
+        c = customers
+        if values.get("customer_type"):
+            c = c.where(F.col("customer_type").isin(list(values["customer_type"])))
+        cols = [F.count(F.lit(1)).alias("customers"),
+                F.count_if(F.col("is_repeat") == 1).alias("repeat_customers")]
+        cres = _agg(c, cust_fields, cols)
+        results.append(("customer", cust_fields, cres))
+
+    out = None
+    for r in results:
+        if isinstance(r, tuple):
+            _, keys, cres = r
+            if out is None:
+                out = cres
+            elif keys:
+                out = out.join(cres, keys, "left")
+            else:
+                out = _attach(out, cres)
+        else:
+            out = r if out is None else (_full_join(out, r, by) if by else _attach(out, r))
+    return _finish(out, names, by, fact)
+
+
+def _within_calendar(base: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Keep moved rows whose moved date is still inside the calendar."""
+    from ..operators.scalars import attach_scalars
+    return attach_scalars(base, bounds).where(F.col("purchase_date") <= F.col("_last")).drop("_last")
+
+
+def _full_join(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer join of two per-group results; NULL is a group key like any other."""
+    b2 = b.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+    j = a.join(b2, reduce(lambda x, y: x & y, [a[k].eqNullSafe(b2[f"_r_{k}"]) for k in keys]), "full_outer")
+    return j.select(*[F.coalesce(a[k], b2[f"_r_{k}"]).alias(k) for k in keys],
+                    *[c for c in a.columns if c not in keys], *[c for c in b.columns if c not in keys])
+
+
+def _attach(a: DataFrame, b: DataFrame) -> DataFrame:
+    from ..operators.scalars import attach_scalars
+    return attach_scalars(a, b)
+
+
+def _finish(out: DataFrame, names: Sequence[str], by: Sequence[str], fact: DataFrame) -> DataFrame:
+    cols: list[Column] = [F.col(b) for b in by]
+    for n in names:
+        if n == "late_rate_change":
+            c = F.col("late_rate") - F.col("late_rate_prev_quarter")
+        elif n == "avg_score_change":
+            c = F.col("avg_score") - F.col("avg_score_prev_quarter")
+        elif n == "late_rate_status":
+            c = late_status(F.col("late_rate"))
+        elif n == "bad_review_status":
+            c = bad_review_status(F.col("bad_review_rate"))
+        elif n == "avg_score_status":
+            c = score_status(F.col("avg_score"))
+        elif n == "repeat_rate":
+            c = share(F.col("repeat_customers"), F.col("customers"))
+        elif n == "revenue_per_customer":
+            c = share(F.col("revenue"), F.col("customers"))
+        elif n == "revenue_at_risk_rate":
+            c = F.when(F.col("revenue") != 0, share(F.col("revenue_at_risk"), F.col("revenue")))
+        elif n == "score_tone":
+            single = (F.col("_smin") == F.col("_smax")) & (F.col("_snull") == 0)
+            c = F.when(single, score_tone(F.col("_smin"))).otherwise(F.lit("neutral"))
+        elif n == "delivery_tone":
+            single = F.col("_lmin") == F.col("_lmax")
+            c = F.when(single & (F.col("_lmin") == 0), F.lit("positive")) \
+                .when(single & (F.col("_lmin") == 1), F.lit("negative")).otherwise(F.lit("neutral"))
+        else:
+            c = F.col(n)
+        cols.append(c.alias(n))
+    return out.select(*cols)

@@ -1,0 +1,77 @@
+"""The general measure evaluator against the dedicated dashboard datasets."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from orderscope import jobs
+from orderscope.plans.model import ALL_MEASURES, evaluate
+from tests.compare import assert_same_rows, rows_of_spark
+
+
+@pytest.fixture(scope="module")
+def ctx(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    return spark, folder, jobs.fact(spark, folder)
+
+
+def test_every_measure_is_known_and_evaluates(ctx):
+    _, _, fact = ctx
+    row = evaluate(fact, list(ALL_MEASURES)).first()
+    assert set(row.asDict()) == set(ALL_MEASURES)
+    assert len(ALL_MEASURES) == 34
+
+
+def test_grouped_fact_measures_match_datasets(ctx):
+    spark, folder, fact = ctx
+    got = evaluate(fact, ["orders", "late_rate"], by=["year_month"])
+    assert_same_rows(rows_of_spark(got), rows_of_spark(jobs.volume_and_late_by_month(spark, folder)))
+    got = evaluate(fact, ["late_rate", "orders", "avg_lead_days", "avg_delay_when_late", "avg_freight",
+                          "avg_distance_km"], by=["customer_state", "customer_state_name"])
+    want = jobs.state_scorecard(spark, folder).select(
+        "customer_state", "state_name", "late_rate", "orders", "avg_lead_days", "avg_delay_when_late",
+        "avg_freight", "avg_distance_km")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_origin_measures_match_region_dataset(ctx):
+    spark, folder, fact = ctx
+    got = evaluate(fact, ["orders", "late_rate", "origin_orders", "origin_late_rate"], by=["region"]) \
+        .select("region", F.coalesce("orders", F.lit(0)).alias("orders"), "late_rate",
+                F.coalesce("origin_orders", F.lit(0)).alias("origin_orders"), "origin_late_rate")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(jobs.region_origin_vs_destination(spark, folder)))
+
+
+def test_customer_measures_match_card_dataset(ctx):
+    spark, folder, fact = ctx
+    got = evaluate(fact, ["customers", "repeat_rate", "revenue", "revenue_at_risk", "revenue_per_customer"])
+    assert_same_rows(rows_of_spark(got), rows_of_spark(jobs.customer_value_kpis(spark, folder)))
+
+
+def test_prior_quarter_matches_whole_quarters(ctx):
+    spark, folder, fact = ctx
+    want = jobs.kpi_trend_vs_prior_quarter(spark, folder)
+    last = want.agg(F.max(F.col("year") * 10 + F.col("quarter"))).first()[0]
+    want = want.where(F.col("year") * 10 + F.col("quarter") < last)
+    got = evaluate(fact, ["late_rate", "late_rate_prev_quarter", "late_rate_change", "avg_score",
+                          "avg_score_prev_quarter", "avg_score_change"], by=["year", "quarter"]) \
+        .join(want.select("year", "quarter"), ["year", "quarter"], "inner")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_slicers_match_filtered_dataset(ctx):
+    spark, folder, fact = ctx
+    got = evaluate(fact, ["orders", "late_rate", "avg_score", "revenue"], date_from="2018-01-01",
+                   date_to="2018-06-30", values={"customer_state": ["SP", "RJ"], "payment_type": ["credit_card"]})
+    want = jobs.filtered_kpis(spark, folder).select(
+        F.col("orders_shown").alias("orders"), "late_rate", "avg_score", "revenue")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_customer_slicer_filters_only_customer_measures_by_customer_fields(ctx):
+    _, _, fact = ctx
+    row = evaluate(fact, ["customers", "repeat_rate"], values={"customer_type": ["repeat"]}).first()
+    assert row["repeat_rate"] == 1.0
+    total = evaluate(fact, ["customers"], date_from="2018-01-01", date_to="2018-01-31").first()["customers"]
+    assert total == evaluate(fact, ["customers"]).first()["customers"]
