@@ -49,8 +49,7 @@ def _write_raw(spark: SparkSession, wh: Warehouse, source: str, run_id: str, fmt
     stems = file_stems or {}
     for name in tables:
         df = read_raw(spark, source, name, fmt, file_stem=stems.get(name))
-        path = wh.write_version(df, "raw", name, run_id)
-        written[("raw", name)] = (path, wh.row_count(path))
+        written[("raw", name)] = wh.write_counted(df, "raw", name, run_id)
     return written
 
 
@@ -88,11 +87,12 @@ def publish_staging_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return views
 
 
-def _write_gated_fact(wh: Warehouse, raw: Mapping[str, DataFrame], run_id: str, since: str) -> str:
+def _write_gated_fact(wh: Warehouse, raw: Mapping[str, DataFrame], run_id: str, since: str
+                      ) -> tuple[str, int]:
     """Write the fact as an unpublished version and gate it; raise if it fails."""
-    path = wh.write_version(build_fact_orders(raw, since), "analytics", "fact_orders", run_id)
+    path, rows = wh.write_counted(build_fact_orders(raw, since), "analytics", "fact_orders", run_id)
     enforce_quality_gate(wh.spark.read.parquet(path))
-    return path
+    return path, rows
 
 
 def publish_fact_orders(spark: SparkSession, source: str, root: str, since: str = DEFAULT_SINCE,
@@ -101,8 +101,8 @@ def publish_fact_orders(spark: SparkSession, source: str, root: str, since: str
     wh = Warehouse(spark, root)
     run_id = new_run_id()
     raw = {name: read_raw(spark, source, name, fmt, keep_extra=False) for name in RAW_TABLES}
-    path = _write_gated_fact(wh, raw, run_id, since)
-    wh.commit(run_id, {("analytics", "fact_orders"): (path, wh.row_count(path))})
+    path, rows = _write_gated_fact(wh, raw, run_id, since)
+    wh.commit(run_id, {("analytics", "fact_orders"): (path, rows)})
     return spark.read.parquet(path)
 
 
@@ -125,8 +125,8 @@ def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str =
     written = _write_raw(spark, wh, source, run_id, fmt, RAW_TABLES)
     raw = {name: spark.read.parquet(written[("raw", name)][0]) for name in RAW_TABLES}
     publish_staging_views(raw)
-    fact_path = _write_gated_fact(wh, raw, run_id, since)
-    written[("analytics", "fact_orders")] = (fact_path, wh.row_count(fact_path))
+    fact_path, fact_rows = _write_gated_fact(wh, raw, run_id, since)
+    written[("analytics", "fact_orders")] = (fact_path, fact_rows)
     fact = spark.read.parquet(fact_path)
     builders = {
         "dim_date": dims.dim_date, "dim_geography": dims.dim_geography,
@@ -135,8 +135,7 @@ def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str =
         "mart_satisfaction": dims.mart_satisfaction,
     }
     for name, build in builders.items():
-        path = wh.write_version(build(fact), "analytics", name, run_id)
-        written[("analytics", name)] = (path, wh.row_count(path))
+        written[("analytics", name)] = wh.write_counted(build(fact), "analytics", name, run_id)
     wh.commit(run_id, written)
     for (layer, name), (path, _) in written.items():
         _register(spark, layer, name, path)

@@ -18,7 +18,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -48,9 +48,18 @@ class Warehouse:
 
     def write_version(self, df: DataFrame, layer: str, name: str, run_id: str) -> str:
         """Write ``df`` as a new version of a table; not visible until committed."""
+        return self.write_counted(df, layer, name, run_id)[0]
+
+    def write_counted(self, df: DataFrame, layer: str, name: str, run_id: str) -> tuple[str, int]:
+        """Write a new version and return its path and row count.
+
+        The count is observed while the rows are written, so it costs no
+        second pass over the data.
+        """
         path = self.version_path(layer, name, run_id)
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        seen = Observation(f"rows_{layer}_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        return path, int(seen.get["n"])
 
     def commit(self, run_id: str, tables: Mapping[tuple[str, str], tuple[str, int]]) -> None:
         """Publish written versions: ``{(layer, name): (path, row_count)}``."""
