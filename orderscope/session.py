@@ -6,20 +6,44 @@ from pyspark.sql import SparkSession
 
 # Settings worth having on any cluster running these jobs: adaptive query
 # execution (runtime broadcast conversion from measured sizes, partition
-# coalescing, skew-join splitting) and UTC as session zone.
+# coalescing, skew-join splitting), partitions sized for executor memory,
+# ANSI parsing (bad input fails instead of turning into NULL) and UTC.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the runtime settings above on an existing session."""
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024**2, minimum: int = 200,
+                           maximum: int = 100_000) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions at run time, so the
+    initial count only has to be large enough that no partition of the
+    biggest shuffle outgrows executor memory: about one per ``target_bytes``
+    of input (an upper bound, since shuffles carry pruned columns).  The cap
+    keeps the map-output bookkeeping (maps × reducers) manageable.
+    """
+    return min(maximum, max(minimum, -(-int(input_bytes) // target_bytes)))
+
+
+def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Set the runtime settings above on an existing session.
+
+    With ``input_bytes`` (the size of the raw export), also set the initial
+    shuffle partition count from :func:`shuffle_partitions_for`.
+    """
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
+    if input_bytes:
+        n = str(shuffle_partitions_for(input_bytes))
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", n)
     return spark
 
 
