@@ -209,3 +209,51 @@ def test_geography_and_labels(spark, folder, fact_pd):
     assert len(labels) == len(fact_pd) and labels["order_id"].is_unique
     seg = jobs.revenue_by_segment(spark, folder).toPandas()
     assert math.isclose(float(seg["revenue"].sum()), float(fact_pd["paid"].dropna().sum()))
+
+
+def _mw_two_sided(a, b):
+    """Mann–Whitney U of a and its two-sided normal-approximation p, by brute force."""
+    allv = np.concatenate([a, b])
+    ranks = pd.Series(allv).rank().to_numpy()
+    n1, n2, n = len(a), len(b), len(allv)
+    u = ranks[:n1].sum() - n1 * (n1 + 1) / 2
+    t = pd.Series(allv).value_counts().to_numpy(float)
+    sigma = math.sqrt(n1 * n2 / 12 * ((n + 1) - (t ** 3 - t).sum() / (n * (n - 1))))
+    z = (max(u, n1 * n2 - u) - n1 * n2 / 2 - 0.5) / sigma
+    return u, min(1.0, math.erfc(z / math.sqrt(2)))
+
+
+def test_pairwise_on_fact_matches_brute_force(spark, folder, fact_pd):
+    rows = jobs.freight_state_pairwise(spark, folder).collect()
+    top = fact_pd.groupby("customer_state").size().reset_index(name="n").sort_values(
+        ["n", "customer_state"], ascending=[False, True]).head(5)["customer_state"]
+    f = fact_pd[fact_pd["customer_state"].isin(top)].dropna(subset=["freight"])
+    assert len(rows) == 10
+    for r in rows:
+        a = f.loc[f["customer_state"] == r["state_a"], "freight"].astype(float).to_numpy()
+        b = f.loc[f["customer_state"] == r["state_b"], "freight"].astype(float).to_numpy()
+        u, p = _mw_two_sided(a, b)
+        assert math.isclose(r["u"], u) and math.isclose(r["p_value"], p, rel_tol=1e-9, abs_tol=1e-15)
+        assert math.isclose(r["p_adjusted"], min(1.0, 10 * r["p_value"]))
+
+
+def test_chi_square_on_fact_matches_brute_force(spark, folder, fact_pd):
+    r = jobs.payment_bad_review_chi_square(spark, folder).first()
+    f = fact_pd.dropna(subset=["payment_type", "is_bad_review"])
+    obs = pd.crosstab(f["payment_type"], f["is_bad_review"]).to_numpy(float)
+    exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
+    dof = (obs.shape[0] - 1) * (obs.shape[1] - 1)
+    shrink = 0.5 if dof == 1 else 0.0
+    chi2 = (np.maximum(np.abs(obs - exp) - shrink, 0) ** 2 / exp).sum()
+    assert (r["n"], r["dof"]) == (len(f), dof)
+    assert math.isclose(r["chi2"], chi2, rel_tol=1e-9)
+    assert math.isclose(r["cramers_v"], math.sqrt(chi2 / (len(f) * (min(obs.shape) - 1))), rel_tol=1e-9)
+
+
+def test_spearman_on_fact_matches_pandas(spark, folder, fact_pd):
+    r = jobs.freight_lead_spearman(spark, folder).first()
+    f = fact_pd.dropna(subset=["freight", "lead_days"])
+    f = f[f["lead_days"].astype(float) > 0]
+    x, y = f["freight"].astype(float), f["lead_days"].astype(float)
+    rho = x.rank().corr(y.rank())
+    assert r["n"] == len(f) and math.isclose(r["rho"], rho, rel_tol=1e-9)
