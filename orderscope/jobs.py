@@ -18,7 +18,7 @@ import hashlib
 import os
 
 from .operators import staging, summaries
-from .plans import analysis, hypothesis, profiling, refresh
+from .plans import analysis, delivery, hypothesis, profiling, refresh
 from .plans import dashboards as dash
 from .plans import dimensions as dims
 from .plans import reports
@@ -430,6 +430,23 @@ def approx_buyers_by_state(spark, folder):
     return analysis.approx_buyers_by_state(raw_tables(spark, folder).customers)
 
 
+# ---- delivery drill-downs ---------------------------------------------------------
+
+def seller_late_rate(spark, folder):
+    raw = raw_tables(spark, folder)
+    return delivery.seller_late_rate(build_fact_orders(raw), raw.order_items, raw.products,
+                                     raw.category_translation)
+
+
+def promise_window_late_rate(spark, folder):
+    return delivery.promise_window_late_rate(fact(spark, folder))
+
+
+def lead_time_legs(spark, folder):
+    raw = raw_tables(spark, folder)
+    return delivery.lead_time_legs(build_fact_orders(raw), raw.order_headers)
+
+
 # ---- loading, publishing and the quality gate ------------------------------------
 
 def warehouse_root(spark: SparkSession) -> str:
