@@ -433,9 +433,8 @@ def approx_buyers_by_state(spark, folder):
 # ---- delivery drill-downs ---------------------------------------------------------
 
 def seller_late_rate(spark, folder):
-    raw = raw_tables(spark, folder)
-    return delivery.seller_late_rate(build_fact_orders(raw), raw.order_items, raw.products,
-                                     raw.category_translation)
+    fact_with_seller = build_fact_orders(raw_tables(spark, folder), extra_columns=("main_seller_id",))
+    return delivery.seller_late_rate(fact_with_seller)
 
 
 def promise_window_late_rate(spark, folder):

@@ -13,27 +13,24 @@ from pyspark.sql import functions as F
 from ..functions.dates import seconds_between
 from ..functions.exact import mean, rate
 from ..operators.staging import stage_orders
-from ..operators.summaries import order_item_summary
 from .sqltext import ORDER_ITEM_SUMMARY_SQL, STAGE_ORDERS_SQL, over_fact
 
 PROMISE_EDGES = (7, 14, 21, 28)
 
 
-def seller_late_rate(fact: DataFrame, order_items: DataFrame, products: DataFrame, translation: DataFrame,
-                     min_orders: int = 30) -> DataFrame:
+def seller_late_rate(fact: DataFrame, min_orders: int = 30) -> DataFrame:
     """Orders, late rate and mean lead time per main seller with more than ``min_orders`` orders.
 
-    The fact keeps the main seller's state, not its id, so the id comes from
-    the per-order item summary (already keyed by order).  One seller ships a
-    twentieth of all lines; the grouped aggregation combines map-side, so
-    that seller's orders never meet in one task before being reduced.
+    ``fact`` must carry ``main_seller_id`` (see ``build_fact_orders``'s
+    ``extra_columns``).  One seller ships a twentieth of all lines; the
+    grouped aggregation combines map-side, so that seller's orders never meet
+    in one task before being reduced.
     """
-    sellers = order_item_summary(order_items, products, translation).select("order_id", "main_seller_id")
-    rows = fact.select("order_id", "is_late", "lead_days").join(sellers, "order_id", "inner")
-    g = rows.groupBy(F.col("main_seller_id").alias("seller_id")).agg(
+    g = fact.groupBy(F.col("main_seller_id").alias("seller_id")).agg(
         F.count(F.lit(1)).alias("orders"), rate("is_late").alias("late_rate"),
         mean("lead_days").alias("avg_lead_days"))
-    return g.where(F.col("orders") > min_orders).orderBy(F.col("late_rate").desc(), "seller_id")
+    return g.where(F.col("seller_id").isNotNull() & (F.col("orders") > min_orders)) \
+        .orderBy(F.col("late_rate").desc(), "seller_id")
 
 
 SELLER_LATE_RATE_SQL = over_fact(f"""

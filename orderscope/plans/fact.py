@@ -51,9 +51,13 @@ def delivered_orders(staged_orders: DataFrame, since: str = DEFAULT_SINCE) -> Da
     )
 
 
-def build_fact_orders(raw: Mapping[str, DataFrame], since: str = DEFAULT_SINCE) -> DataFrame:
+def build_fact_orders(raw: Mapping[str, DataFrame], since: str = DEFAULT_SINCE,
+                      extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Build the fact lazily from the raw tables (a mapping by table name).
 
+    ``extra_columns`` keeps intermediate per-order columns next to the fact's
+    own (e.g. ``main_seller_id`` for per-seller drill-downs).
+
     The narrow order rows meet the customers first (one shuffle on
     ``customer_id``), then the three per-order child summaries, which are
     already hash-partitioned on ``order_id``.
@@ -67,7 +71,7 @@ def build_fact_orders(raw: Mapping[str, DataFrame], since: str = DEFAULT_SINCE)
             .join(items, "order_id", "left")
             .join(payments, "order_id", "left")
             .join(reviews, "order_id", "left"))
-    return finish_fact(rows, raw["sellers"], raw["geolocation"])
+    return finish_fact(rows, raw["sellers"], raw["geolocation"], extra_columns)
 
 
 def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -78,7 +82,8 @@ def attach_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(cust, "customer_id", "inner")
 
 
-def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame,
+                extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Finish fact rows that carry their customer and child summaries.
 
     ``rows`` holds one row per qualifying order with the customer columns of
@@ -124,6 +129,7 @@ def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame) ->
         days_between("estimated_ts", "delivered_ts").alias("delay_days"),
         late_flag("delivered_ts", "estimated_ts").alias("is_late"),
         bad_review_flag("review_score").alias("is_bad_review"),
+        *extra_columns,
     )
 
 
