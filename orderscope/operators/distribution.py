@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .materialize import materialize
 from .ranks import quantiles_from_counts, value_counts
 from .scalars import attach_scalars
 from .._shipping import ship_by_value
@@ -62,7 +63,7 @@ def box_stats(df: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame
     group = ["_g"] if ungrouped else list(group)
     if ungrouped:
         df = df.withColumn("_g", F.lit(0))
-    vc = value_counts(df, value, group).checkpoint(eager=True)
+    vc = materialize(value_counts(df, value, group))
     q = quantiles_from_counts(vc, value, [0.25, 0.5, 0.75], "t", group, materialize=False).select(
         *group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     vc = vc.withColumn("_x", F.col(value).cast("double"))
@@ -89,7 +90,7 @@ def kernel_density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     one partial sum per grid point, and a final aggregation adds the
     partials.  NULL density when n < 2 or s = 0.
     """
-    vc = value_counts(df, value).select(F.col(value).cast("double").alias("v"), "t").checkpoint(eager=True)
+    vc = materialize(value_counts(df, value).select(F.col(value).cast("double").alias("v"), "t"))
     first = vc.agg(F.sum("t").alias("n"), F.sum(F.col("t") * F.col("v")).alias("sv"),
                    F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n, lo, hi = first["n"] or 0, first["lo"], first["hi"]

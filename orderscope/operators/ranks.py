@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .materialize import materialize as _materialize
+
 DEFAULT_BUCKETS = 128
 
 
@@ -60,7 +62,7 @@ def cumulative_counts(counts: DataFrame, value: str, count: str = "t",
     """
     group = list(group)
     if materialize:
-        counts = counts.checkpoint(eager=True)
+        counts = _materialize(counts)
     cuts = _cut_points(counts, value, buckets)
     b = counts.withColumn("_bucket", _bucket_of(value, cuts))
     totals = b.groupBy(*group, "_bucket").agg(F.sum(count).alias("_bt"))

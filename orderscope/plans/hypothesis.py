@@ -19,6 +19,7 @@ from ..functions import lookups
 from ..functions.distributions import chi2_upper_tail_col, normal_upper_tail_col, t_two_sided_col
 from ..functions.exact import share
 from ..functions.labels import magnitude
+from ..operators.materialize import materialize
 from ..operators.ranks import midranks, quantiles_from_counts
 from ..operators.scalars import attach_scalars
 from .profiling import top_states
@@ -59,7 +60,7 @@ def mann_whitney(df: DataFrame, value: str, group: str, a, b, two_sided: bool =
     rows = df.where(F.col(value).isNotNull() & F.col(group).isin(a, b))
     counts = rows.groupBy(value).agg(F.count_if(F.col(group) == a).alias("_na"),
                                      F.count_if(F.col(group) == b).alias("_nb"))
-    counts = counts.withColumn("t", F.col("_na") + F.col("_nb")).checkpoint(eager=True)
+    counts = materialize(counts.withColumn("t", F.col("_na") + F.col("_nb")))
     ranked = midranks(counts, value, materialize=False)
     sums = ranked.agg(_d(F.sum("_na")).alias("n_a"), _d(F.sum("_nb")).alias("n_b"),
                       F.sum(_d("_na") * F.col("rank")).alias("r_a"),
@@ -97,7 +98,7 @@ def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
     Returns one row: groups, n, h, p_value, eta_squared, magnitude.
     """
     rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    per = rows.groupBy(value, group).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    per = materialize(rows.groupBy(value, group).agg(F.count(F.lit(1)).alias("_n")))
     t = per.groupBy(value).agg(F.sum("_n").alias("t"))
     ranked = midranks(t, value).select(value, "rank", "t")
     ties = ranked.agg(F.sum(_d("t") ** 3 - _d("t")).alias("ties"), _d(F.sum("t")).alias("N"))
@@ -135,7 +136,7 @@ def pairwise_mann_whitney(df: DataFrame, value: str, group: str, alpha: float =
     pairs are ranked in one job, partitioned by pair.
     """
     rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    per = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    per = materialize(rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")))
     levels = per.select(F.col(group).alias("_lvl")).distinct()
     pairs = (levels.select(F.col("_lvl").alias("state_a"))
              .join(levels.select(F.col("_lvl").alias("state_b")), F.col("state_a") < F.col("state_b")))
@@ -189,7 +190,7 @@ def chi_square(df: DataFrame, row: str, col: str) -> DataFrame:
     by up to 0.5 (Yates).  The column levels (few) are attached to each row
     level as one small array, so the full grid never depends on data size.
     """
-    cells = crosstab_counts(df, row, col).checkpoint(eager=True)
+    cells = materialize(crosstab_counts(df, row, col))
     rtot = cells.groupBy(row).agg(F.sum("o").alias("_r"))
     ctot = cells.groupBy(col).agg(F.sum("o").alias("_c"))
     clist = ctot.agg(F.collect_list(F.struct(F.col(col).alias("lvl"), F.col("_c").alias("c"))).alias("_cols"),
@@ -266,7 +267,7 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     value counts and the ranks are joined back to the pairs.
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    pairs = rows.groupBy(x, y).agg(F.count(F.lit(1)).alias("_w")).checkpoint(eager=True)
+    pairs = materialize(rows.groupBy(x, y).agg(F.count(F.lit(1)).alias("_w")))
     rx = midranks(pairs.groupBy(x).agg(F.sum("_w").alias("t")), x).select(x, F.col("rank").alias("_rx"))
     ry = midranks(pairs.groupBy(y).agg(F.sum("_w").alias("t")), y).select(y, F.col("rank").alias("_ry"))
     j = pairs.join(rx, x, "inner").join(ry, y, "inner")
@@ -338,11 +339,11 @@ def _decision(p: Column) -> Column:
 def hypothesis_summary(fact: DataFrame) -> DataFrame:
     """The four hypotheses with test, p-value, effect size, magnitude and decision.
 
-    The fact columns the tests read are checkpointed once, so the four tests
+    The fact columns the tests read are materialized once, so the four tests
     share one computation of the fact.
     """
-    fact = fact.select("review_score", "is_late", "customer_state", "freight", "lead_days",
-                       "payment_type", "is_bad_review").checkpoint(eager=True)
+    fact = materialize(fact.select("review_score", "is_late", "customer_state", "freight", "lead_days",
+                                   "payment_type", "is_bad_review"))
     parts = [
         lateness_score_mann_whitney(fact).select(
             F.lit("H1").alias("hypothesis"), F.lit("mann-whitney").alias("test"), "p_value",
