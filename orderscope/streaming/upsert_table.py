@@ -7,6 +7,11 @@ bucket.  A version becomes current when its commit record is written, and
 commit records carry the streaming epoch, so a replayed epoch after a
 restart rewrites the same buckets with the same rows: nothing is lost or
 counted twice.  Old versions are left in place for an operator to expire.
+
+Cost: a micro-batch rewrites every bucket it touches, so the bucket count
+should grow with the table (a bucket of a few hundred MB keeps rewrites
+cheap); a table format with file-level MERGE does the same job with finer
+granularity where one is available.
 """
 
 from __future__ import annotations
