@@ -141,10 +141,6 @@ class QualityGateError(RuntimeError):
     """Raised when the fact fails a quality check."""
 
 
-GATE_CHECKS = ("unique_order_id", "late_flag_domain", "lead_days_non_negative",
-               "order_id_not_null", "row_count")
-
-
 def check_unique(key: str) -> Column:
     """Aggregate: rows minus distinct non-NULL keys (0 when the key is unique)."""
     return (F.count(F.lit(1)) - F.count_distinct(key)).cast("double")

@@ -104,6 +104,3 @@ class Warehouse:
         if path is None:
             raise LookupError(f"{layer}.{name} has not been published under {self.root}")
         return self.spark.read.parquet(path)
-
-    def row_count(self, path: str) -> int:
-        return self.spark.read.parquet(path).count()

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 
 from orderscope import jobs
-from orderscope.sources.raw import RawTables
 from orderscope.sources.schemas import RAW_TABLES
 
 
