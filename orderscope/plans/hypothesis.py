@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import lookups
@@ -137,14 +137,21 @@ def pairwise_mann_whitney(df: DataFrame, value: str, group: str, alpha: float =
     """
     rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
     per = materialize(rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")))
+    # Number the k group levels 1..k (k is small: the groups under test), let
+    # level i list the partners i+1..k, and find each partner by its number:
+    # an equi-join, so no nested-loop comparison of every level with every level.
     levels = per.select(F.col(group).alias("_lvl")).distinct()
-    pairs = (levels.select(F.col("_lvl").alias("state_a"))
-             .join(levels.select(F.col("_lvl").alias("state_b")), F.col("state_a") < F.col("state_b")))
+    numbered = levels.select("_lvl", F.row_number().over(Window.orderBy("_lvl")).alias("_i"),
+                             F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))).alias("_k"))
+    partners = F.when(F.col("_i") < F.col("_k"), F.sequence(F.col("_i") + 1, F.col("_k")))
+    wants = numbered.select(F.col("_lvl").alias("state_a"), F.explode(partners).alias("_j"))
+    pairs = wants.join(numbered.select(F.col("_lvl").alias("state_b"), F.col("_i").alias("_j")), "_j", "inner") \
+        .select("state_a", "state_b")
     sides = pairs.select("state_a", "state_b", F.explode(F.array(
         F.struct(F.col("state_a").alias("_g"), F.lit(True).alias("_is_a")),
         F.struct(F.col("state_b").alias("_g"), F.lit(False).alias("_is_a")))).alias("_s")).select(
         "state_a", "state_b", F.col("_s._g").alias(group), F.col("_s._is_a").alias("_is_a"))
-    pc = (per.join(F.broadcast(sides), group, "inner")
+    pc = (per.join(sides, group, "inner")
           .groupBy("state_a", "state_b", value)
           .agg(F.sum(F.when(F.col("_is_a"), F.col("_n")).otherwise(0)).alias("_na"),
                F.sum(F.when(~F.col("_is_a"), F.col("_n")).otherwise(0)).alias("_nb")))
@@ -162,7 +169,6 @@ def pairwise_mann_whitney(df: DataFrame, value: str, group: str, alpha: float =
 
 
 def _family():
-    from pyspark.sql import Window
     # The family is the set of pair results: k·(k−1)/2 rows.
     return Window.partitionBy(F.lit(0))
 
