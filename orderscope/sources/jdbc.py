@@ -33,6 +33,6 @@ def replace_table(df: DataFrame, url: str, table: str, properties: Mapping[str,
 
     ``writers`` bounds the number of concurrent connections to the database.
     """
-    (df.coalesce(writers).write.format("jdbc").mode("overwrite")
+    (df.write.format("jdbc").mode("overwrite")
      .option("url", url).option("dbtable", table).option("batchsize", str(batch_size))
-     .option("truncate", "true").options(**properties).save())
+     .option("numPartitions", str(writers)).option("truncate", "true").options(**properties).save())
