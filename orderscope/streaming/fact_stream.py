@@ -27,7 +27,7 @@ def _epoch():
 
 STREAMED_TABLES = ("order_headers", "order_items", "order_payments", "order_reviews")
 
-# Columns of the maintained table that the streaming contract reports.
+# Columns of the maintained table that the streaming job returns.
 REPORTED_COLUMNS = ("order_id", "customer_unique_id", "customer_state", "seller_state", "distance_km",
                     "main_category", "purchase_ts", "item_count", "goods_value", "freight", "paid",
                     "payment_type", "review_score", "lead_days", "delay_days", "is_late", "is_bad_review")
