@@ -8,12 +8,17 @@ def test_shuffle_partitions_scale_with_input():
 
 
 def test_recommended_conf_applies(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = [*RECOMMENDED_CONF, "spark.sql.shuffle.partitions",
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+    before = {k: spark.conf.get(k, None) for k in keys}
     try:
         apply_recommended_conf(spark, input_bytes=512 * 1024**3)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2048"
         for key, value in RECOMMENDED_CONF.items():
             assert spark.conf.get(key) == value
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
