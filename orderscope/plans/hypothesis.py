@@ -19,6 +19,7 @@ from ..functions import lookups
 from ..functions.distributions import chi2_upper_tail_col, normal_upper_tail_col, t_two_sided_col
 from ..functions.exact import share
 from ..functions.labels import magnitude
+from ..operators.frequencies import crosstab
 from ..operators.materialize import materialize
 from ..operators.ranks import midranks, quantiles_from_counts
 from ..operators.scalars import attach_scalars
@@ -233,10 +234,8 @@ def payment_bad_review_chi_square(fact: DataFrame) -> DataFrame:
 
 def payment_review_crosstab(fact: DataFrame) -> DataFrame:
     """Payment type × bad review counts, absent cells as 0."""
-    rows = _payment_review_rows(fact)
-    return rows.groupBy("payment_type").agg(
-        F.count_if(F.col("is_bad_review") == 0).alias("good"),
-        F.count_if(F.col("is_bad_review") == 1).alias("bad")).orderBy("payment_type")
+    return crosstab(_payment_review_rows(fact), "payment_type", "is_bad_review", [0, 1]).select(
+        "payment_type", F.col("0").alias("good"), F.col("1").alias("bad")).orderBy("payment_type")
 
 
 PAYMENT_REVIEW_CROSSTAB_SQL = over_fact("""

@@ -18,6 +18,7 @@ from ..functions.dates import parse_time, period_start, whole_days_between
 from ..functions.exact import round_ratio, rounded_pct, share
 from ..functions.labels import clip
 from ..operators.distribution import box_stats, histogram, kernel_density
+from ..operators.frequencies import frequencies
 from ..operators.ranks import exact_quantiles
 from ..operators.scalars import attach_scalars
 from ..operators.staging import best_review
@@ -122,11 +123,7 @@ SELECT year, orders, {pct('orders', 'sum(orders) OVER ()')} AS share_pct FROM (
 
 def order_status_mix(order_headers: DataFrame) -> DataFrame:
     """Raw status values exactly as stored, with counts and shares."""
-    g = order_headers.where(F.col("order_status").isNotNull()).groupBy("order_status") \
-        .agg(F.count(F.lit(1)).alias("orders"))
-    total = F.sum("orders").over(Window.partitionBy(F.lit(0)))  # a handful of status rows
-    return g.select("order_status", "orders", share(F.col("orders"), total).alias("share")) \
-        .orderBy(F.col("orders").desc())
+    return frequencies(order_headers, "order_status", "orders").orderBy(F.col("orders").desc())
 
 
 ORDER_STATUS_MIX_SQL = """
@@ -136,13 +133,11 @@ FROM order_headers WHERE order_status IS NOT NULL GROUP BY 1"""
 
 def review_score_mix(order_reviews: DataFrame) -> DataFrame:
     """Raw review rows per score, with share and the overall bad (≤ 3) share."""
-    g = order_reviews.where(F.col("review_score").isNotNull()).groupBy("review_score") \
-        .agg(F.count(F.lit(1)).alias("reviews"))
+    g = frequencies(order_reviews, "review_score", "reviews")
     whole = Window.partitionBy(F.lit(0))  # at most five score rows
-    total = F.sum("reviews").over(whole)
     bad = F.sum(F.when(F.col("review_score") <= 3, F.col("reviews")).otherwise(0)).over(whole)
-    return g.select("review_score", "reviews", share(F.col("reviews"), total).alias("share"),
-                    share(bad, total).alias("bad_share")).orderBy("review_score")
+    return g.select("review_score", "reviews", "share",
+                    share(bad, F.sum("reviews").over(whole)).alias("bad_share")).orderBy("review_score")
 
 
 REVIEW_SCORE_MIX_SQL = """
