@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.staging import (
     latest_review,
@@ -25,7 +26,7 @@ from ..sources.raw import read_raw
 from ..sources.schemas import RAW_TABLES
 from ..sources.warehouse import LAYERS, Warehouse, new_run_id
 from . import dimensions as dims
-from .fact import DEFAULT_SINCE, build_fact_orders, enforce_quality_gate
+from .fact import DEFAULT_SINCE, FACT_COLUMNS, build_fact_orders, enforce_quality_gate
 from .sqltext import over_fact
 
 PUBLISHED_TABLES = ("fact_orders", "dim_date", "dim_geography", "dim_category", "dim_payment",
@@ -87,23 +88,46 @@ def publish_staging_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return views
 
 
-def _write_gated_fact(wh: Warehouse, raw: Mapping[str, DataFrame], run_id: str, since: str
-                      ) -> tuple[str, int]:
-    """Write the fact as an unpublished version and gate it; raise if it fails."""
-    path, rows = wh.write_counted(build_fact_orders(raw, since), "analytics", "fact_orders", run_id)
-    enforce_quality_gate(wh.spark.read.parquet(path))
+FACT_PARTITIONS = ("purchase_year", "purchase_month")
+
+
+def _by_month(fact: DataFrame, files_per_month: int) -> DataFrame:
+    """Group the fact's rows by purchase month, spread over ``files_per_month`` writers each.
+
+    Each month then lands in a few files of similar size instead of one
+    small file per month per task; raise ``files_per_month`` with volume
+    (about one per 512 MB of a month's rows).
+    """
+    spread = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
+    return fact.repartition(*[F.col(c) for c in FACT_PARTITIONS], spread)
+
+
+def _write_gated_fact(wh: Warehouse, raw: Mapping[str, DataFrame], run_id: str, since: str,
+                      files_per_month: int = 1) -> tuple[str, int]:
+    """Write the fact as an unpublished version, by purchase month, and gate it; raise if it fails."""
+    built = build_fact_orders(raw, since)
+    path, rows = wh.write_counted(_by_month(built, files_per_month), "analytics", "fact_orders", run_id,
+                                  partition_by=FACT_PARTITIONS)
+    # An empty fact writes no month folders; gate it as the empty table it is.
+    written = read_fact(wh.spark, path) if rows else wh.spark.createDataFrame([], built.schema)
+    enforce_quality_gate(written)
     return path, rows
 
 
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written fact version with its columns in their usual order."""
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
 def publish_fact_orders(spark: SparkSession, source: str, root: str, since: str = DEFAULT_SINCE,
-                        fmt: str = "parquet") -> DataFrame:
+                        fmt: str = "parquet", files_per_month: int = 1) -> DataFrame:
     """Build the fact from a raw export, gate it, and publish it; return the published fact."""
     wh = Warehouse(spark, root)
     run_id = new_run_id()
     raw = {name: read_raw(spark, source, name, fmt, keep_extra=False) for name in RAW_TABLES}
-    path, rows = _write_gated_fact(wh, raw, run_id, since)
+    path, rows = _write_gated_fact(wh, raw, run_id, since, files_per_month)
     wh.commit(run_id, {("analytics", "fact_orders"): (path, rows)})
-    return spark.read.parquet(path)
+    return read_fact(spark, path)
 
 
 def _register(spark: SparkSession, layer: str, name: str, path: str) -> None:
@@ -112,7 +136,7 @@ def _register(spark: SparkSession, layer: str, name: str, path: str) -> None:
 
 
 def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str = DEFAULT_SINCE,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", files_per_month: int = 1) -> DataFrame:
     """Full refresh: raw load, staging views, gated fact, calendar, dimensions, marts.
 
     The fact is gated before anything is published; a failing gate raises
@@ -125,9 +149,9 @@ def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str =
     written = _write_raw(spark, wh, source, run_id, fmt, RAW_TABLES)
     raw = {name: spark.read.parquet(written[("raw", name)][0]) for name in RAW_TABLES}
     publish_staging_views(raw)
-    fact_path, fact_rows = _write_gated_fact(wh, raw, run_id, since)
+    fact_path, fact_rows = _write_gated_fact(wh, raw, run_id, since, files_per_month)
     written[("analytics", "fact_orders")] = (fact_path, fact_rows)
-    fact = spark.read.parquet(fact_path)
+    fact = read_fact(spark, fact_path)
     builders = {
         "dim_date": dims.dim_date, "dim_geography": dims.dim_geography,
         "dim_category": dims.dim_category, "dim_payment": dims.dim_payment,

@@ -50,15 +50,21 @@ class Warehouse:
         """Write ``df`` as a new version of a table; not visible until committed."""
         return self.write_counted(df, layer, name, run_id)[0]
 
-    def write_counted(self, df: DataFrame, layer: str, name: str, run_id: str) -> tuple[str, int]:
+    def write_counted(self, df: DataFrame, layer: str, name: str, run_id: str,
+                      partition_by: tuple[str, ...] = ()) -> tuple[str, int]:
         """Write a new version and return its path and row count.
 
         The count is observed while the rows are written, so it costs no
-        second pass over the data.
+        second pass over the data.  ``partition_by`` lays the table out in
+        folders per value of those columns, so readers filtering on them
+        read only the matching folders.
         """
         path = self.version_path(layer, name, run_id)
         seen = Observation(f"rows_{layer}_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path, int(seen.get["n"])
 
     def commit(self, run_id: str, tables: Mapping[tuple[str, str], tuple[str, int]]) -> None:

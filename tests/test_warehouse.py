@@ -80,3 +80,16 @@ def test_csv_export_with_other_file_names(spark, data_root, tmp_path):
     from_csv = build_fact_orders(read_raw_tables(spark, str(export), fmt="csv", file_stems=stems))
     from_parquet = build_fact_orders(RawTables(spark, folder))
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_published_fact_prunes_months(spark, data_root, root):
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(data_root, "sf0.001")
+    published = refresh.publish_fact_orders(spark, folder, root)
+    fact = Warehouse(spark, root).read("analytics", "fact_orders")
+    month = fact.where((F.col("purchase_year") == 2018) & (F.col("purchase_month") == 3))
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "purchase_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    want = published.where((F.col("purchase_year") == 2018) & (F.col("purchase_month") == 3)).count()
+    assert month.count() == want > 0
