@@ -65,3 +65,49 @@ def test_daily_kpis_stream_matches_batch(spark, data_root, tmp_path):
     q.awaitTermination()
     expected = daily_kpis.daily_order_counts(raw["order_headers"])
     assert_same_rows(rows_of_spark(table.read()), rows_of_spark(expected))
+
+
+def test_fact_stream_on_edge_rows_keeps_the_newest_review(spark, tmp_path):
+    """Hand-built rows (made up for the test) arrive in three deliveries."""
+    from tests.edge_tables import edge_raw
+
+    raw = edge_raw(spark)
+    landing, out, ckpt = (str(tmp_path / d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+
+    def land(name, df, part):
+        tmp = f"{landing}/_staging_{name}_{part}"
+        df.coalesce(1).write.parquet(tmp)
+        src = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+        os.replace(os.path.join(tmp, src), os.path.join(landing, f"{name}-{part:03d}.parquet"))
+
+    reviews = raw["order_reviews"]
+    newer = reviews.where(F.col("review_id") == "r_second")
+    older = reviews.where(F.col("review_id") == "r_first")
+    rest = reviews.where(~F.col("review_id").isin("r_first", "r_second"))
+    for name in ("order_headers", "order_items", "order_payments"):
+        land(name, raw[name], 0)
+    land("order_reviews", rest.unionByName(newer), 0)
+
+    def run():
+        q, table = fact_stream.run_fact_stream(spark, landing, out, ckpt, raw["customers"], raw["sellers"],
+                                               raw["products"], raw["category_translation"], raw["geolocation"])
+        q.awaitTermination()
+        return {r["order_id"]: r for r in table.read().collect()}
+
+    first = run()
+    assert first["two_reviews"]["review_score"] == 2
+    land("order_reviews", older, 1)
+    assert run()["two_reviews"]["review_score"] == 2
+    newest = older.withColumn("review_id", F.lit("r_third")).withColumn("review_score", F.lit(4).cast("long")) \
+        .withColumn("review_creation_date", F.lit("2018-02-01 00:00:00"))
+    land("order_reviews", newest, 2)
+    final = run()
+    assert final["two_reviews"]["review_score"] == 4 and final["two_reviews"]["is_bad_review"] == 0
+
+    batch = dict(raw)
+    batch["order_reviews"] = reviews.unionByName(newest)
+    expected = build_fact_orders(batch)
+    got = spark.createDataFrame(list(final.values()), expected.schema)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
+    assert "unknown_customer" not in final and final["no_items"]["item_count"] is None
