@@ -106,3 +106,29 @@ def test_magnitude_labels(spark):
     df = spark.createDataFrame([(0.1,), (-0.2,), (0.4,), (0.9,), (None,)], "v double")
     got = [r[0] for r in df.select(magnitude("v", lookups.CLIFF_CUTS)).collect()]
     assert got == ["negligible", "small", "medium", "large", None]
+
+
+def test_round_ratio_matches_decimal_half_up_on_random_inputs(spark):
+    from decimal import ROUND_HALF_UP, localcontext
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    cases = []
+
+    @settings(max_examples=300, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.integers(-10**15, 10**15), st.integers(1, 10**12), st.integers(0, 3))
+    def collect(n, d, p):
+        cases.append((n, d, p))
+
+    collect()
+    df = spark.createDataFrame(cases, "n long, d long, p int")
+    exprs = {p: round_ratio(F.col("n"), F.col("d"), p).cast("string") for p in range(4)}
+    out = df.select("n", "d", "p", F.when(F.col("p") == 0, exprs[0]).when(F.col("p") == 1, exprs[1])
+                    .when(F.col("p") == 2, exprs[2]).otherwise(exprs[3]).alias("r")).collect()
+    with localcontext() as ctx:
+        ctx.prec = 60
+        for r in out:
+            want = (Decimal(r["n"]) / Decimal(r["d"])).quantize(Decimal(1).scaleb(-r["p"]),
+                                                                rounding=ROUND_HALF_UP)
+            assert Decimal(r["r"]) == want, r
