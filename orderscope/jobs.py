@@ -441,6 +441,14 @@ def promise_window_late_rate(spark, folder):
     return delivery.promise_window_late_rate(fact(spark, folder))
 
 
+def seller_state_lead_time_quartiles(spark, folder):
+    return delivery.seller_state_lead_time_quartiles(fact(spark, folder))
+
+
+def reorder_after_delivery(spark, folder):
+    return delivery.reorder_after_delivery(fact(spark, folder))
+
+
 def lead_time_legs(spark, folder):
     raw = raw_tables(spark, folder)
     return delivery.lead_time_legs(build_fact_orders(raw), raw.order_headers)

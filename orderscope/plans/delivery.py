@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import seconds_between
-from ..functions.exact import mean, rate
+from ..functions.exact import mean, rate, share
+from ..functions.labels import delivery_status
+from ..operators.ranks import exact_quantiles
 from ..operators.staging import stage_orders
 from .sqltext import ORDER_ITEM_SUMMARY_SQL, STAGE_ORDERS_SQL, over_fact
 
@@ -103,3 +105,47 @@ SELECT f.seller_state, count(*) AS orders,
                 THEN (epoch(f.delivered_ts) - epoch(o.carrier_ts)) / 86400.0 END) AS avg_last_mile_days
 FROM fact_orders f JOIN so o USING (order_id)
 GROUP BY 1""")
+
+
+def seller_state_lead_time_quartiles(fact: DataFrame) -> DataFrame:
+    """Exact lead-time quartiles per origin state (linear interpolation), for service targets.
+
+    Distributed exact quantiles: lead times are reduced to value counts per
+    state and located by cumulative counts, so the busiest origin state is
+    never gathered into one task.
+    """
+    rows = fact.where(F.col("seller_state").isNotNull())
+    q = exact_quantiles(rows, "lead_days", [0.25, 0.5, 0.75], ["seller_state"])
+    return q.select("seller_state", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                    F.col("q2").alias("q3")).orderBy("seller_state")
+
+
+SELLER_STATE_LEAD_TIME_QUARTILES_SQL = over_fact("""
+SELECT seller_state, count(lead_days) AS n, quantile_cont(CAST(lead_days AS DOUBLE), 0.25) AS q1,
+       quantile_cont(CAST(lead_days AS DOUBLE), 0.5) AS median, quantile_cont(CAST(lead_days AS DOUBLE), 0.75) AS q3
+FROM fact_orders WHERE seller_state IS NOT NULL AND lead_days IS NOT NULL GROUP BY 1""")
+
+
+def reorder_after_delivery(fact: DataFrame) -> DataFrame:
+    """Share of orders after which the same person ordered again, for late versus on-time deliveries.
+
+    Each person's latest purchase time comes from one grouped aggregation
+    (combined map-side) joined back to their orders; an order was followed
+    by another when its purchase is earlier than that latest one.  No window
+    over a person's orders is needed, so busy accounts stay cheap.
+    """
+    latest = fact.groupBy("customer_unique_id").agg(F.max("purchase_ts").alias("_last"))
+    rows = fact.select("customer_unique_id", "purchase_ts", "is_late").join(latest, "customer_unique_id", "inner")
+    followed = F.col("purchase_ts") < F.col("_last")
+    return rows.groupBy(delivery_status().alias("delivery_status")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(followed).alias("reordered"),
+        share(F.count_if(followed), F.count(F.lit(1))).alias("reorder_rate")).orderBy("delivery_status")
+
+
+REORDER_AFTER_DELIVERY_SQL = over_fact("""
+SELECT CASE WHEN f.is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status, count(*) AS orders,
+       count(*) FILTER (WHERE f.purchase_ts < l.last) AS reordered,
+       count(*) FILTER (WHERE f.purchase_ts < l.last) / count(*) AS reorder_rate
+FROM fact_orders f JOIN (SELECT customer_unique_id, max(purchase_ts) AS last FROM fact_orders GROUP BY 1) l
+  USING (customer_unique_id)
+GROUP BY 1""")
