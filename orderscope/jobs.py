@@ -414,6 +414,7 @@ def hypothesis_summary(spark, folder):
 # ---- analysis -------------------------------------------------------------------
 
 def sample_fact_rows(spark, folder):
+    """A repeatable 5,000-row sample of the fact, without replacement (seed 42)."""
     return analysis.sample_rows(fact(spark, folder))
 
 
@@ -472,10 +473,12 @@ def fact_orders(spark, folder):
 
 
 def ingest_raw_tables(spark, folder):
+    """Load the nine raw tables of ``folder`` into the warehouse's raw layer; rows per table."""
     return refresh.ingest_raw_tables(spark, folder, warehouse_root(spark))
 
 
 def warehouse_refresh(spark, folder):
+    """Full refresh from ``folder`` to the published star schema; rows per published table."""
     return refresh.warehouse_refresh(spark, folder, warehouse_root(spark))
 
 
@@ -511,6 +514,22 @@ def streaming_fact_orders(spark, folder):
     return table.read().select(*fact_stream.REPORTED_COLUMNS)
 
 
+def _describe_jobs() -> None:
+    """Give each entry point without its own docstring the one of the plan it runs."""
+    sources = (reports, dash, dims, profiling, hypothesis, analysis, delivery, staging, summaries)
+    for name, job in list(globals().items()):
+        if not callable(job) or name.startswith("_") or job.__doc__ or getattr(job, "__module__", "") != __name__:
+            continue
+        for module in sources:
+            target = getattr(module, name, None)
+            if callable(target) and target.__doc__:
+                job.__doc__ = f"{target.__doc__.strip()}\n\nRuns over the raw export in ``folder``."
+                break
+
+
+_describe_jobs()
+
+
 def main(argv: list[str] | None = None) -> None:
     """``python -m orderscope.jobs NAME FOLDER [OUTPUT]``: run a job, show or save it."""
     args = list(sys.argv[1:] if argv is None else argv)
