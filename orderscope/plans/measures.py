@@ -124,3 +124,21 @@ def bad_review_status(c: Column) -> Column:
 
 def score_status(c: Column) -> Column:
     return higher_is_better_light(c, *lookups.SCORE_TARGETS)
+
+
+def slice_fact(fact: DataFrame, date_from: str | None = None, date_to: str | None = None,
+               values: Mapping[str, Iterable[str]] | None = None,
+               customers: DataFrame | None = None) -> DataFrame:
+    """The fact rows that pass a set of slicers, with the fact's own columns.
+
+    Any dataset function applied to the result shows what a dashboard shows
+    under those slicers.  The customer dimension is joined only when the
+    ``customer_type`` slicer is used (and built from the fact if not given).
+    """
+    values = dict(values or {})
+    used = [k for k, v in values.items() if v]
+    if "customer_type" in used and customers is None:
+        from .dimensions import dim_customer
+        customers = dim_customer(fact)
+    sliced = with_slicer_columns(fact, customers, used).where(slice_condition(date_from, date_to, values))
+    return sliced.select(*fact.columns)

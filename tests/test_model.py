@@ -75,3 +75,18 @@ def test_customer_slicer_filters_only_customer_measures_by_customer_fields(ctx):
     assert row["repeat_rate"] == 1.0
     total = evaluate(fact, ["customers"], date_from="2018-01-01", date_to="2018-01-31").first()["customers"]
     assert total == evaluate(fact, ["customers"]).first()["customers"]
+
+
+def test_slice_fact_feeds_any_dataset(ctx):
+    from orderscope.plans import dashboards
+    from orderscope.plans.measures import slice_fact
+    spark, folder, fact = ctx
+    sliced = slice_fact(fact, "2018-01-01", "2018-06-30", {"customer_state": ["SP", "RJ"],
+                                                           "payment_type": ["credit_card"]})
+    row = dashboards.executive_kpis(sliced).first()
+    want = jobs.filtered_kpis(spark, folder).first()
+    assert row["orders"] == want["orders_shown"]
+    assert row["late_rate"] == want["late_rate"] and row["avg_score"] == want["avg_score"]
+    repeat_only = slice_fact(fact, values={"customer_type": ["repeat"]})
+    persons = repeat_only.groupBy("customer_unique_id").count()
+    assert persons.where("count < 2").count() == 0
