@@ -19,6 +19,11 @@ def order_item_summary(order_items: DataFrame, products: DataFrame,
     The main item has the highest price (ties: smallest item id); its English
     category ('unknown' if product, category or translation is missing) and
     its seller are reported.  A missing weight counts as 0.
+
+    The product join is the one join on a skewed key (a dozen products carry
+    a few percent of all lines); products hold one row per key, so when they
+    are too large to broadcast, adaptive execution splits the hot item
+    partitions and replicates the matching product partition.
     """
     p = products.select("product_id", "product_category_name", "product_weight_g")
     t = translation.select(
