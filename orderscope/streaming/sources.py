@@ -10,13 +10,14 @@ from ..sources.schemas import RAW_SCHEMAS
 
 def raw_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
                ) -> DataFrame:
-    """Stream of the raw table ``name`` from Parquet files ``<name>*.parquet`` in ``folder``.
+    """Stream of the raw table ``name`` from ``<folder>/<name>*.parquet``.
 
+    The pattern matches both single files (``order_headers-0042.parquet``)
+    and folders of part files written by Spark (``order_headers.parquet/``).
     Files are picked up in arrival order; each file is read once, as tracked
     by the query's checkpoint.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(folder), name)
+    return conform(reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet"), name)

@@ -111,3 +111,13 @@ def test_fact_stream_on_edge_rows_keeps_the_newest_review(spark, tmp_path):
     got = spark.createDataFrame(list(final.values()), expected.schema)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
     assert "unknown_customer" not in final and final["no_items"]["item_count"] is None
+
+
+def test_streams_read_spark_written_table_folders(spark, data_root, tmp_path):
+    raw = RawTables(spark, os.path.join(data_root, "odd"))
+    landing, out, ckpt = (str(tmp_path / d) for d in ("landing", "out", "ckpt"))
+    raw["order_headers"].repartition(3).write.parquet(f"{landing}/order_headers.parquet")
+    q, table = daily_kpis.run_daily_order_kpis(spark, landing, out, ckpt)
+    q.awaitTermination()
+    expected = daily_kpis.daily_order_counts(raw["order_headers"])
+    assert_same_rows(rows_of_spark(table.read()), rows_of_spark(expected))
