@@ -141,7 +141,7 @@ def evaluate(fact: DataFrame, names: Sequence[str], by: Sequence[str] = (),
                            "region": _region(state)})
         if cust_fields or uses_customer_slicer:
             f = f.join(customers.select("customer_unique_id", *CUSTOMER_FIELDS), "customer_unique_id", "left")
-        keep = slice_condition(None, None, {k: v for k, v in values.items() if k != "date"})
+        keep = slice_condition(None, None, values)
         d = F.col("purchase_date")
         if date_from:
             keep = keep & (d >= F.lit(date_from).cast("date"))
@@ -152,15 +152,16 @@ def evaluate(fact: DataFrame, names: Sequence[str], by: Sequence[str] = (),
     results: list[DataFrame] = []
     fact_names = [n for n in needed if BASE_OF.get(n) == "fact"]
     tone = {n for n in needed if n.startswith("_tone_")}
-    if fact_names or tone or "orders" in needed:
-        cols = [MEASURES[n]().alias(n) for n in fact_names]
+    cust = [n for n in needed if BASE_OF.get(n) == "customer"]
+    groups_from_fact = [b for b in by if b not in CUSTOMER_FIELDS]
+    if fact_names or tone or not cust or groups_from_fact:
+        cols = [MEASURES[n]().alias(n) for n in fact_names] or [F.count(F.lit(1)).alias("_rows")]
         if "_tone_score_tone" in tone:
             cols += [F.min("review_score").alias("_smin"), F.max("review_score").alias("_smax"),
                      F.count_if(F.col("review_score").isNull()).alias("_snull")]
         if "_tone_delivery_tone" in tone:
             cols += [F.min("is_late").alias("_lmin"), F.max("is_late").alias("_lmax")]
-        base = prepare(F.to_date("purchase_ts"), "destination")
-        results.append(_agg(base, by, cols))
+        results.append(_agg(prepare(F.to_date("purchase_ts"), "destination"), by, cols))
     prior = [n for n in needed if BASE_OF.get(n) == "prior"]
     if prior:
         shifted = F.add_months(F.to_date("purchase_ts"), 3)
@@ -175,29 +176,24 @@ def evaluate(fact: DataFrame, names: Sequence[str], by: Sequence[str] = (),
         if any(b in GEO_FIELDS for b in by):
             base = base.where(F.col("state").isNotNull())
         results.append(_agg(base, by, [MEASURES[src[n]]().alias(n) for n in origin]))
-    cust = [n for n in needed if BASE_OF.get(n) == "customer"]
+
+    out = results[0] if results else None
+    for r in results[1:]:
+        out = _full_join(out, r, by) if by else _attach(out, r)
     if cust:
+        # Customer measures see only customer slicers and customer groupings.
         c = customers
         if values.get("customer_type"):
             c = c.where(F.col("customer_type").isin(list(values["customer_type"])))
-        cols = [F.count(F.lit(1)).alias("customers"),
-                F.count_if(F.col("is_repeat") == 1).alias("repeat_customers")]
-        cres = _agg(c, cust_fields, cols)
-        results.append(("customer", cust_fields, cres))
-
-    out = None
-    for r in results:
-        if isinstance(r, tuple):
-            _, keys, cres = r
-            if out is None:
-                out = cres
-            elif keys:
-                out = out.join(cres, keys, "left")
-            else:
-                out = _attach(out, cres)
+        cres = _agg(c, cust_fields, [F.count(F.lit(1)).alias("customers"),
+                                     F.count_if(F.col("is_repeat") == 1).alias("repeat_customers")])
+        if out is None:
+            out = cres
+        elif cust_fields:
+            out = out.join(cres, cust_fields, "left")
         else:
-            out = r if out is None else (_full_join(out, r, by) if by else _attach(out, r))
-    return _finish(out, names, by, fact)
+            out = _attach(out, cres)
+    return _finish(out, names, by)
 
 
 def _within_calendar(base: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -219,7 +215,7 @@ def _attach(a: DataFrame, b: DataFrame) -> DataFrame:
     return attach_scalars(a, b)
 
 
-def _finish(out: DataFrame, names: Sequence[str], by: Sequence[str], fact: DataFrame) -> DataFrame:
+def _finish(out: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
     cols: list[Column] = [F.col(b) for b in by]
     for n in names:
         if n == "late_rate_change":
