@@ -56,15 +56,15 @@ def stage_sellers(sellers: DataFrame) -> DataFrame:
 def stage_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with English and Portuguese category names ('unknown' when missing).
 
-    The translation list is a small fixed catalogue; the planner broadcasts it
-    from its measured size.
+    The translation list is a small fixed catalogue (a few dozen names) and
+    is broadcast.
     """
     t = translation.select(
         F.col("product_category_name").alias("_pt"),
         F.col("product_category_name_english").alias("_en"),
     )
     return (
-        products.join(t, products["product_category_name"] == t["_pt"], "left")
+        products.join(F.broadcast(t), products["product_category_name"] == t["_pt"], "left")
         .select(
             "product_id",
             F.coalesce("_en", F.lit("unknown")).alias("category_en"),

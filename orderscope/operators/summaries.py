@@ -20,7 +20,8 @@ def order_item_summary(order_items: DataFrame, products: DataFrame,
     category ('unknown' if product, category or translation is missing) and
     its seller are reported.  A missing weight counts as 0.
 
-    The product join is the one join on a skewed key (a dozen products carry
+    The category list is a fixed catalogue of a few dozen names and is
+    broadcast.  The product join is the one join on a skewed key (a dozen products carry
     a few percent of all lines); products hold one row per key, so when they
     are too large to broadcast, adaptive execution splits the hot item
     partitions and replicates the matching product partition.
@@ -34,7 +35,7 @@ def order_item_summary(order_items: DataFrame, products: DataFrame,
         order_items.select("order_id", "order_item_id", "product_id", "seller_id",
                            "price", "freight_value")
         .join(p, "product_id", "left")
-        .join(t, F.col("product_category_name") == F.col("_pt"), "left")
+        .join(F.broadcast(t), F.col("product_category_name") == F.col("_pt"), "left")
         .select(
             "order_id", "order_item_id", "seller_id", "price", "freight_value",
             F.coalesce("product_weight_g", F.lit(0.0)).alias("_w"),

@@ -4,9 +4,9 @@ One row per delivered order purchased from the cutoff on whose customer is
 known.  Items, payments and reviews are reduced per order first (see
 ``operators.summaries``) and then left-joined on ``order_id``; the three
 reductions come out hash-partitioned on ``order_id``, so only the (narrow)
-order side is shuffled to meet them.  Seller and postcode lookups are small: sellers do
-not grow with order volume and postcode prefixes are a closed five-digit
-domain, so the centroids are broadcast.
+order side is shuffled to meet them.  Seller and postcode lookups are small:
+sellers do not grow with order volume and postcode prefixes are a closed
+five-digit domain, so both are broadcast.
 """
 
 from __future__ import annotations
@@ -99,7 +99,9 @@ def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame,
                                       F.col("lat").alias("_clat"), F.col("lng").alias("_clng")))
     sc = F.broadcast(centroids.select(F.col("zip_prefix").alias("_szip"),
                                       F.col("lat").alias("_slat"), F.col("lng").alias("_slng")))
-    f = (rows.join(sell, "main_seller_id", "left")
+    # Sellers do not grow with order volume (tens of thousands at most), so
+    # the main seller's state is a broadcast lookup, not a shuffle of the fact.
+    f = (rows.join(F.broadcast(sell), "main_seller_id", "left")
          .join(cc, "_czip", "left")
          .join(sc, "_szip", "left"))
     return f.select(

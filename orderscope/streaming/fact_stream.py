@@ -44,7 +44,7 @@ def order_changes(headers: DataFrame, items: DataFrame, payments: DataFrame, rev
     t = translation.select(F.col("product_category_name").alias("_pt"),
                            F.col("product_category_name_english").alias("_en"))
     it = (items.join(p, "product_id", "left")
-          .join(t, F.col("product_category_name") == F.col("_pt"), "left")
+          .join(F.broadcast(t), F.col("product_category_name") == F.col("_pt"), "left")
           .select("order_id", F.lit("i").alias("kind"), "order_item_id", "seller_id", "price",
                   "freight_value", F.coalesce("weight", F.lit(0.0)).alias("weight"),
                   F.coalesce("_en", F.lit("unknown")).alias("category")))

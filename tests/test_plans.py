@@ -33,10 +33,13 @@ def test_fact_plan_is_native_and_children_meet_orders_without_reshuffle(spark, d
     # aggregations shuffle on that key.
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert exchanges.count("order_id") == 4
-    # Only the two bounded lookups are broadcast (one exchange reused for both roles).
+    # Only bounded lookups are broadcast: the category list, the sellers and the
+    # postcode centroids (one exchange, reused for customer and seller).  The
+    # fact rows themselves are never shuffled on a seller or category key.
     ops = [line.strip().lstrip("+- :*()0123456789") for line in plan.splitlines()]
-    assert sum(op.startswith("BroadcastExchange") for op in ops) == 1
+    assert sum(op.startswith("BroadcastExchange") for op in ops) == 3
     assert any(op.startswith("ReusedExchange") for op in ops)
+    assert "main_seller_id" not in exchanges and "product_category_name" not in exchanges
 
 
 def test_pushdown_and_pruning_reach_the_scan(spark, data_root):
