@@ -23,7 +23,7 @@ from .plans import dashboards as dash
 from .plans import dimensions as dims
 from .plans import reports
 from .plans.fact import build_fact_orders, gated_report
-from .session import shared_folder
+from .session import apply_recommended_conf, shared_folder
 from .sources.raw import RawTables
 from .streaming import daily_kpis, fact_stream
 
@@ -539,7 +539,7 @@ def main(argv: list[str] | None = None) -> None:
     job = globals().get(name)
     if job is None or name.startswith("_") or not callable(job):
         raise SystemExit(f"unknown job: {name}")
-    spark = SparkSession.builder.appName(f"orderscope-{name}").getOrCreate()
+    spark = apply_recommended_conf(SparkSession.builder.appName(f"orderscope-{name}").getOrCreate())
     df = job(spark, folder)
     if len(args) > 2:
         df.write.mode("errorifexists").parquet(args[2])
