@@ -170,7 +170,7 @@ def test_approximations_within_bounds(spark, folder, fact_pd, pdfs):
         assert q.loc[state, "n"] == n
         for col, p in (("p10", .1), ("p25", .25), ("p50", .5), ("p75", .75), ("p90", .9)):
             rank = np.searchsorted(v, q.loc[state, col], side="right")
-            assert abs(rank - p * n) <= max(1, 0.01 * n) + 1
+            assert abs(rank - p * n) <= max(1, 0.01 * n)
     c = pdfs["customers"].copy()
     c["state"] = c["customer_state"].str.strip().str.upper()
     exact = c.groupby("state").agg(customers=("customer_id", "size"), buyers=("customer_unique_id", "nunique"))
