@@ -438,6 +438,11 @@ def seller_late_rate(spark, folder):
     return delivery.seller_late_rate(fact_with_seller)
 
 
+def seller_scorecard(spark, folder):
+    fact_with_seller = build_fact_orders(raw_tables(spark, folder), extra_columns=("main_seller_id",))
+    return delivery.seller_scorecard(fact_with_seller)
+
+
 def promise_window_late_rate(spark, folder):
     return delivery.promise_window_late_rate(fact(spark, folder))
 

@@ -149,3 +149,30 @@ SELECT CASE WHEN f.is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status
 FROM fact_orders f JOIN (SELECT customer_unique_id, max(purchase_ts) AS last FROM fact_orders GROUP BY 1) l
   USING (customer_unique_id)
 GROUP BY 1""")
+
+
+def seller_scorecard(fact: DataFrame, min_orders: int = 30) -> DataFrame:
+    """Per main seller above ``min_orders`` orders: late and bad-review rates, revenue and revenue at risk.
+
+    ``fact`` must carry ``main_seller_id``.  One grouped aggregation of
+    algebraic measures, so the seller with a twentieth of all lines is
+    reduced map-side like any other.
+    """
+    g = fact.groupBy(F.col("main_seller_id").alias("seller_id")).agg(
+        F.count(F.lit(1)).alias("orders"), rate("is_late").alias("late_rate"),
+        share(F.count_if(F.col("is_bad_review") == 1), F.count("is_bad_review")).alias("bad_review_rate"),
+        F.sum("paid").cast("decimal(18,2)").alias("revenue"),
+        F.sum(F.when(F.col("is_late") == 1, F.col("paid"))).cast("decimal(18,2)").alias("revenue_at_risk"))
+    return g.where(F.col("seller_id").isNotNull() & (F.col("orders") > min_orders)) \
+        .orderBy(F.col("revenue_at_risk").desc_nulls_last(), "seller_id")
+
+
+SELLER_SCORECARD_SQL = over_fact(f"""
+, it AS ({ORDER_ITEM_SUMMARY_SQL})
+SELECT it.main_seller_id AS seller_id, count(*) AS orders,
+       count(*) FILTER (WHERE f.is_late = 1) / count(*) AS late_rate,
+       count(*) FILTER (WHERE f.is_bad_review = 1) / NULLIF(count(f.is_bad_review), 0) AS bad_review_rate,
+       CAST(sum(f.paid) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum(f.paid) FILTER (WHERE f.is_late = 1) AS DECIMAL(18,2)) AS revenue_at_risk
+FROM fact_orders f JOIN it USING (order_id)
+GROUP BY 1 HAVING count(*) > 30""")
