@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 
+from orderscope.session import shared_folder
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and reuse it.
 
-    With a checkpoint folder (``spark.checkpoint.dir``, shared on a cluster)
-    the rows are written there and the lineage is cut, so a lost executor
-    never forces a recomputation from the source.  Without one, the rows are
-    kept in memory and on disk instead, and recomputed from lineage if lost.
+    The rows go to the shared checkpoint folder and the lineage is cut, so a
+    lost executor never forces a recomputation from the source.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def write_shared(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a compressed Parquet table: for rows that carry whole texts."""
+    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

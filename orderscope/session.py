@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings worth having on any cluster running these jobs: adaptive query
@@ -55,11 +58,17 @@ def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None)
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that need to cut lineage or keep state write there.  Raises if the
-    setting is missing: a machine-local temporary folder is not safe on a
-    cluster, where executors come and go.
+    Jobs that need to cut lineage or keep state write there.  A session that
+    runs in one process shares its disk with all its tasks, so there a new
+    temporary folder is set if the setting is missing.  On a cluster a missing
+    setting is an error: executors come and go, and with them their disks.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
