@@ -236,22 +236,22 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return F.arrow_udf(ids_of_batch, "array<int>")(text)
+    # Spark may otherwise encode again for every use of the column.
+    return F.arrow_udf(ids_of_batch, "array<int>").asNondeterministic()(text)
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     """Column of the bytes (``binary``) that an ``array<int>`` of token ids stands for."""
     shared = SparkSession.active().sparkContext.broadcast(ranks)
-    tables: list[list[bytes]] = []
+    tables: list[np.ndarray] = []
 
     def bytes_of_batch(ids: pa.Array) -> pa.Array:
         if not tables:
-            table = [b""] * (max(shared.value.values()) + 1)
+            table = np.full(max(shared.value.values()) + 1, b"", object)
             for token, rank in shared.value.items():
                 table[rank] = token
             tables.append(table)
-        bytes_of = tables[0].__getitem__
-        return pa.array([b"".join(map(bytes_of, row.values.to_numpy())) if row.is_valid else b"" for row in ids],
+        return pa.array([b"".join(tables[0][row.values.to_numpy()].tolist()) if row.is_valid else b"" for row in ids],
                         pa.binary())
 
     return F.arrow_udf(bytes_of_batch, "binary")(token_ids)
