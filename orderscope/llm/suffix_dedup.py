@@ -39,7 +39,7 @@ LENGTH = 400
 GRAM = 64
 HASH_BASE = 0x9E3779B97F4A7C15
 # Different runs of one anchor that one task may sort.
-CROWDED_ANCHOR = 500
+CROWDED_ANCHOR = 5000
 # Suffixes sorted at once.
 SUFFIXES_PER_SORT = 300_000
 # Bytes searched for anchors at once, so that places fit beside hashes.
@@ -164,7 +164,14 @@ def partly_repeated(rows: list[dict]) -> list[dict]:
     anchors = np.unique([row["anchor"] for row in rows], return_inverse=True)[1]
     bins = anchors[owner] * LENGTH + np.array([row["place"] for row in rows])[owner] - (starts - offsets[owner])
     order = np.argsort(bins, kind="stable")
-    found = Suffixes(b"".join(row["text"] for row in rows)).repeated(starts[order], bins[order])
+    starts, bins = starts[order], bins[order]
+    suffixes, found, at = Suffixes(b"".join(row["text"] for row in rows)), [], 0
+    while at < len(starts):
+        # Whole bins, as many as may be sorted at once.
+        stop = np.searchsorted(bins, bins[min(at + SUFFIXES_PER_SORT, len(bins)) - 1], "right")
+        found.append(suffixes.repeated(starts[at:stop], bins[at:stop]))
+        at = stop
+    found = np.sort(np.concatenate(found))
     owners = np.searchsorted(offsets, found, "right") - 1
     cuts = np.nonzero(np.diff(owners))[0] + 1
     return [{"digest": rows[owners[part[0]]]["digest"], "spans": to_spans(found[part] - offsets[owners[part[0]]])}

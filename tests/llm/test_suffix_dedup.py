@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from orderscope.llm import suffix_dedup
 from orderscope.llm.suffix_dedup import LENGTH, Suffixes, remove_repeated_passages
 from tests.llm.made_up import frame, odd_documents
 
@@ -24,7 +25,7 @@ def by_hand(texts):
     return out
 
 
-def check(docs, texts, crowded_anchor=500):
+def check(docs, texts, crowded_anchor=5000):
     found = sorted((bytes(r.kept), [tuple(g) for g in r.removed]) for r in remove_repeated_passages(docs, crowded_anchor).collect())
     assert found == sorted(by_hand(texts))
 
@@ -42,7 +43,7 @@ def made_up_texts():
     return texts + ["ab" * 700, "a" * 401, "a" * 400, passages[-1] * 2, letters(3000), "", None]
 
 
-@pytest.mark.parametrize("crowded_anchor", [500, 10, 0])
+@pytest.mark.parametrize("crowded_anchor", [5000, 10, 0])
 def test_removes_what_brute_force_removes(spark, crowded_anchor):
     texts = made_up_texts()
     check(frame(spark, [(i, text, None, None, 0) for i, text in enumerate(texts)]), texts, crowded_anchor)
@@ -67,6 +68,15 @@ def test_sample_table(spark, data_root):
     check(docs, [r.text for r in docs.collect()])
 
 
+def test_bins_sorted_in_parts_give_the_same(monkeypatch):
+    data = b"".join(text.encode() for text in made_up_texts() if text)[:60_000]
+    rows = [dict(run, text=data[run["first"]:run["last"] + LENGTH]) for run in suffix_dedup.find_runs(data)]
+    rows = sorted({row["digest"]: row for row in rows}.values(), key=lambda row: row["anchor"])
+    whole = suffix_dedup.partly_repeated(rows)
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_SORT", 100)
+    assert whole and suffix_dedup.partly_repeated(rows) == whole
+
+
 def test_suffixes_sort_like_their_bytes():
     rng = random.Random(1)
     data = bytes(rng.choice(b"ab") for _ in range(3000)) * 2
