@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NO_PAIR = np.int32(2**31 - 1)
 # Distinct words, and pieces of words, that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Tree nodes held at once while encoding a block of pieces.
 NODES_PER_BLOCK = 250_000
 
