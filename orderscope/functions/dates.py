@@ -15,12 +15,13 @@ def parse_time(text: Column | str, fmt: str = TIME_FORMAT) -> Column:
     """Parse text as a zone-less timestamp.
 
     NULL, empty or blank text gives NULL.  Any other text that does not match
-    ``fmt`` raises an error when the job runs (ANSI parsing), so bad exports
-    fail loudly instead of silently losing rows.
+    ``fmt`` raises an error when the job runs, whatever the session's ANSI
+    setting, so bad exports fail loudly instead of silently losing rows.
     """
     c = F.col(text) if isinstance(text, str) else text
+    wrong = F.raise_error(F.concat(F.lit("not a time: "), c)).cast("timestamp_ntz")
     return F.when(c.isNull() | (F.trim(c) == ""), F.lit(None).cast("timestamp_ntz")).otherwise(
-        F.to_timestamp_ntz(c, F.lit(fmt))
+        F.coalesce(F.to_timestamp_ntz(c, F.lit(fmt)), wrong)
     )
 
 

@@ -491,7 +491,7 @@ def warehouse_refresh(spark, folder):
 
 # Bumped whenever the streaming state layout changes, so an old checkpoint is
 # never resumed by incompatible code.
-STREAM_STATE_VERSION = 3
+STREAM_STATE_VERSION = 4
 
 
 def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:

@@ -91,9 +91,10 @@ def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame,
     (``main_seller_id`` included), the payment summary and ``review_score``.
     Adds the main seller's state, the postcode distance and derived columns.
     """
-    sell = stage_sellers(sellers).select(
-        F.col("seller_id").alias("main_seller_id"),
-        F.col("state").alias("seller_state"), F.col("zip_prefix").alias("_szip"))
+    # One row per seller by construction: only then can Spark leave out this join, and with it
+    # the items and products, for reports that use no seller column.
+    sell = stage_sellers(sellers).groupBy(F.col("seller_id").alias("main_seller_id")).agg(
+        F.first("state").alias("seller_state"), F.first("zip_prefix").alias("_szip"))
     centroids = zip_centroids(geolocation).select("zip_prefix", "lat", "lng")
     cc = F.broadcast(centroids.select(F.col("zip_prefix").alias("_czip"),
                                       F.col("lat").alias("_clat"), F.col("lng").alias("_clng")))

@@ -276,6 +276,9 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     rx = midranks(pairs.groupBy(x).agg(F.sum("_w").alias("t")), x).select(x, F.col("rank").alias("_rx"))
     ry = midranks(pairs.groupBy(y).agg(F.sum("_w").alias("t")), y).select(y, F.col("rank").alias("_ry"))
     j = pairs.join(rx, x, "inner").join(ry, y, "inner")
+    # Ranks average (n + 1) / 2; measured from there, their squares do not cancel and a constant column gives 0.
+    centre = (pairs.agg(F.sum("_w")).first()[0] or 0) / 2 + 0.5
+    j = j.withColumn("_rx", F.col("_rx") - F.lit(centre)).withColumn("_ry", F.col("_ry") - F.lit(centre))
     w = _d("_w")
     s = j.agg(F.sum(w).alias("n"), F.sum(w * F.col("_rx")).alias("sx"), F.sum(w * F.col("_ry")).alias("sy"),
               F.sum(w * F.col("_rx") ** 2).alias("sxx"), F.sum(w * F.col("_ry") ** 2).alias("syy"),

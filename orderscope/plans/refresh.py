@@ -91,22 +91,15 @@ def publish_staging_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 FACT_PARTITIONS = ("purchase_year", "purchase_month")
 
 
-def _by_month(fact: DataFrame, files_per_month: int) -> DataFrame:
-    """Group the fact's rows by purchase month, spread over ``files_per_month`` writers each.
-
-    Each month then lands in a few files of similar size instead of one
-    small file per month per task; raise ``files_per_month`` with volume
-    (about one per 512 MB of a month's rows).
-    """
-    spread = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
-    return fact.repartition(*[F.col(c) for c in FACT_PARTITIONS], spread)
+def _by_month(fact: DataFrame) -> DataFrame:
+    """Group the fact's rows by purchase month; Spark splits a large month over several writers by its size."""
+    return fact.hint("rebalance", *FACT_PARTITIONS)
 
 
-def _write_gated_fact(wh: Warehouse, raw: Mapping[str, DataFrame], run_id: str, since: str,
-                      files_per_month: int = 1) -> tuple[str, int]:
+def _write_gated_fact(wh: Warehouse, raw: Mapping[str, DataFrame], run_id: str, since: str) -> tuple[str, int]:
     """Write the fact as an unpublished version, by purchase month, and gate it; raise if it fails."""
     built = build_fact_orders(raw, since)
-    path, rows = wh.write_counted(_by_month(built, files_per_month), "analytics", "fact_orders", run_id,
+    path, rows = wh.write_counted(_by_month(built), "analytics", "fact_orders", run_id,
                                   partition_by=FACT_PARTITIONS)
     # An empty fact writes no month folders; gate it as the empty table it is.
     written = read_fact(wh.spark, path) if rows else wh.spark.createDataFrame([], built.schema)
@@ -120,12 +113,12 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_fact_orders(spark: SparkSession, source: str, root: str, since: str = DEFAULT_SINCE,
-                        fmt: str = "parquet", files_per_month: int = 1) -> DataFrame:
+                        fmt: str = "parquet") -> DataFrame:
     """Build the fact from a raw export, gate it, and publish it; return the published fact."""
     wh = Warehouse(spark, root)
     run_id = new_run_id()
     raw = {name: read_raw(spark, source, name, fmt, keep_extra=False) for name in RAW_TABLES}
-    path, rows = _write_gated_fact(wh, raw, run_id, since, files_per_month)
+    path, rows = _write_gated_fact(wh, raw, run_id, since)
     wh.commit(run_id, {("analytics", "fact_orders"): (path, rows)})
     return read_fact(spark, path)
 
@@ -133,10 +126,13 @@ def publish_fact_orders(spark: SparkSession, source: str, root: str, since: str
 def _register(spark: SparkSession, layer: str, name: str, path: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
+    # A table over folders is empty until its folders are registered.
+    if any(column.isPartition for column in spark.catalog.listColumns(f"{layer}.{name}")):
+        spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
 
 
 def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str = DEFAULT_SINCE,
-                      fmt: str = "parquet", files_per_month: int = 1) -> DataFrame:
+                      fmt: str = "parquet") -> DataFrame:
     """Full refresh: raw load, staging views, gated fact, calendar, dimensions, marts.
 
     The fact is gated before anything is published; a failing gate raises
@@ -149,7 +145,7 @@ def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str =
     written = _write_raw(spark, wh, source, run_id, fmt, RAW_TABLES)
     raw = {name: spark.read.parquet(written[("raw", name)][0]) for name in RAW_TABLES}
     publish_staging_views(raw)
-    fact_path, fact_rows = _write_gated_fact(wh, raw, run_id, since, files_per_month)
+    fact_path, fact_rows = _write_gated_fact(wh, raw, run_id, since)
     written[("analytics", "fact_orders")] = (fact_path, fact_rows)
     fact = read_fact(spark, fact_path)
     builders = {

@@ -64,28 +64,39 @@ def _is(kind: str) -> Column:
     return F.col("kind") == kind
 
 
+def _sum_of(rows: str, field: str, kind: str) -> Column:
+    """Sum of one field over an array of structs; NULL without a value, as in an aggregation."""
+    values = F.filter(F.col(rows)[field], lambda value: value.isNotNull())
+    total = F.aggregate(values, F.lit(0).cast(kind), lambda a, b: (a + b).cast(kind))
+    return F.when(F.size(values) > 0, total)
+
+
 def order_state(changes: DataFrame) -> DataFrame:
     """Reduce tagged rows to one running summary per order (streaming-safe aggregates)."""
     review_ts = parse_time("review_creation_date")
     return changes.groupBy("order_id").agg(
+        # A later header that has the delivery time wins over the one of an order still under way.
         F.max(F.when(_is("h"), F.struct(
-            "customer_id", "order_status", "order_purchase_timestamp",
+            F.col("order_delivered_customer_date").isNotNull().alias("arrived"), "customer_id", "order_status", "order_purchase_timestamp",
             "order_delivered_customer_date", "order_estimated_delivery_date"))).alias("_h"),
-        F.count_if(_is("i")).alias("_items"),
+        # Kept as sets, so that rows delivered again change nothing.
+        F.collect_set(F.when(_is("i"), F.struct("order_item_id", "price", "freight_value", "weight"))).alias("_lines"),
         F.size(F.collect_set(F.when(_is("i"), F.col("seller_id")))).alias("_sellers"),
-        F.sum(F.when(_is("i"), F.col("price"))).alias("_goods"),
-        F.sum(F.when(_is("i"), F.col("freight_value"))).alias("_freight"),
-        F.sum(F.when(_is("i"), F.col("weight"))).alias("_weight"),
         F.min_by(F.struct("category", "seller_id"),
                  F.struct(~_is("i"), -F.col("price"), F.col("order_item_id"))).alias("_main"),
-        F.count_if(_is("p")).alias("_pays"),
-        F.sum(F.when(_is("p"), F.col("payment_value"))).alias("_paid"),
+        F.collect_set(F.when(_is("p"), F.struct("payment_sequential", "payment_value"))).alias("_parts"),
         F.min_by(F.struct("payment_installments", "payment_type"),
                  F.struct(~_is("p"), -F.col("payment_value"), F.col("payment_sequential"))).alias("_pay"),
         F.count_if(_is("r")).alias("_reviews"),
         F.min_by(F.col("review_score"),
                  F.struct(~_is("r"), -seconds_between(_epoch(), review_ts), F.col("review_id"))).alias("_score"),
-    )
+    ).withColumns({
+        "_items": F.size("_lines").cast("bigint"), "_pays": F.size("_parts").cast("bigint"),
+        "_goods": _sum_of("_lines", "price", "decimal(28,2)"),
+        "_freight": _sum_of("_lines", "freight_value", "decimal(28,2)"),
+        "_weight": _sum_of("_lines", "weight", "double"),
+        "_paid": _sum_of("_parts", "payment_value", "decimal(28,2)"),
+    }).drop("_lines", "_parts")
 
 
 def orders_with_children(state: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COMMIT_SCHEMA = "epoch long, attempt string, bucket int, path string"
+_COMMIT_SCHEMA = "epoch long, attempt string, buckets int, bucket int, path string"
 
 
 class UpsertTable:
@@ -48,11 +48,19 @@ class UpsertTable:
                 return None
             raise
 
+    def stored_buckets(self) -> int | None:
+        """Bucket count of the newest commit, None for a new table."""
+        c = self._commits()
+        newest = c and c.orderBy(F.col("epoch").desc(), F.col("attempt").desc()).select("buckets").first()
+        return newest["buckets"] if newest else None
+
     def current_paths(self, buckets: list[int] | None = None) -> list[str]:
         """Paths of the current version of each (or the given) bucket; emptied buckets have none."""
         c = self._commits()
         if c is None:
             return []
+        # Commits from before the bucket count changed are void: the change rewrote every row.
+        c = c.where(F.col("buckets") == F.lit(self.stored_buckets()))
         if buckets is not None:
             c = c.where(F.col("bucket").isin(buckets))
         newest = Window.partitionBy("bucket").orderBy(F.col("epoch").desc(), F.col("attempt").desc())
@@ -72,18 +80,25 @@ class UpsertTable:
         affected = sorted(r["upsert_bucket"] for r in keys.select("upsert_bucket").distinct().collect())
         if not affected:
             return
-        old = self.read(affected).withColumn("upsert_bucket", self._bucket())
+        stored = self.stored_buckets()
+        if stored is not None and stored != self.buckets:
+            # Another bucket count deals every key anew, so all rows move in this one commit.
+            affected = list(range(self.buckets))
+            old = self.read()
+        else:
+            old = self.read(affected)
+        old = old.withColumn("upsert_bucket", self._bucket())
         kept = old.join(keys, [*self.keys, "upsert_bucket"], "left_anti")
         new = rows.select(*self.schema.fieldNames()).withColumn("upsert_bucket", self._bucket())
         out = kept.unionByName(new)
         attempt = uuid.uuid4().hex[:12]
         version = f"e{int(epoch):012d}-{attempt}"
         base = f"{self.root}/data/{version}"
-        out.repartition("upsert_bucket").write.mode("errorifexists").partitionBy("upsert_bucket").parquet(base)
+        out.hint("rebalance", "upsert_bucket").write.mode("errorifexists").partitionBy("upsert_bucket").parquet(base)
         filled = {r["upsert_bucket"] for r in
                   self.spark.read.parquet(base).select("upsert_bucket").distinct().collect()}
         # A bucket whose rows were all removed is committed with no path (empty).
-        commits = [(int(epoch), attempt, int(b), f"{base}/upsert_bucket={b}" if b in filled else "")
+        commits = [(int(epoch), attempt, self.buckets, int(b), f"{base}/upsert_bucket={b}" if b in filled else "")
                    for b in affected]
         (self.spark.createDataFrame(commits, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{version}"))
