@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderscope.plans.fact import build_fact_orders
 from orderscope.sources.raw import RawTables
+from orderscope.streaming.upsert_table import UpsertTable
 from orderscope.streaming import daily_kpis, fact_stream
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -102,6 +103,9 @@ def test_fact_stream_on_edge_rows_keeps_the_newest_review(spark, tmp_path):
     newest = older.withColumn("review_id", F.lit("r_third")).withColumn("review_score", F.lit(4).cast("long")) \
         .withColumn("review_creation_date", F.lit("2018-02-01 00:00:00"))
     land("order_reviews", newest, 2)
+    # Everything delivered again changes nothing.
+    for name in ("order_headers", "order_items", "order_payments"):
+        land(name, raw[name], 2)
     final = run()
     assert final["two_reviews"]["review_score"] == 4 and final["two_reviews"]["is_bad_review"] == 0
 
@@ -121,3 +125,14 @@ def test_streams_read_spark_written_table_folders(spark, data_root, tmp_path):
     q.awaitTermination()
     expected = daily_kpis.daily_order_counts(raw["order_headers"])
     assert_same_rows(rows_of_spark(table.read()), rows_of_spark(expected))
+
+
+def test_upsert_table_keeps_every_key_when_the_bucket_count_changes(spark, tmp_path):
+    schema = spark.range(1).selectExpr("id as k", "id as v").schema
+    root = str(tmp_path / "table")
+    UpsertTable(spark, root, "k", schema, buckets=4).upsert(spark.range(20).selectExpr("id as k", "id as v"), 0)
+    for epoch, buckets in enumerate((8, 8, 3), 1):
+        table = UpsertTable(spark, root, "k", schema, buckets=buckets)
+        table.upsert(spark.range(epoch, epoch + 1).selectExpr("id as k", "100 + id as v"), epoch)
+        expected = {k: 100 + k if 1 <= k <= epoch else k for k in range(20)}
+        assert sorted((r.k, r.v) for r in table.read().collect()) == sorted(expected.items())
