@@ -65,9 +65,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.array(*map(count, CLASSES)).alias("rare"),
         F.filter(F.split("text", "\n"), has_word).alias("lines"),
         F.when(F.size("words") >= 3, triple(F.col("words"))).otherwise(F.array().cast("array<bigint>")).alias("triples"),
-        F.array_sort(F.filter(F.transform("words", F.lower), lambda word: word.isin(COMMON_WORDS))).alias("common"))
+        F.sort_array(F.filter(F.transform("words", F.lower), lambda word: word.isin(COMMON_WORDS))).alias("common"))
     # Only texts in which a triple comes back need its places.
-    placed = F.array_sort(F.transform("triples", lambda triple, i: F.struct(triple.alias("triple"), i.alias("place"))))
+    placed = F.sort_array(F.transform("triples", lambda triple, i: F.struct(triple.alias("triple"), i.alias("place"))))
     rows = rows.select(
         "*", F.array_distinct("common").alias("distinct"),
         F.when(F.size(F.array_distinct("triples")) < F.size("triples"), placed)
@@ -75,7 +75,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     same = lambda entry, i: entry["triple"] == F.get(F.col("placed"), i)["triple"]
     again = F.filter("placed", lambda entry, i: F.coalesce(same(entry, i - 1), F.lit(False))
                      | F.coalesce(same(entry, i + 1), F.lit(False)))
-    rows = rows.select("*", F.array_sort(F.transform(again, lambda entry: entry["place"])).alias("places"))
+    rows = rows.select("*", F.sort_array(F.transform(again, lambda entry: entry["place"])).alias("places"))
     # Each repeated window adds the words up to the next one, three at most.
     covered = F.aggregate(F.transform("places", lambda place, i: F.least(
         F.coalesce(F.get(F.col("places"), i + 1) - place, F.lit(3)), F.lit(3))), F.lit(0), lambda a, b: a + b)
