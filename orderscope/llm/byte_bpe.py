@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NO_PAIR = np.int32(2**31 - 1)
 # Distinct words, and pieces of words, that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
 # Tree nodes held at once while encoding a block of pieces.
 NODES_PER_BLOCK = 250_000
 
@@ -155,24 +155,6 @@ class PieceEncoder:
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
 
 
-class Memo(dict):
-    """Word to its list of ids; an unknown word gets an empty list, to be filled later."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> list[int]:
-        self.new.append(word)
-        ids = self[word] = []
-        return ids
-
-    def take_new(self) -> list[str]:
-        """The words first asked for since the last call."""
-        new, self.new = self.new, []
-        return new
-
-
 class TextEncoder:
     """Splits texts and encodes their pieces, remembering what it has seen.
 
@@ -185,38 +167,39 @@ class TextEncoder:
         self.pieces_of = regex.compile(pattern).findall
         self.starts_with_space = regex.compile(r"\s").match
         self.encoder = PieceEncoder(ranks)
-        self.pieces, self.words = Memo(), Memo()
+        # Token ids are kept as packed 32-bit numbers, which take a fraction of the memory of lists.
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         # Words with a space before another space or before the end of the text.
         self.runs: set[str] = {""}
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Token ids of each text."""
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.encode_packed(texts)]
+
+    def encode_packed(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text as packed 32-bit numbers."""
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.runs = Memo(), {""}
+            self.words, self.runs = {}, {""}
         split = [text.split(" ") if text else [""] for text in texts]
-        heads = [" ".join(words[:1]) for words in split]
-        found = []
-        for words in split:
-            del words[0]
-            found.append(list(map(self.words.__getitem__, words)))
-        new = self.words.take_new()
+        heads = [words.pop(0) for words in split]
+        new = list(set().union(*split).difference(self.words))
         self.runs.update(filter(self.starts_with_space, new))
-        for word, ids in zip(new, self._encode_each([" " + word for word in new])):
-            self.words[word].extend(ids)
+        self.words.update(zip(new, self._encode_each([" " + word for word in new])))
         # A run of spaces is one piece, so a text that has one is split as a whole.
         whole = [not self.runs.isdisjoint(words) for words in split]
         heads = self._encode_each([text if all_of_it else head for text, head, all_of_it in zip(texts, heads, whole)])
-        return [head if all_of_it or not text else head + list(chain.from_iterable(ids))
-                for text, head, ids, all_of_it in zip(texts, heads, found, whole)]
+        return [head if all_of_it else head + b"".join(map(self.words.__getitem__, words))
+                for head, words, all_of_it in zip(heads, split, whole)]
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
         if len(self.pieces) > REMEMBERED_WORDS:
-            self.pieces = Memo()
-        found = [list(map(self.pieces.__getitem__, self.pieces_of(text))) for text in texts]
-        new = self.pieces.take_new()
-        for piece, ids in zip(new, self.encoder.encode([piece.encode() for piece in new])):
-            self.pieces[piece].extend(ids)
-        return [list(chain.from_iterable(ids)) for ids in found]
+            self.pieces = {}
+        found = list(map(self.pieces_of, texts))
+        new = list(set().union(*found).difference(self.pieces))
+        ids = self.encoder.encode([piece.encode() for piece in new])
+        self.pieces.update(zip(new, (array("i", piece_ids).tobytes() for piece_ids in ids)))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in found]
 
 
 def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
@@ -230,9 +213,9 @@ def encode(text: Column, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN)
         parts = []
         # A few hundred texts at a time keep the split pieces small.
         for start in range(0, len(texts), 500):
-            ids = encoders[0].encode(texts.slice(start, 500).to_pylist())
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+            ids = encoders[0].encode_packed(texts.slice(start, 500).to_pylist())
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+            flat = np.frombuffer(b"".join(ids), np.int32)
             parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
