@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from orderscope.operators.materialize import write_shared
 
-WHITE_SPACE = "\t\n\x0b\x0c\r"
+WHITE_SPACE = r"[\t-\r ]+"
+NOT_WHITE_SPACE = r"[^\t-\r ]"
 SYMBOLS = "[#*$%&|<>]"
 # Patterns of rarer character classes; all other characters of words are one more class.
 CLASSES = (r"\p{Lu}", r"[0-9]", SYMBOLS, r"[\p{P}&&[^#*%&]]")
@@ -52,20 +53,18 @@ def text_counts(docs: DataFrame) -> DataFrame:
     null text has none.
     """
     text = F.coalesce("text", F.lit(""))
-    spaced = F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE))
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("bigint")
     rows = docs.select("doc_id", "lang", text.alias("text"),
-                       F.filter(F.split(spaced, " "), lambda word: word != "").alias("words"))
-    has_word = lambda line: F.trim(F.translate(line, WHITE_SPACE, " " * len(WHITE_SPACE))) != ""
-    triple = lambda words: F.transform(F.sequence(F.lit(1), F.size(words) - 2), lambda i: F.xxhash64(
-        F.get(words, i - 1), F.get(words, i), F.get(words, i + 1)))
+                       F.array_remove(F.split(text, WHITE_SPACE), "").alias("words"))
+    triple = lambda words: F.transform(
+        F.arrays_zip(*(F.slice(words, i, F.size(words) - 2) for i in (1, 2, 3))), lambda window: F.xxhash64(window))
     rows = rows.select(
         "doc_id", "lang", F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.array(*map(count, CLASSES)).alias("rare"),
-        F.filter(F.split("text", "\n"), has_word).alias("lines"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(NOT_WHITE_SPACE)).alias("lines"),
         F.when(F.size("words") >= 3, triple(F.col("words"))).otherwise(F.array().cast("array<bigint>")).alias("triples"),
-        F.sort_array(F.filter(F.transform("words", F.lower), lambda word: word.isin(COMMON_WORDS))).alias("common"))
+        F.sort_array(F.filter(F.split(F.lower("text"), WHITE_SPACE), lambda word: word.isin(COMMON_WORDS))).alias("common"))
     # Only texts in which a triple comes back need its places.
     placed = F.sort_array(F.transform("triples", lambda triple, i: F.struct(triple.alias("triple"), i.alias("place"))))
     rows = rows.select(
