@@ -162,6 +162,10 @@ def region_origin_vs_destination(spark, folder):
     return dash.region_origin_vs_destination(fact(spark, folder))
 
 
+def region_lead_time(spark, folder):
+    return dash.region_lead_time(fact(spark, folder))
+
+
 def state_scorecard(spark, folder):
     return dash.state_scorecard(fact(spark, folder))
 

@@ -276,6 +276,35 @@ SELECT coalesce(d.region, o.region) AS region, CAST(coalesce(d.n, 0) AS BIGINT)
 FROM d FULL OUTER JOIN o ON d.region = o.region""")
 
 
+def region_lead_time(fact: DataFrame) -> DataFrame:
+    """Per macro-region: mean lead time of orders shipped to it versus shipped from it.
+
+    The fact is read once and reduced per pair of states; each pair then
+    counts for the region at either end.  A side without orders is NULL.
+    """
+    end = lambda role, state: F.struct(F.lit(role).alias("role"), F.col(state).alias("state"))
+    ends = (fact.groupBy("customer_state", "seller_state")
+            .agg(F.sum("lead_days").cast("double").alias("days"), F.count("lead_days").alias("n"))
+            .select("days", "n", F.inline(F.array(end("destination", "customer_state"), end("origin", "seller_state"))))
+            .where("state is not null"))
+    regions = F.broadcast(state_lookup(fact.sparkSession).select("state", "region"))
+    mean_days = lambda role: F.try_divide(F.sum(F.when(F.col("role") == role, F.col("days"))),
+                                          F.sum(F.when(F.col("role") == role, F.col("n"))))
+    return (ends.join(regions, "state", "left")
+            .groupBy(F.coalesce("region", F.lit(lookups.UNKNOWN_REGION)).alias("region"))
+            .agg(mean_days("destination").alias("avg_lead_days"), mean_days("origin").alias("origin_lead_days"))
+            .orderBy("region"))
+
+
+REGION_LEAD_TIME_SQL = over_fact(f"""
+, d AS (SELECT {_region_case('customer_state')} AS region, avg(lead_days) AS days
+        FROM fact_orders WHERE customer_state IS NOT NULL GROUP BY 1),
+  o AS (SELECT {_region_case('seller_state')} AS region, avg(lead_days) AS days
+        FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY 1)
+SELECT coalesce(d.region, o.region) AS region, d.days AS avg_lead_days, o.days AS origin_lead_days
+FROM d FULL OUTER JOIN o ON d.region = o.region""")
+
+
 def state_scorecard(fact: DataFrame) -> DataFrame:
     """Per destination state: late rate, orders, lead time, late delay, freight, distance."""
     g = measures(fact, ["late_rate", "orders", "avg_lead_days", "avg_delay_when_late", "avg_freight",
