@@ -459,6 +459,10 @@ def reorder_after_delivery(spark, folder):
     return delivery.reorder_after_delivery(fact(spark, folder))
 
 
+def seller_state_route_delay(spark, folder):
+    return delivery.seller_state_route_delay(fact(spark, folder))
+
+
 def lead_time_legs(spark, folder):
     raw = raw_tables(spark, folder)
     return delivery.lead_time_legs(build_fact_orders(raw), raw.order_headers)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import seconds_between
+from ..functions.dates import period_start, seconds_between
 from ..functions.exact import mean, rate, share
-from ..functions.labels import delivery_status
+from ..functions.labels import delivery_status, route_label
 from ..operators.ranks import exact_quantiles
 from ..operators.staging import stage_orders
 from .sqltext import ORDER_ITEM_SUMMARY_SQL, STAGE_ORDERS_SQL, over_fact
@@ -107,6 +107,28 @@ FROM fact_orders f JOIN so o USING (order_id)
 GROUP BY 1""")
 
 
+def seller_state_route_delay(fact: DataFrame) -> DataFrame:
+    """Per route and purchase month: orders, late orders and the mean delay of the late ones.
+
+    Shows whether a route is late in some seasons or all year.  Early and
+    on-time orders do not lower the delay, which is NULL without late orders.
+    """
+    late = F.col("is_late") == 1
+    return (fact.where(F.col("seller_state").isNotNull())
+            .groupBy(route_label("seller_state", "customer_state").alias("route"),
+                     period_start("purchase_ts", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late_orders"),
+                 F.avg(F.when(late, F.col("delay_days"))).alias("avg_delay_days"))
+            .orderBy("route", "month"))
+
+
+SELLER_STATE_ROUTE_DELAY_SQL = over_fact("""
+SELECT seller_state || ' → ' || customer_state AS route, CAST(date_trunc('month', purchase_ts) AS DATE) AS month,
+       count(*) AS orders, count(*) FILTER (WHERE is_late = 1) AS late_orders,
+       avg(delay_days) FILTER (WHERE is_late = 1) AS avg_delay_days
+FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY 1, 2""")
+
+
 def seller_state_lead_time_quartiles(fact: DataFrame) -> DataFrame:
     """Exact lead-time quartiles per origin state (linear interpolation), for service targets.
 
