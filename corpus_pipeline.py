@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm import byte_bpe, golay_simhash, mixing, suffix_dedup, toxicity
-from orderscope.operators.materialize import materialize, write_shared
+from orderscope.operators.materialize import materialize, write_numbered, write_shared
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -23,10 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; documents without an id stay."""
-    groups = golay_simhash.near_duplicate_groups(docs.where("doc_id is not null"))
-    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id, one without an id only if none has any.
+
+    Ids may be shared or null, so rows are told apart by a number of their own.
+    """
+    rows = write_numbered(docs, "_row")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = golay_simhash.near_duplicate_groups(rows.select(rank.alias("doc_id"), "text"))
+    kept = materialize(groups.where("doc_id._row = component_id._row").select("doc_id._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

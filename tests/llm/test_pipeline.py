@@ -18,3 +18,13 @@ def test_stages_hand_on_documents(spark, data_root, folder):
         before = after
     tokens = corpus_pipeline.encode_texts(spark, docs, folder)
     assert tokens.count() == before and tokens.where("size(token_ids) > 0").count() > 0
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    # Made-up texts.
+    a, b, c = (" ".join(f"{word}{i}" for i in range(60)) for word in ("stone", "river", "cloud"))
+    rows = [(3, a), (7, a), (7, b), (None, a), (None, b), (None, c), (None, c), (9, b), (9, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a), (7, b), (None, c)], key=str)
