@@ -119,25 +119,27 @@ def write_bundles(pages: DataFrame) -> DataFrame:
     Of pages with equal content of at least 100 bytes, the one with the
     smallest ``page_id`` is stored and the others refer to it.  A null or
     empty page is a record with an empty payload.  Pages without an id are
-    stored in full and never referred to.
+    stored in full and never referred to.  A ``page_id`` may come with several
+    contents; a revisit means the one that has its digest.
     """
     payload = F.coalesce(F.encode("html", "utf-8"), F.lit(b""))
-    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = (pages.select("page_id", "url", payload.alias("payload"))
+             .withColumn("digest", F.unhex(F.sha2("payload", 256))))
     digests = materialize(pages.where((F.length("payload") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
-                          .select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+                          .select("page_id", "digest"))
     firsts = materialize(digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
                          .where("n > 1").drop("n"))
     revisits = materialize(digests.join(firsts, "digest").where("page_id <> refers_to")
-                           .select("page_id", "refers_to").distinct())
+                           .select("page_id", "digest", "refers_to").distinct())
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bundle", pa.binary()), ("record_index", pa.list_(pa.struct(
             [("page_id", pa.int64()), ("frame", pa.int32()), ("offset", pa.int32()), ("size", pa.int32())])))])
         writer = BundleWriter()
         for batch in batches:
-            for page_id, url, content, refers_to in zip(*batch.columns):
-                page_id, content = page_id.as_py(), content.as_py()
-                writer.add(page_id, record_bytes(page_id, url.as_py(), content, hashlib.sha256(content).hexdigest(),
+            for page_id, url, content, digest, refers_to in zip(*batch.columns):
+                page_id = page_id.as_py()
+                writer.add(page_id, record_bytes(page_id, url.as_py(), content.as_py(), digest.as_py().hex(),
                                                  refers_to.as_py()))
                 if writer.bytes >= BUNDLE_BYTES:
                     yield pa.RecordBatch.from_pylist([writer.finish()], schema)
@@ -145,7 +147,8 @@ def write_bundles(pages: DataFrame) -> DataFrame:
         if writer.bytes:
             yield pa.RecordBatch.from_pylist([writer.finish()], schema)
 
-    return write_shared(pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    return write_shared(pages.join(revisits, ["page_id", "digest"], "left")
+                        .select("page_id", "url", "payload", "digest", "refers_to")
                         .mapInArrow(bundles, BUNDLES))
 
 

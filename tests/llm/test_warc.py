@@ -50,3 +50,13 @@ def test_frames_and_bundles_split(spark, monkeypatch):
     bundle = writer.finish()["bundle"]
     assert len(warc.frame_places(bundle)) == 10
     assert [headers["WARC-Record-ID"] for headers, _ in warc.parse_records(warc.read_frame(bundle, 4))] == ["<urn:page:4>"]
+
+
+def test_contents_that_share_a_page_id_are_all_archived(spark):
+    other = LONG.replace("same", "changed")
+    # Made-up pages, crawled more than once.
+    rows = [(1, "u", LONG), (1, "u", other), (2, "u", LONG), (2, "u", other), (3, "u", LONG), (3, "u", "x" * 200)]
+    records = warc.read_bundles(archive(spark, rows)).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in records) == sorted(
+        (page_id, digest(html), 1 if page_id > 1 and html in (LONG, other) else 0) for page_id, _, html in rows)
