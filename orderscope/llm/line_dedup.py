@@ -2,7 +2,8 @@
 
 Every line is normalised and reduced to a digest.  Of the lines with one
 digest the earliest stays (smallest document id, then first in its text); all
-others are removed, and their offsets in the original text are reported.  Only
+others are removed, and their offsets in the original text are reported.
+Documents are told apart by a number given to each row, not by their ids.  Only
 digests and places are shuffled to find repeats; a line found millions of
 times is a count and a minimum by the time it leaves a task.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope._shipping import ship_by_value
-from orderscope.operators.materialize import materialize
+from orderscope.operators.materialize import materialize, write_numbered
 
 ship_by_value(__name__)
 
@@ -66,20 +67,20 @@ def drop_repeated_lines(docs: DataFrame, unit: str = "\n") -> DataFrame:
 
     Keeps every row and all columns (one named ``removed_spans`` is replaced).
     ``unit`` may be a blank line to compare paragraphs.  A null text stays null
-    and an empty one empty.  ``doc_id`` should be unique: rows that share one
-    lose the lines found again in any of them; rows without one rank last and
-    are kept as they are.
+    and an empty one empty.  ``doc_id`` may be shared or null: of rows with one
+    id any may count as the earlier, and rows without one rank last.
     """
     docs = docs.drop("removed_spans")
-    lines = (docs.where("doc_id is not null")
-             .select("doc_id", F.explode(line_digests(F.col("text"), unit)).alias("line"))
-             .select("doc_id", "line.*"))
-    place = F.struct("doc_id", "start")
+    rows = write_numbered(docs, "_row")
+    lines = (rows.select("doc_id", "_row", F.explode(line_digests(F.col("text"), unit)).alias("line"))
+             .select("doc_id", "_row", "line.*"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "start")
     repeated = materialize(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-                           .where("times > 1").select("digest", "first"))
-    spans = (lines.join(repeated, "digest").where(place != F.col("first"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed_spans")))
-    return (docs.join(materialize(spans), "doc_id", "left")
+                           .where("times > 1").select("digest", "first._row", "first.start")
+                           .toDF("digest", "first_row", "first_start"))
+    spans = (lines.join(repeated, "digest").where("_row <> first_row or start <> first_start")
+             .groupBy("_row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed_spans")))
+    return (rows.join(materialize(spans), "_row", "left")
             .withColumn("text", cut_spans(F.col("text"), F.col("removed_spans")))
             .withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(SPANS)))
             .select(*docs.columns, "removed_spans"))

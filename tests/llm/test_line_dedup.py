@@ -41,6 +41,15 @@ def test_null_ids_clashing_columns_and_no_rows(spark):
     rows = [(None, "same", None, None, 0), (None, "same", None, None, 0), (3, "same", None, None, 0)]
     docs = frame(spark, rows).selectExpr("*", "1 as digest", "2 as removed_spans", "3 as first", "4 as line")
     cleaned = drop_repeated_lines(docs)
-    assert [r.text for r in cleaned.collect()] == ["same"] * 3
+    assert sorted((r.doc_id or 0, r.text) for r in cleaned.collect()) == [(0, ""), (0, ""), (3, "same")]
     assert cleaned.columns == ["doc_id", "text", "lang", "source", "n_chars", "digest", "first", "line", "removed_spans"]
     assert drop_repeated_lines(frame(spark, [])).collect() == []
+
+
+def test_shared_ids_and_equal_rows(spark):
+    texts = [(1, "one\ntwo"), (2, "two\nkept here"), (2, "not to be cut"), (5, "twice"), (5, "twice"), (None, "one\nlast"),
+             (None, "last")]
+    cleaned = drop_repeated_lines(frame(spark, [(doc_id, text, None, None, 0) for doc_id, text in texts])).collect()
+    left = sorted((r.doc_id or 9, r.text) for r in cleaned if r.doc_id)
+    assert left == [(1, "one\ntwo"), (2, "kept here"), (2, "not to be cut"), (5, ""), (5, "twice")]
+    assert sorted(r.text for r in cleaned if r.doc_id is None) == ["", "last"]
