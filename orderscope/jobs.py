@@ -18,13 +18,14 @@ import hashlib
 import os
 
 from .operators import staging, summaries
-from .plans import analysis, delivery, hypothesis, profiling, refresh
+from .plans import analysis, backlog, cohorts, delivery, drivers, export_check, forecasts, hypothesis, profiling, reconciliation, refresh, review_words, track_record
 from .plans import dashboards as dash
 from .plans import dimensions as dims
 from .plans import reports
 from .plans.fact import build_fact_orders, gated_report
 from .session import apply_recommended_conf, shared_folder
 from .sources.raw import RawTables
+from .sources.warehouse import new_run_id
 from .streaming import daily_kpis, fact_stream
 
 
@@ -497,6 +498,52 @@ def warehouse_refresh(spark, folder):
 
 # ---- streaming --------------------------------------------------------------------
 
+# ---- causes, records and reconciliation --------------------------------------
+
+def late_delivery_drivers(spark, folder):
+    return drivers.late_delivery_drivers(fact(spark, folder))
+
+
+def delivery_record_at_purchase(spark, folder):
+    return track_record.delivery_record_at_purchase(build_fact_orders(raw_tables(spark, folder), extra_columns=("main_seller_id",)))
+
+
+def late_delivery_classifier(spark, folder):
+    return forecasts.late_delivery_classifier(build_fact_orders(raw_tables(spark, folder), extra_columns=("main_seller_id",)))
+
+
+def bad_review_classifier(spark, folder):
+    return forecasts.bad_review_classifier(build_fact_orders(raw_tables(spark, folder), extra_columns=("main_seller_id",)))
+
+
+def raw_export_check(spark, folder):
+    """Check the raw export in ``folder``; failing rows go to a new table under the shared folder."""
+    quarantine = f"{shared_folder(spark)}/orderscope-quarantine/{new_run_id()}"
+    return export_check.raw_export_check(raw_tables(spark, folder), quarantine)
+
+
+def daily_delivery_backlog(spark, folder):
+    return backlog.daily_delivery_backlog(fact(spark, folder))
+
+
+def bad_review_words(spark, folder):
+    reviews = staging.latest_review(raw_tables(spark, folder).order_reviews, ("review_comment_message",))
+    return review_words.bad_review_words(fact(spark, folder), reviews)
+
+
+def customer_cohort_retention(spark, folder):
+    return cohorts.customer_cohort_retention(fact(spark, folder))
+
+
+def fact_reconciliation(spark, folder):
+    raw = raw_tables(spark, folder)
+    return reconciliation.fact_reconciliation(staging.stage_orders(raw.order_headers), raw.customers, raw.order_payments)
+
+
+def filtered_kpi_trend(spark, folder):
+    return dash.filtered_kpi_trend(fact(spark, folder))
+
+
 # Bumped whenever the streaming state layout changes, so an old checkpoint is
 # never resumed by incompatible code.
 STREAM_STATE_VERSION = 4
@@ -529,7 +576,8 @@ def streaming_fact_orders(spark, folder):
 
 def _describe_jobs() -> None:
     """Give each entry point without its own docstring the one of the plan it runs."""
-    sources = (reports, dash, dims, profiling, hypothesis, analysis, delivery, staging, summaries)
+    sources = (reports, dash, dims, profiling, hypothesis, analysis, delivery, staging, summaries,
+               drivers, track_record, forecasts, backlog, review_words, cohorts, reconciliation)
     for name, job in list(globals().items()):
         if not callable(job) or name.startswith("_") or job.__doc__ or getattr(job, "__module__", "") != __name__:
             continue

@@ -77,22 +77,22 @@ def stage_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     )
 
 
-def latest_review(order_reviews: DataFrame) -> DataFrame:
+def latest_review(order_reviews: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """The newest review of each order; ties go to the smallest review id.
 
     One aggregation per order with ``min_by`` on (−creation time, review id),
     which combines map-side, so repeated rows and hot orders cost nothing extra.
     A review without a creation time sorts first, as newest-first orderings
-    put NULLs first.
+    put NULLs first.  ``extra_columns`` of the chosen review are kept too.
     """
     ts = parse_time("review_creation_date")
-    r = order_reviews.select("order_id", "review_id", "review_score", ts.alias("review_ts"))
+    r = order_reviews.select("order_id", "review_id", "review_score", ts.alias("review_ts"), *extra_columns)
     newest_first = F.struct((-seconds_between(_epoch(), F.col("review_ts"))).alias("k"),
                             F.col("review_id").alias("id"))
-    chosen = F.min_by(F.struct("review_score", "review_ts"), newest_first)
+    chosen = F.min_by(F.struct("review_score", "review_ts", *extra_columns), newest_first)
     return (r.groupBy("order_id").agg(chosen.alias("_r"))
             .select("order_id", F.col("_r.review_score").alias("review_score"),
-                    F.col("_r.review_ts").alias("review_ts")))
+                    F.col("_r.review_ts").alias("review_ts"), *(F.col(f"_r.{c}").alias(c) for c in extra_columns)))
 
 
 def best_review(order_reviews: DataFrame) -> DataFrame:

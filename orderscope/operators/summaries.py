@@ -26,11 +26,12 @@ def order_item_summary(order_items: DataFrame, products: DataFrame,
     are too large to broadcast, adaptive execution splits the hot item
     partitions and replicates the matching product partition.
     """
-    p = products.select("product_id", "product_category_name", "product_weight_g")
-    t = translation.select(
-        F.col("product_category_name").alias("_pt"),
-        F.col("product_category_name_english").alias("_en"),
-    )
+    # One row per product and per category by construction: only then can Spark leave out these
+    # joins for reports that use neither weight nor category.
+    p = products.groupBy("product_id").agg(F.first("product_category_name").alias("product_category_name"),
+                                           F.first("product_weight_g").alias("product_weight_g"))
+    t = (translation.select(F.col("product_category_name").alias("_pt"), F.col("product_category_name_english").alias("_en"))
+         .groupBy("_pt").agg(F.first("_en").alias("_en")))
     items = (
         order_items.select("order_id", "order_item_id", "product_id", "seller_id",
                            "price", "freight_value")
@@ -42,10 +43,7 @@ def order_item_summary(order_items: DataFrame, products: DataFrame,
             F.coalesce("_en", F.lit("unknown")).alias("_cat"),
         )
     )
-    main = F.min_by(
-        F.struct(F.col("_cat").alias("c"), F.col("seller_id").alias("s")),
-        F.struct((-F.col("price")).alias("p"), F.col("order_item_id").alias("i")),
-    )
+    dearest = F.struct((-F.col("price")).alias("p"), F.col("order_item_id").alias("i"))
     # Pre-partitioning by order id lets the distinct-seller count and the
     # arg-max share one exchange instead of two.
     return (
@@ -57,11 +55,9 @@ def order_item_summary(order_items: DataFrame, products: DataFrame,
             F.sum("price").cast("decimal(18,2)").alias("goods_value"),
             F.sum("freight_value").cast("decimal(18,2)").alias("freight"),
             F.sum("_w").alias("weight_g"),
-            main.alias("_m"),
+            F.min_by("_cat", dearest).alias("main_category"),
+            F.min_by("seller_id", dearest).alias("main_seller_id"),
         )
-        .select("order_id", "item_count", "seller_count", "goods_value", "freight",
-                "weight_g", F.col("_m.c").alias("main_category"),
-                F.col("_m.s").alias("main_seller_id"))
     )
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import lookups
-from ..functions.dates import year_month_label
+from ..functions.dates import year_month_label, year_quarter_label
 from ..functions.exact import mean, rate, share
 from ..functions.labels import (
     count_band,
@@ -533,6 +533,48 @@ SELECT count(*) FILTER (WHERE k) AS orders_shown, count(*) AS orders_total,
 FROM f""")
 
 
+def filtered_kpi_trend(fact: DataFrame, date_from: str | None = "2018-02-15", date_to: str | None = "2018-08-14",
+                       values: Mapping[str, Iterable[str]] | None = None,
+                       customers: DataFrame | None = None) -> DataFrame:
+    """Late rate and mean score per quarter under slicers, beside the same days one quarter earlier.
+
+    The date slicers say which days are visible.  Each visible day is compared
+    with the day three months before, so half a quarter meets the same half of
+    the one before, even if that lies outside the date range.  The fact is
+    reduced to one row per purchase date first; all else works on those.
+    """
+    values = dict(DEFAULT_SLICERS if values is None else values)
+    quarters = list(values.pop("year_quarter", None) or [])
+    used = [k for k, v in values.items() if v]
+    if "customer_type" in used and customers is None:
+        customers = dim_customer(fact)
+    passes = slice_condition(values=values)
+    daily = (with_slicer_columns(fact, customers, used).groupBy(F.to_date("purchase_ts").alias("date")).agg(
+        F.count_if(passes).alias("orders"), F.count_if(passes & (F.col("is_late") == 1)).alias("late"),
+        F.count_if(passes & F.col("review_score").isNotNull()).alias("reviews"),
+        F.sum(F.when(passes, F.col("review_score"))).alias("score"))
+        .withColumn("_last", F.max("date").over(Window.partitionBy(F.lit(0)))))
+    day = F.struct("orders", "late", "reviews", "score")
+    both = daily.select("_last", F.inline(F.array(
+        F.struct("date", day.alias("now"), F.lit(None).alias("prev")),
+        F.struct(F.add_months("date", 3).alias("date"), F.lit(None).alias("now"), day.alias("prev")))))
+    visible = F.col("date") <= F.col("_last")
+    if date_from:
+        visible = visible & (F.col("date") >= F.lit(date_from).cast("date"))
+    if date_to:
+        visible = visible & (F.col("date") <= F.lit(date_to).cast("date"))
+    if quarters:
+        visible = visible & year_quarter_label("date").isin(quarters)
+    sums = (both.where(visible).groupBy(F.year("date").alias("year"), F.quarter("date").alias("quarter"))
+            .agg(F.sum("now.orders").alias("orders"),
+                 *(share(F.sum(f"{side}.{top}"), F.sum(f"{side}.{bottom}")).alias(name + suffix)
+                   for name, top, bottom in (("late_rate", "late", "orders"), ("avg_score", "score", "reviews"))
+                   for side, suffix in (("now", ""), ("prev", "_prev")))))
+    return sums.where("orders > 0").select(
+        "year", "quarter", "orders", "late_rate", "late_rate_prev", (F.col("late_rate") - F.col("late_rate_prev")).alias("late_rate_change"),
+        "avg_score", "avg_score_prev", (F.col("avg_score") - F.col("avg_score_prev")).alias("avg_score_change")).orderBy("year", "quarter")
+
+
 def revenue_by_segment(fact: DataFrame) -> DataFrame:
     """Revenue, revenue at risk and its share per category segment.
 

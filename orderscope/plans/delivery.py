@@ -118,7 +118,7 @@ def seller_state_route_delay(fact: DataFrame) -> DataFrame:
             .groupBy(route_label("seller_state", "customer_state").alias("route"),
                      period_start("purchase_ts", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late_orders"),
-                 F.avg(F.when(late, F.col("delay_days"))).alias("avg_delay_days"))
+                 mean(F.when(late, F.col("delay_days"))).alias("avg_delay_days"))
             .orderBy("route", "month"))
 
 
