@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ..operators.ranks import exact_quantiles
 from ..operators.scalars import attach_scalars
-from .sqltext import over_fact
 
 SAMPLE_COLUMNS = ("order_id", "customer_state", "main_category", "paid", "freight", "lead_days",
                   "is_late", "review_score")
@@ -80,12 +79,12 @@ def approx_buyers_by_state(customers: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("customer_unique_id", rsd).alias("buyers")).orderBy("state")
 
 
-IMPUTE_MISSING_MEASURES_SQL = over_fact("""
-, dm AS (SELECT median(CAST(distance_km AS DOUBLE)) AS d FROM fact_orders),
+IMPUTE_MISSING_MEASURES_SQL = """
+WITH dm AS (SELECT median(CAST(distance_km AS DOUBLE)) AS d FROM fact_orders),
   wm AS (SELECT median(product_weight_g) AS w FROM products),
   per AS (SELECT i.order_id, sum(coalesce(p.product_weight_g, (SELECT w FROM wm))) AS w,
                  bool_or(p.product_weight_g IS NULL) AS filled
           FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id GROUP BY 1)
 SELECT f.order_id, coalesce(CAST(f.distance_km AS DOUBLE), (SELECT d FROM dm)) AS distance_km,
        CAST(per.w AS DOUBLE) AS weight_g, (f.distance_km IS NULL OR coalesce(per.filled, false)) AS imputed
-FROM fact_orders f LEFT JOIN per ON per.order_id = f.order_id""")
+FROM fact_orders f LEFT JOIN per ON per.order_id = f.order_id"""

@@ -38,7 +38,6 @@ from .measures import (
     with_slicer_columns,
 )
 from .reports import DELAY_BAND_SQL, SELLER_BAND_SQL
-from .sqltext import over_fact
 
 _LATE_RATE = "count(*) FILTER (WHERE is_late = 1) / count(*)"
 _BAD_RATE = "count(*) FILTER (WHERE is_bad_review = 1) / NULLIF(count(is_bad_review), 0)"
@@ -49,10 +48,10 @@ def executive_kpis(fact: DataFrame) -> DataFrame:
     return measures(fact, ["orders", "late_rate", "avg_score", "avg_lead_days", "bad_review_rate"])
 
 
-EXECUTIVE_KPIS_SQL = over_fact(f"""
+EXECUTIVE_KPIS_SQL = f"""
 SELECT count(*) AS orders, count(*) FILTER (WHERE is_late = 1) / NULLIF(count(*), 0) AS late_rate,
        avg(review_score) AS avg_score, avg(lead_days) AS avg_lead_days, {_BAD_RATE} AS bad_review_rate
-FROM fact_orders""")
+FROM fact_orders"""
 
 
 def volume_and_late_by_month(fact: DataFrame) -> DataFrame:
@@ -61,9 +60,9 @@ def volume_and_late_by_month(fact: DataFrame) -> DataFrame:
                     ).orderBy("year_month")
 
 
-VOLUME_AND_LATE_BY_MONTH_SQL = over_fact(f"""
+VOLUME_AND_LATE_BY_MONTH_SQL = f"""
 SELECT strftime(purchase_ts, '%Y-%m') AS year_month, count(*) AS orders, {_LATE_RATE} AS late_rate
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def satisfaction_by_quarter(fact: DataFrame) -> DataFrame:
@@ -73,10 +72,10 @@ def satisfaction_by_quarter(fact: DataFrame) -> DataFrame:
                      F.quarter("purchase_ts").cast("int").alias("quarter")]).orderBy("year", "quarter")
 
 
-SATISFACTION_BY_QUARTER_SQL = over_fact(f"""
+SATISFACTION_BY_QUARTER_SQL = f"""
 SELECT CAST(year(purchase_ts) AS INTEGER) AS year, CAST(quarter(purchase_ts) AS INTEGER) AS quarter,
        avg(review_score) AS avg_score, {_BAD_RATE} AS bad_review_rate
-FROM fact_orders GROUP BY 1, 2""")
+FROM fact_orders GROUP BY 1, 2"""
 
 
 def late_by_category(fact: DataFrame) -> DataFrame:
@@ -84,8 +83,8 @@ def late_by_category(fact: DataFrame) -> DataFrame:
     return measures(fact, ["orders", "late_rate"], ["main_category"]).orderBy(F.col("late_rate").desc())
 
 
-LATE_BY_CATEGORY_SQL = over_fact(f"""
-SELECT main_category, count(*) AS orders, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1""")
+LATE_BY_CATEGORY_SQL = f"""
+SELECT main_category, count(*) AS orders, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1"""
 
 
 def score_mix(fact: DataFrame) -> DataFrame:
@@ -94,8 +93,8 @@ def score_mix(fact: DataFrame) -> DataFrame:
                     ).orderBy("review_score")
 
 
-SCORE_MIX_SQL = over_fact("""
-SELECT review_score, count(*) AS orders FROM fact_orders WHERE review_score IS NOT NULL GROUP BY 1""")
+SCORE_MIX_SQL = """
+SELECT review_score, count(*) AS orders FROM fact_orders WHERE review_score IS NOT NULL GROUP BY 1"""
 
 
 def logistics_kpis(fact: DataFrame) -> DataFrame:
@@ -103,11 +102,11 @@ def logistics_kpis(fact: DataFrame) -> DataFrame:
     return measures(fact, ["late_rate", "avg_delay_when_late", "avg_lead_days", "avg_promised_days"])
 
 
-LOGISTICS_KPIS_SQL = over_fact("""
+LOGISTICS_KPIS_SQL = """
 SELECT count(*) FILTER (WHERE is_late = 1) / NULLIF(count(*), 0) AS late_rate,
        avg(delay_days) FILTER (WHERE is_late = 1) AS avg_delay_when_late,
        avg(lead_days) AS avg_lead_days, avg(promised_days) AS avg_promised_days
-FROM fact_orders""")
+FROM fact_orders"""
 
 
 def band_score(fact: DataFrame) -> DataFrame:
@@ -115,9 +114,9 @@ def band_score(fact: DataFrame) -> DataFrame:
     return measures(fact, ["avg_score"], [delay_band("delay_days").alias("delay_band")]).orderBy("delay_band")
 
 
-BAND_SCORE_SQL = over_fact(f"""
+BAND_SCORE_SQL = f"""
 SELECT CAST({DELAY_BAND_SQL} AS INTEGER) AS delay_band, avg(review_score) AS avg_score
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def status_profile(fact: DataFrame) -> DataFrame:
@@ -126,11 +125,11 @@ def status_profile(fact: DataFrame) -> DataFrame:
                     [delivery_status().alias("delivery_status")])
 
 
-STATUS_PROFILE_SQL = over_fact("""
+STATUS_PROFILE_SQL = """
 SELECT CASE WHEN is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status,
        avg(paid) AS avg_ticket, avg(freight) AS avg_freight, avg(item_count) AS avg_items,
        avg(installments) AS avg_installments, avg(lead_days) AS avg_lead_days
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def weekday_late_rate(fact: DataFrame) -> DataFrame:
@@ -138,8 +137,8 @@ def weekday_late_rate(fact: DataFrame) -> DataFrame:
     return measures(fact, ["late_rate"], ["purchase_dow"]).orderBy("purchase_dow")
 
 
-WEEKDAY_LATE_RATE_SQL = over_fact(f"""
-SELECT purchase_dow, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1""")
+WEEKDAY_LATE_RATE_SQL = f"""
+SELECT purchase_dow, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1"""
 
 
 def freight_vs_lead_by_state(fact: DataFrame) -> DataFrame:
@@ -147,9 +146,9 @@ def freight_vs_lead_by_state(fact: DataFrame) -> DataFrame:
     return measures(fact, ["avg_freight", "avg_lead_days", "orders"], ["customer_state"])
 
 
-FREIGHT_VS_LEAD_BY_STATE_SQL = over_fact("""
+FREIGHT_VS_LEAD_BY_STATE_SQL = """
 SELECT customer_state, avg(freight) AS avg_freight, avg(lead_days) AS avg_lead_days, count(*) AS orders
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def seller_band_late_rate(fact: DataFrame) -> DataFrame:
@@ -157,8 +156,8 @@ def seller_band_late_rate(fact: DataFrame) -> DataFrame:
     return measures(fact, ["late_rate"], [count_band("seller_count").alias("seller_band")]).orderBy("seller_band")
 
 
-SELLER_BAND_LATE_RATE_SQL = over_fact(f"""
-SELECT {SELLER_BAND_SQL} AS seller_band, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1""")
+SELLER_BAND_LATE_RATE_SQL = f"""
+SELECT {SELLER_BAND_SQL} AS seller_band, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1"""
 
 
 def satisfaction_kpis(fact: DataFrame) -> DataFrame:
@@ -166,11 +165,11 @@ def satisfaction_kpis(fact: DataFrame) -> DataFrame:
     return measures(fact, ["avg_score", "bad_review_rate", "promoter_rate", "reviews"])
 
 
-SATISFACTION_KPIS_SQL = over_fact(f"""
+SATISFACTION_KPIS_SQL = f"""
 SELECT avg(review_score) AS avg_score, {_BAD_RATE} AS bad_review_rate,
        count(*) FILTER (WHERE review_score = 5) / NULLIF(count(review_score), 0) AS promoter_rate,
        count(is_bad_review) AS reviews
-FROM fact_orders""")
+FROM fact_orders"""
 
 
 def status_score(fact: DataFrame) -> DataFrame:
@@ -180,11 +179,11 @@ def status_score(fact: DataFrame) -> DataFrame:
     return g.select("delivery_status", "avg_score", tone.alias("tone")).orderBy(F.col("avg_score").desc())
 
 
-STATUS_SCORE_SQL = over_fact("""
+STATUS_SCORE_SQL = """
 SELECT CASE WHEN is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status,
        avg(review_score) AS avg_score,
        CASE WHEN max(is_late) = 1 THEN 'negative' ELSE 'positive' END AS tone
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def score_counts(fact: DataFrame) -> DataFrame:
@@ -193,11 +192,11 @@ def score_counts(fact: DataFrame) -> DataFrame:
     return g.select("review_score", "orders", score_tone("review_score").alias("tone")).orderBy("review_score")
 
 
-SCORE_COUNTS_SQL = over_fact("""
+SCORE_COUNTS_SQL = """
 SELECT review_score, count(*) AS orders,
        CASE WHEN review_score IN (1, 2) THEN 'negative' WHEN review_score IN (4, 5) THEN 'positive'
             ELSE 'neutral' END AS tone
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def payment_bad_review_rate(fact: DataFrame) -> DataFrame:
@@ -205,8 +204,8 @@ def payment_bad_review_rate(fact: DataFrame) -> DataFrame:
     return measures(fact, ["bad_review_rate"], ["payment_type"])
 
 
-PAYMENT_BAD_REVIEW_RATE_SQL = over_fact(f"""
-SELECT payment_type, {_BAD_RATE} AS bad_review_rate FROM fact_orders GROUP BY 1""")
+PAYMENT_BAD_REVIEW_RATE_SQL = f"""
+SELECT payment_type, {_BAD_RATE} AS bad_review_rate FROM fact_orders GROUP BY 1"""
 
 
 def category_score(fact: DataFrame) -> DataFrame:
@@ -214,8 +213,8 @@ def category_score(fact: DataFrame) -> DataFrame:
     return measures(fact, ["avg_score"], ["main_category"]).orderBy(F.col("avg_score").desc_nulls_last())
 
 
-CATEGORY_SCORE_SQL = over_fact("""
-SELECT main_category, avg(review_score) AS avg_score FROM fact_orders GROUP BY 1""")
+CATEGORY_SCORE_SQL = """
+SELECT main_category, avg(review_score) AS avg_score FROM fact_orders GROUP BY 1"""
 
 
 def band_bad_review_rate(fact: DataFrame) -> DataFrame:
@@ -223,9 +222,9 @@ def band_bad_review_rate(fact: DataFrame) -> DataFrame:
     return measures(fact, ["bad_review_rate"], [delay_band("delay_days").alias("delay_band")]).orderBy("delay_band")
 
 
-BAND_BAD_REVIEW_RATE_SQL = over_fact(f"""
+BAND_BAD_REVIEW_RATE_SQL = f"""
 SELECT CAST({DELAY_BAND_SQL} AS INTEGER) AS delay_band, {_BAD_RATE} AS bad_review_rate
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def _by_region(fact: DataFrame, state_col: str, prefix: str) -> DataFrame:
@@ -263,8 +262,8 @@ def _region_case(col: str) -> str:
     return f"CASE {whens} ELSE 'other' END"
 
 
-REGION_ORIGIN_VS_DESTINATION_SQL = over_fact(f"""
-, d AS (SELECT {_region_case('customer_state')}
+REGION_ORIGIN_VS_DESTINATION_SQL = f"""
+WITH d AS (SELECT {_region_case('customer_state')}
           AS region, count(*) AS n, count(*) FILTER (WHERE is_late = 1) AS late
         FROM fact_orders WHERE customer_state IS NOT NULL GROUP BY 1),
   o AS (SELECT {_region_case('seller_state')}
@@ -273,7 +272,7 @@ REGION_ORIGIN_VS_DESTINATION_SQL = over_fact(f"""
 SELECT coalesce(d.region, o.region) AS region, CAST(coalesce(d.n, 0) AS BIGINT) AS orders,
        d.late / d.n AS late_rate, CAST(coalesce(o.n, 0) AS BIGINT) AS origin_orders,
        o.late / o.n AS origin_late_rate
-FROM d FULL OUTER JOIN o ON d.region = o.region""")
+FROM d FULL OUTER JOIN o ON d.region = o.region"""
 
 
 def region_lead_time(fact: DataFrame) -> DataFrame:
@@ -296,13 +295,13 @@ def region_lead_time(fact: DataFrame) -> DataFrame:
             .orderBy("region"))
 
 
-REGION_LEAD_TIME_SQL = over_fact(f"""
-, d AS (SELECT {_region_case('customer_state')} AS region, avg(lead_days) AS days
+REGION_LEAD_TIME_SQL = f"""
+WITH d AS (SELECT {_region_case('customer_state')} AS region, avg(lead_days) AS days
         FROM fact_orders WHERE customer_state IS NOT NULL GROUP BY 1),
   o AS (SELECT {_region_case('seller_state')} AS region, avg(lead_days) AS days
         FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY 1)
 SELECT coalesce(d.region, o.region) AS region, d.days AS avg_lead_days, o.days AS origin_lead_days
-FROM d FULL OUTER JOIN o ON d.region = o.region""")
+FROM d FULL OUTER JOIN o ON d.region = o.region"""
 
 
 def state_scorecard(fact: DataFrame) -> DataFrame:
@@ -316,11 +315,11 @@ def state_scorecard(fact: DataFrame) -> DataFrame:
 _STATE_NAME_CASE = ("CASE customer_state " + " ".join(
     f"WHEN '{c}' THEN '{n}'" for c, n, _, _, _ in lookups.STATES) + " ELSE customer_state END")
 
-STATE_SCORECARD_SQL = over_fact(f"""
+STATE_SCORECARD_SQL = f"""
 SELECT customer_state, {_STATE_NAME_CASE} AS state_name, {_LATE_RATE} AS late_rate, count(*) AS orders,
        avg(lead_days) AS avg_lead_days, avg(delay_days) FILTER (WHERE is_late = 1) AS avg_delay_when_late,
        avg(freight) AS avg_freight, avg(distance_km) AS avg_distance_km
-FROM fact_orders GROUP BY customer_state""")
+FROM fact_orders GROUP BY customer_state"""
 
 
 def route_table(fact: DataFrame) -> DataFrame:
@@ -329,9 +328,9 @@ def route_table(fact: DataFrame) -> DataFrame:
                     ).orderBy(F.col("orders").desc())
 
 
-ROUTE_TABLE_SQL = over_fact(f"""
+ROUTE_TABLE_SQL = f"""
 SELECT seller_state || ' → ' || customer_state AS route, count(*) AS orders, {_LATE_RATE} AS late_rate
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def customer_state_ranking(fact: DataFrame) -> DataFrame:
@@ -339,8 +338,8 @@ def customer_state_ranking(fact: DataFrame) -> DataFrame:
     return measures(fact, ["late_rate"], ["customer_state"]).orderBy(F.col("late_rate").desc())
 
 
-CUSTOMER_STATE_RANKING_SQL = over_fact(f"""
-SELECT customer_state, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1""")
+CUSTOMER_STATE_RANKING_SQL = f"""
+SELECT customer_state, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1"""
 
 
 def seller_state_ranking(fact: DataFrame) -> DataFrame:
@@ -348,8 +347,8 @@ def seller_state_ranking(fact: DataFrame) -> DataFrame:
     return measures(fact, ["late_rate"], ["seller_state"]).orderBy(F.col("late_rate").desc())
 
 
-SELLER_STATE_RANKING_SQL = over_fact(f"""
-SELECT seller_state, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1""")
+SELLER_STATE_RANKING_SQL = f"""
+SELECT seller_state, {_LATE_RATE} AS late_rate FROM fact_orders GROUP BY 1"""
 
 
 # ----------------------------------------------------------------------------
@@ -370,14 +369,14 @@ def customer_value_kpis(fact: DataFrame, customers: DataFrame | None = None) ->
     )
 
 
-CUSTOMER_VALUE_KPIS_SQL = over_fact("""
-, c AS (SELECT customer_unique_id, count(*) AS n FROM fact_orders GROUP BY 1)
+CUSTOMER_VALUE_KPIS_SQL = """
+WITH c AS (SELECT customer_unique_id, count(*) AS n FROM fact_orders GROUP BY 1)
 SELECT (SELECT count(*) FROM c) AS customers,
        (SELECT count(*) FILTER (WHERE n >= 2) / NULLIF(count(*), 0) FROM c) AS repeat_rate,
        CAST(sum(paid) AS DECIMAL(18,2)) AS revenue,
        CAST(sum(paid) FILTER (WHERE is_late = 1) AS DECIMAL(18,2)) AS revenue_at_risk,
        sum(paid) / NULLIF((SELECT count(*) FROM c), 0) AS revenue_per_customer
-FROM fact_orders""")
+FROM fact_orders"""
 
 
 def customers_by_order_band(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
@@ -386,9 +385,9 @@ def customers_by_order_band(fact: DataFrame, customers: DataFrame | None = None)
     return customers.groupBy("order_band").agg(F.count(F.lit(1)).alias("customers")).orderBy("order_band")
 
 
-CUSTOMERS_BY_ORDER_BAND_SQL = over_fact("""
+CUSTOMERS_BY_ORDER_BAND_SQL = """
 SELECT CASE WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' ELSE '3+' END AS order_band, count(*) AS customers
-FROM (SELECT customer_unique_id, count(*) AS n FROM fact_orders GROUP BY 1) GROUP BY 1""")
+FROM (SELECT customer_unique_id, count(*) AS n FROM fact_orders GROUP BY 1) GROUP BY 1"""
 
 
 def score_by_delay_experience(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
@@ -399,12 +398,12 @@ def score_by_delay_experience(fact: DataFrame, customers: DataFrame | None = Non
     return measures(j, ["avg_score"], ["delay_experience"]).orderBy(F.col("avg_score").desc_nulls_last())
 
 
-SCORE_BY_DELAY_EXPERIENCE_SQL = over_fact("""
-, c AS (SELECT customer_unique_id,
+SCORE_BY_DELAY_EXPERIENCE_SQL = """
+WITH c AS (SELECT customer_unique_id,
                CASE WHEN max(is_late) = 1 THEN 'had a late order' ELSE 'never late' END AS delay_experience
         FROM fact_orders GROUP BY 1)
 SELECT c.delay_experience, avg(f.review_score) AS avg_score
-FROM fact_orders f JOIN c USING (customer_unique_id) GROUP BY 1""")
+FROM fact_orders f JOIN c USING (customer_unique_id) GROUP BY 1"""
 
 
 def risk_by_quarter(fact: DataFrame) -> DataFrame:
@@ -414,10 +413,10 @@ def risk_by_quarter(fact: DataFrame) -> DataFrame:
                     ).orderBy("year", "quarter")
 
 
-RISK_BY_QUARTER_SQL = over_fact("""
+RISK_BY_QUARTER_SQL = """
 SELECT CAST(year(purchase_ts) AS INTEGER) AS year, CAST(quarter(purchase_ts) AS INTEGER) AS quarter,
        CAST(sum(paid) FILTER (WHERE is_late = 1) AS DECIMAL(18,2)) AS revenue_at_risk
-FROM fact_orders GROUP BY 1, 2""")
+FROM fact_orders GROUP BY 1, 2"""
 
 
 def revenue_by_customer_type(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
@@ -434,10 +433,10 @@ def revenue_by_customer_type(fact: DataFrame, customers: DataFrame | None = None
                     ).orderBy(F.col("revenue_per_customer").desc_nulls_last())
 
 
-REVENUE_BY_CUSTOMER_TYPE_SQL = over_fact("""
+REVENUE_BY_CUSTOMER_TYPE_SQL = """
 SELECT CASE WHEN n >= 2 THEN 'repeat' ELSE 'one-off' END AS customer_type, count(*) AS customers,
        CAST(sum(r) AS DECIMAL(18,2)) AS revenue, sum(r) / count(*) AS revenue_per_customer
-FROM (SELECT customer_unique_id, count(*) AS n, sum(paid) AS r FROM fact_orders GROUP BY 1) GROUP BY 1""")
+FROM (SELECT customer_unique_id, count(*) AS n, sum(paid) AS r FROM fact_orders GROUP BY 1) GROUP BY 1"""
 
 
 # ----------------------------------------------------------------------------
@@ -467,12 +466,12 @@ def kpi_trend_vs_prior_quarter(fact: DataFrame) -> DataFrame:
     ).orderBy("year", "quarter")
 
 
-KPI_TREND_VS_PRIOR_QUARTER_SQL = over_fact(f"""
-, q AS (SELECT CAST(year(purchase_ts) AS INTEGER) AS year, CAST(quarter(purchase_ts) AS INTEGER) AS quarter,
+KPI_TREND_VS_PRIOR_QUARTER_SQL = f"""
+WITH q AS (SELECT CAST(year(purchase_ts) AS INTEGER) AS year, CAST(quarter(purchase_ts) AS INTEGER) AS quarter,
                {_LATE_RATE} AS late_rate, avg(review_score) AS avg_score FROM fact_orders GROUP BY 1, 2)
 SELECT a.year, a.quarter, a.late_rate, b.late_rate AS late_rate_prev, a.late_rate - b.late_rate AS late_rate_change,
        a.avg_score, b.avg_score AS avg_score_prev, a.avg_score - b.avg_score AS avg_score_change
-FROM q a LEFT JOIN q b ON b.year * 4 + b.quarter = a.year * 4 + a.quarter - 1""")
+FROM q a LEFT JOIN q b ON b.year * 4 + b.quarter = a.year * 4 + a.quarter - 1"""
 
 
 def kpi_status_lights(fact: DataFrame) -> DataFrame:
@@ -483,7 +482,7 @@ def kpi_status_lights(fact: DataFrame) -> DataFrame:
                     "avg_score", score_status(F.col("avg_score")).alias("score_status"))
 
 
-KPI_STATUS_LIGHTS_SQL = over_fact(f"""
+KPI_STATUS_LIGHTS_SQL = f"""
 SELECT late_rate, CASE WHEN late_rate IS NULL THEN NULL WHEN late_rate <= 0.08 THEN 'green'
                        WHEN late_rate <= 0.12 THEN 'amber' ELSE 'red' END AS late_status,
        bad_review_rate, CASE WHEN bad_review_rate IS NULL THEN NULL WHEN bad_review_rate <= 0.25 THEN 'green'
@@ -491,7 +490,7 @@ SELECT late_rate, CASE WHEN late_rate IS NULL THEN NULL WHEN late_rate <= 0.08 T
        avg_score, CASE WHEN avg_score IS NULL THEN NULL WHEN avg_score >= 4.2 THEN 'green'
                        WHEN avg_score >= 3.8 THEN 'amber' ELSE 'red' END AS score_status
 FROM (SELECT count(*) FILTER (WHERE is_late = 1) / NULLIF(count(*), 0) AS late_rate,
-             {_BAD_RATE} AS bad_review_rate, avg(review_score) AS avg_score FROM fact_orders)""")
+             {_BAD_RATE} AS bad_review_rate, avg(review_score) AS avg_score FROM fact_orders)"""
 
 
 DEFAULT_SLICERS: dict[str, list[str]] = {"customer_state": ["SP", "RJ"], "payment_type": ["credit_card"]}
@@ -522,15 +521,15 @@ def filtered_kpis(fact: DataFrame, date_from: str | None = "2018-01-01", date_to
     )
 
 
-FILTERED_KPIS_SQL = over_fact("""
-, f AS (SELECT *, (CAST(purchase_ts AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2018-06-30'
+FILTERED_KPIS_SQL = """
+WITH f AS (SELECT *, (CAST(purchase_ts AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2018-06-30'
                    AND customer_state IN ('SP', 'RJ') AND payment_type IN ('credit_card')) AS k
         FROM fact_orders)
 SELECT count(*) FILTER (WHERE k) AS orders_shown, count(*) AS orders_total,
        count(*) FILTER (WHERE k AND is_late = 1) / NULLIF(count(*) FILTER (WHERE k), 0) AS late_rate,
        avg(review_score) FILTER (WHERE k) AS avg_score,
        CAST(sum(paid) FILTER (WHERE k) AS DECIMAL(18,2)) AS revenue
-FROM f""")
+FROM f"""
 
 
 def filtered_kpi_trend(fact: DataFrame, date_from: str | None = "2018-02-15", date_to: str | None = "2018-08-14",
@@ -608,17 +607,17 @@ def top_customers_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     return g.orderBy(F.col("revenue").desc(), F.col("customer_unique_id").asc_nulls_last()).limit(k)
 
 
-TOP_CUSTOMERS_BY_REVENUE_SQL = over_fact("""
+TOP_CUSTOMERS_BY_REVENUE_SQL = """
 SELECT customer_unique_id, count(*) AS orders, CAST(coalesce(sum(paid), 0) AS DECIMAL(18,2)) AS revenue,
        count(*) FILTER (WHERE is_late = 1) AS late_orders,
        CAST(coalesce(sum(paid) FILTER (WHERE is_late = 1), 0) AS DECIMAL(18,2)) AS revenue_at_risk
-FROM fact_orders GROUP BY 1 ORDER BY revenue DESC, customer_unique_id ASC NULLS LAST LIMIT 10""")
+FROM fact_orders GROUP BY 1 ORDER BY revenue DESC, customer_unique_id ASC NULLS LAST LIMIT 10"""
 
 
-REVENUE_BY_SEGMENT_SQL = over_fact(f"""
+REVENUE_BY_SEGMENT_SQL = f"""
 SELECT segment, CAST(sum(paid) AS DECIMAL(18,2)) AS revenue,
        CAST(sum(paid) FILTER (WHERE is_late = 1) AS DECIMAL(18,2)) AS revenue_at_risk,
        CASE WHEN sum(paid) <> 0 THEN sum(paid) FILTER (WHERE is_late = 1) / sum(paid) END AS risk_share
 FROM (SELECT *, CASE WHEN main_category IS NOT NULL THEN {segment_case_sql('main_category')} END AS segment
       FROM fact_orders)
-GROUP BY segment""")
+GROUP BY segment"""

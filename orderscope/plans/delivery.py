@@ -15,7 +15,7 @@ from ..functions.exact import mean, rate, share
 from ..functions.labels import delivery_status, route_label
 from ..operators.ranks import exact_quantiles
 from ..operators.staging import stage_orders
-from .sqltext import ORDER_ITEM_SUMMARY_SQL, STAGE_ORDERS_SQL, over_fact
+from .sqltext import STAGE_ORDERS_SQL
 
 PROMISE_EDGES = (7, 14, 21, 28)
 
@@ -35,12 +35,11 @@ def seller_late_rate(fact: DataFrame, min_orders: int = 30) -> DataFrame:
         .orderBy(F.col("late_rate").desc(), "seller_id")
 
 
-SELLER_LATE_RATE_SQL = over_fact(f"""
-, it AS ({ORDER_ITEM_SUMMARY_SQL})
-SELECT it.main_seller_id AS seller_id, count(*) AS orders,
+SELLER_LATE_RATE_SQL = """
+SELECT main_seller_id AS seller_id, count(*) AS orders,
        count(*) FILTER (WHERE f.is_late = 1) / count(*) AS late_rate, avg(f.lead_days) AS avg_lead_days
-FROM fact_orders f JOIN it USING (order_id)
-GROUP BY 1 HAVING count(*) > 30""")
+FROM fact_orders f WHERE main_seller_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 30"""
 
 
 def promise_band(promised_days: str = "promised_days"):
@@ -63,13 +62,13 @@ def promise_window_late_rate(fact: DataFrame) -> DataFrame:
     ).orderBy("promise_band")
 
 
-PROMISE_WINDOW_LATE_RATE_SQL = over_fact("""
+PROMISE_WINDOW_LATE_RATE_SQL = """
 SELECT CASE WHEN promised_days IS NULL THEN 'unknown' WHEN promised_days <= 7 THEN '0-7'
             WHEN promised_days <= 14 THEN '7-14' WHEN promised_days <= 21 THEN '14-21'
             WHEN promised_days <= 28 THEN '21-28' ELSE '28+' END AS promise_band,
        count(*) AS orders, count(*) FILTER (WHERE is_late = 1) / count(*) AS late_rate,
        avg(lead_days) AS avg_lead_days, avg(delay_days) FILTER (WHERE is_late = 1) AS avg_delay_when_late
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def lead_time_legs(fact: DataFrame, order_headers: DataFrame) -> DataFrame:
@@ -94,8 +93,8 @@ def lead_time_legs(fact: DataFrame, order_headers: DataFrame) -> DataFrame:
     ).orderBy("seller_state")
 
 
-LEAD_TIME_LEGS_SQL = over_fact(f"""
-, so AS ({STAGE_ORDERS_SQL})
+LEAD_TIME_LEGS_SQL = f"""
+WITH so AS ({STAGE_ORDERS_SQL})
 SELECT f.seller_state, count(*) AS orders,
        avg(CASE WHEN o.approved_ts IS NOT NULL AND o.approved_ts >= f.purchase_ts
                 THEN (epoch(o.approved_ts) - epoch(f.purchase_ts)) / 86400.0 END) AS avg_approval_days,
@@ -104,7 +103,7 @@ SELECT f.seller_state, count(*) AS orders,
        avg(CASE WHEN o.carrier_ts IS NOT NULL AND f.delivered_ts >= o.carrier_ts
                 THEN (epoch(f.delivered_ts) - epoch(o.carrier_ts)) / 86400.0 END) AS avg_last_mile_days
 FROM fact_orders f JOIN so o USING (order_id)
-GROUP BY 1""")
+GROUP BY 1"""
 
 
 def seller_state_route_delay(fact: DataFrame) -> DataFrame:
@@ -122,11 +121,11 @@ def seller_state_route_delay(fact: DataFrame) -> DataFrame:
             .orderBy("route", "month"))
 
 
-SELLER_STATE_ROUTE_DELAY_SQL = over_fact("""
+SELLER_STATE_ROUTE_DELAY_SQL = """
 SELECT seller_state || ' → ' || customer_state AS route, CAST(date_trunc('month', purchase_ts) AS DATE) AS month,
        count(*) AS orders, count(*) FILTER (WHERE is_late = 1) AS late_orders,
        avg(delay_days) FILTER (WHERE is_late = 1) AS avg_delay_days
-FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY 1, 2""")
+FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY 1, 2"""
 
 
 def seller_state_lead_time_quartiles(fact: DataFrame) -> DataFrame:
@@ -142,10 +141,10 @@ def seller_state_lead_time_quartiles(fact: DataFrame) -> DataFrame:
                     F.col("q2").alias("q3")).orderBy("seller_state")
 
 
-SELLER_STATE_LEAD_TIME_QUARTILES_SQL = over_fact("""
+SELLER_STATE_LEAD_TIME_QUARTILES_SQL = """
 SELECT seller_state, count(lead_days) AS n, quantile_cont(CAST(lead_days AS DOUBLE), 0.25) AS q1,
        quantile_cont(CAST(lead_days AS DOUBLE), 0.5) AS median, quantile_cont(CAST(lead_days AS DOUBLE), 0.75) AS q3
-FROM fact_orders WHERE seller_state IS NOT NULL AND lead_days IS NOT NULL GROUP BY 1""")
+FROM fact_orders WHERE seller_state IS NOT NULL AND lead_days IS NOT NULL GROUP BY 1"""
 
 
 def reorder_after_delivery(fact: DataFrame) -> DataFrame:
@@ -164,13 +163,13 @@ def reorder_after_delivery(fact: DataFrame) -> DataFrame:
         share(F.count_if(followed), F.count(F.lit(1))).alias("reorder_rate")).orderBy("delivery_status")
 
 
-REORDER_AFTER_DELIVERY_SQL = over_fact("""
+REORDER_AFTER_DELIVERY_SQL = """
 SELECT CASE WHEN f.is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status, count(*) AS orders,
        count(*) FILTER (WHERE f.purchase_ts < l.last) AS reordered,
        count(*) FILTER (WHERE f.purchase_ts < l.last) / count(*) AS reorder_rate
 FROM fact_orders f JOIN (SELECT customer_unique_id, max(purchase_ts) AS last FROM fact_orders GROUP BY 1) l
   USING (customer_unique_id)
-GROUP BY 1""")
+GROUP BY 1"""
 
 
 def seller_scorecard(fact: DataFrame, min_orders: int = 30) -> DataFrame:
@@ -189,12 +188,11 @@ def seller_scorecard(fact: DataFrame, min_orders: int = 30) -> DataFrame:
         .orderBy(F.col("revenue_at_risk").desc_nulls_last(), "seller_id")
 
 
-SELLER_SCORECARD_SQL = over_fact(f"""
-, it AS ({ORDER_ITEM_SUMMARY_SQL})
-SELECT it.main_seller_id AS seller_id, count(*) AS orders,
+SELLER_SCORECARD_SQL = """
+SELECT main_seller_id AS seller_id, count(*) AS orders,
        count(*) FILTER (WHERE f.is_late = 1) / count(*) AS late_rate,
        count(*) FILTER (WHERE f.is_bad_review = 1) / NULLIF(count(f.is_bad_review), 0) AS bad_review_rate,
        CAST(sum(f.paid) AS DECIMAL(18,2)) AS revenue,
        CAST(sum(f.paid) FILTER (WHERE f.is_late = 1) AS DECIMAL(18,2)) AS revenue_at_risk
-FROM fact_orders f JOIN it USING (order_id)
-GROUP BY 1 HAVING count(*) > 30""")
+FROM fact_orders f WHERE main_seller_id IS NOT NULL
+GROUP BY 1 HAVING count(*) > 30"""

@@ -30,7 +30,7 @@ from ..functions.labels import (
     route_label,
 )
 from .reports import DELAY_BAND_SQL, SELLER_BAND_SQL
-from .sqltext import over_fact, rounded_mean as sql_mean
+from .sqltext import rounded_mean as sql_mean
 
 STATE_NAMES = {code: name for code, name, _, _, _ in lookups.STATES}
 STATE_REGIONS = {code: region for code, _, region, _, _ in lookups.STATES}
@@ -71,8 +71,8 @@ def dim_date(fact: DataFrame) -> DataFrame:
     )
 
 
-DIM_DATE_SQL = over_fact("""
-, days AS (
+DIM_DATE_SQL = """
+WITH days AS (
   SELECT CAST(generate_series AS DATE) AS date FROM (
     SELECT min(CAST(purchase_ts AS DATE)) AS lo, max(CAST(purchase_ts AS DATE)) AS hi FROM fact_orders) b,
   generate_series(b.lo, b.hi, INTERVAL 1 DAY))
@@ -88,7 +88,7 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER)
        CAST(year(date) AS VARCHAR) || '-T' || CAST(quarter(date) AS VARCHAR) AS year_quarter,
        CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month_ord,
        CAST(year(date) * 10 + quarter(date) AS INTEGER) AS year_quarter_ord
-FROM days""")
+FROM days"""
 
 
 def observed_states(fact: DataFrame) -> DataFrame:
@@ -117,12 +117,12 @@ def dim_payment(fact: DataFrame) -> DataFrame:
     return types.select("payment_type", decode("payment_type", lookups.PAYMENT_DESCRIPTIONS).alias("description"))
 
 
-DIM_PAYMENT_SQL = over_fact("""
+DIM_PAYMENT_SQL = """
 SELECT DISTINCT payment_type,
   CASE payment_type WHEN 'credit_card' THEN 'Credit card' WHEN 'boleto' THEN 'Boleto (bank slip)'
     WHEN 'voucher' THEN 'Voucher' WHEN 'debit_card' THEN 'Debit card'
     WHEN 'not_defined' THEN 'Not defined' ELSE payment_type END AS description
-FROM fact_orders WHERE payment_type IS NOT NULL""")
+FROM fact_orders WHERE payment_type IS NOT NULL"""
 
 
 def dim_customer(fact: DataFrame) -> DataFrame:
@@ -144,14 +144,14 @@ def dim_customer(fact: DataFrame) -> DataFrame:
     )
 
 
-DIM_CUSTOMER_SQL = over_fact(f"""
+DIM_CUSTOMER_SQL = f"""
 SELECT customer_unique_id, count(*) AS orders, CAST(max(is_late) AS INTEGER) AS ever_late,
        {sql_mean('review_score', 2)} AS avg_score, CAST(sum(paid) AS DECIMAL(18,2)) AS total_paid,
        CAST(count(*) >= 2 AS INTEGER) AS is_repeat,
        CASE WHEN count(*) = 1 THEN '1' WHEN count(*) = 2 THEN '2' ELSE '3+' END AS order_band,
        CASE WHEN count(*) >= 2 THEN 'repeat' ELSE 'one-off' END AS customer_type,
        CASE WHEN max(is_late) = 1 THEN 'had a late order' ELSE 'never late' END AS delay_experience
-FROM fact_orders GROUP BY customer_unique_id""")
+FROM fact_orders GROUP BY customer_unique_id"""
 
 
 def fact_labels(fact: DataFrame) -> DataFrame:
@@ -180,12 +180,12 @@ def mart_logistics(fact: DataFrame) -> DataFrame:
     )
 
 
-MART_LOGISTICS_SQL = over_fact("""
+MART_LOGISTICS_SQL = """
 SELECT order_id, customer_unique_id, customer_state, seller_state, distance_km, main_category,
        CAST(purchase_ts AS DATE) AS purchase_date, purchase_year, purchase_month, purchase_dow,
        promised_days, item_count, seller_count, goods_value, freight, weight_g, paid, installments,
        payment_type, lead_days, delay_days, is_late
-FROM fact_orders""")
+FROM fact_orders"""
 
 
 def mart_satisfaction(fact: DataFrame) -> DataFrame:
@@ -199,12 +199,12 @@ def mart_satisfaction(fact: DataFrame) -> DataFrame:
     )
 
 
-MART_SATISFACTION_SQL = over_fact("""
+MART_SATISFACTION_SQL = """
 SELECT order_id, customer_unique_id, customer_state, seller_state, distance_km, main_category,
        CAST(purchase_ts AS DATE) AS purchase_date, purchase_month, purchase_dow, promised_days,
        item_count, goods_value, freight, weight_g, paid, installments, payment_type, lead_days,
        delay_days, is_late, review_score, is_bad_review
-FROM fact_orders WHERE review_score IS NOT NULL""")
+FROM fact_orders WHERE review_score IS NOT NULL"""
 
 
 def dimension_summary(fact: DataFrame) -> DataFrame:
@@ -241,18 +241,18 @@ def segment_case_sql(col: str) -> str:
     return f"CASE {whens} ELSE '{lookups.OTHER_SEGMENT}' END"
 
 
-DIM_GEOGRAPHY_SQL = over_fact(f"""
-, seen AS (SELECT customer_state AS state FROM fact_orders WHERE customer_state IS NOT NULL
+DIM_GEOGRAPHY_SQL = f"""
+WITH seen AS (SELECT customer_state AS state FROM fact_orders WHERE customer_state IS NOT NULL
            UNION SELECT seller_state FROM fact_orders WHERE seller_state IS NOT NULL)
 SELECT seen.state, coalesce(s.state_name, seen.state) AS state_name, coalesce(s.region, 'other') AS region,
        CAST(s.lat AS DOUBLE) AS lat, CAST(s.lng AS DOUBLE) AS lng
-FROM seen LEFT JOIN {_state_values_sql()} ON s.state = seen.state""")
+FROM seen LEFT JOIN {_state_values_sql()} ON s.state = seen.state"""
 
-DIM_CATEGORY_SQL = over_fact(f"""
+DIM_CATEGORY_SQL = f"""
 SELECT DISTINCT main_category, {segment_case_sql('main_category')} AS segment
-FROM fact_orders WHERE main_category IS NOT NULL""")
+FROM fact_orders WHERE main_category IS NOT NULL"""
 
-FACT_LABELS_SQL = over_fact(f"""
+FACT_LABELS_SQL = f"""
 SELECT f.order_id, CAST(f.purchase_ts AS DATE) AS purchase_date,
        CASE WHEN f.is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status,
        CAST({DELAY_BAND_SQL} AS INTEGER) AS delay_band,
@@ -262,10 +262,10 @@ SELECT f.order_id, CAST(f.purchase_ts AS DATE) AS purchase_date,
        {SELLER_BAND_SQL} AS seller_band, f.purchase_dow AS weekday,
        f.seller_state || ' → ' || f.customer_state AS route,
        coalesce(s.state_name, f.customer_state) AS customer_state_name
-FROM fact_orders f LEFT JOIN {_state_values_sql()} ON s.state = f.customer_state""")
+FROM fact_orders f LEFT JOIN {_state_values_sql()} ON s.state = f.customer_state"""
 
-DIMENSION_SUMMARY_SQL = over_fact(f"""
-, geo AS (SELECT customer_state AS state FROM fact_orders WHERE customer_state IS NOT NULL
+DIMENSION_SUMMARY_SQL = f"""
+WITH geo AS (SELECT customer_state AS state FROM fact_orders WHERE customer_state IS NOT NULL
           UNION SELECT seller_state FROM fact_orders WHERE seller_state IS NOT NULL),
   cat AS (SELECT DISTINCT main_category, {segment_case_sql('main_category')} AS segment
           FROM fact_orders WHERE main_category IS NOT NULL),
@@ -277,4 +277,4 @@ UNION ALL SELECT 'rows:dim_payment', count(*) FROM pay
 UNION ALL SELECT 'rows:dim_customer', count(*) FROM cust
 UNION ALL SELECT 'segment:' || segment, count(*) FROM cat GROUP BY segment
 UNION ALL SELECT 'repeat_customers', count(*) FILTER (WHERE n >= 2) FROM cust
-UNION ALL SELECT 'repeat_share', count(*) FILTER (WHERE n >= 2) / NULLIF(count(*), 0) FROM cust""")
+UNION ALL SELECT 'repeat_share', count(*) FILTER (WHERE n >= 2) / NULLIF(count(*), 0) FROM cust"""

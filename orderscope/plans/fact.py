@@ -28,7 +28,6 @@ from ..operators.staging import (
     zip_centroids,
 )
 from ..operators.summaries import order_item_summary, order_payment_summary
-from .sqltext import over_fact
 
 DEFAULT_SINCE = "2017-01-01 00:00:00"
 
@@ -215,8 +214,8 @@ def enforce_quality_gate(fact: DataFrame, min_lead_share: float = 0.99) -> list:
     return rows
 
 
-FACT_QUALITY_GATE_SQL = over_fact("""
-, m AS (SELECT CAST(count(*) - count(DISTINCT order_id) AS DOUBLE) AS u,
+FACT_QUALITY_GATE_SQL = """
+WITH m AS (SELECT CAST(count(*) - count(DISTINCT order_id) AS DOUBLE) AS u,
                CAST(count(*) FILTER (WHERE is_late IS NOT NULL AND is_late NOT IN (0, 1)) AS DOUBLE) AS d,
                count(*) FILTER (WHERE lead_days >= 0) / NULLIF(count(*), 0) AS l,
                CAST(count(*) FILTER (WHERE order_id IS NULL) AS DOUBLE) AS z, CAST(count(*) AS DOUBLE) AS n
@@ -225,4 +224,4 @@ SELECT 'unique_order_id' AS "check", u AS value, coalesce(u = 0, false) AS passe
 UNION ALL SELECT 'late_flag_domain', d, coalesce(d = 0, false) FROM m
 UNION ALL SELECT 'lead_days_non_negative', l, coalesce(l >= 0.99, false) FROM m
 UNION ALL SELECT 'order_id_not_null', z, coalesce(z = 0, false) FROM m
-UNION ALL SELECT 'row_count', n, coalesce(n > 0, false) FROM m""")
+UNION ALL SELECT 'row_count', n, coalesce(n > 0, false) FROM m"""

@@ -24,7 +24,6 @@ from ..operators.materialize import materialize
 from ..operators.ranks import midranks, quantiles_from_counts
 from ..operators.scalars import attach_scalars
 from .profiling import top_states
-from .sqltext import over_fact
 
 
 def _d(c: str | Column) -> Column:
@@ -238,10 +237,10 @@ def payment_review_crosstab(fact: DataFrame) -> DataFrame:
         "payment_type", F.col("0").alias("good"), F.col("1").alias("bad")).orderBy("payment_type")
 
 
-PAYMENT_REVIEW_CROSSTAB_SQL = over_fact("""
+PAYMENT_REVIEW_CROSSTAB_SQL = """
 SELECT payment_type, count(*) FILTER (WHERE is_bad_review = 0) AS good,
        count(*) FILTER (WHERE is_bad_review = 1) AS bad
-FROM fact_orders WHERE payment_type IS NOT NULL AND is_bad_review IS NOT NULL GROUP BY 1""")
+FROM fact_orders WHERE payment_type IS NOT NULL AND is_bad_review IS NOT NULL GROUP BY 1"""
 
 
 def bad_review_rate_by_payment(fact: DataFrame) -> DataFrame:
@@ -254,10 +253,10 @@ def bad_review_rate_by_payment(fact: DataFrame) -> DataFrame:
              ).orderBy(F.col("bad_review_rate").desc())
 
 
-BAD_REVIEW_RATE_BY_PAYMENT_SQL = over_fact("""
+BAD_REVIEW_RATE_BY_PAYMENT_SQL = """
 SELECT payment_type, count(*) AS orders, count(*) FILTER (WHERE is_bad_review = 1) AS bad_orders,
        count(*) FILTER (WHERE is_bad_review = 1) / count(*) AS bad_review_rate
-FROM fact_orders WHERE payment_type IS NOT NULL AND is_bad_review IS NOT NULL GROUP BY 1""")
+FROM fact_orders WHERE payment_type IS NOT NULL AND is_bad_review IS NOT NULL GROUP BY 1"""
 
 
 # ----------------------------------------------------------------------------
@@ -372,8 +371,8 @@ def hypothesis_summary(fact: DataFrame) -> DataFrame:
 
 # Kruskal–Wallis over five groups has four degrees of freedom, whose chi-square
 # tail has the closed form exp(-h/2)·(1 + h/2).
-FREIGHT_STATE_KRUSKAL_SQL = over_fact("""
-, top AS (SELECT customer_state FROM fact_orders GROUP BY 1 ORDER BY count(*) DESC, customer_state LIMIT 5),
+FREIGHT_STATE_KRUSKAL_SQL = """
+WITH top AS (SELECT customer_state FROM fact_orders GROUP BY 1 ORDER BY count(*) DESC, customer_state LIMIT 5),
   r AS (SELECT customer_state, rank_avg FROM (
           SELECT customer_state,
                  (rank() OVER (ORDER BY freight) + count(*) OVER (PARTITION BY freight) - 1
@@ -391,7 +390,7 @@ SELECT CAST(k AS INTEGER) AS groups, CAST(nn AS BIGINT) AS n, h, exp(-h / 2) * (
        (h - k + 1) / (nn - k) AS eta_squared,
        CASE WHEN (h - k + 1) / (nn - k) < 0.06 THEN 'small' WHEN (h - k + 1) / (nn - k) < 0.14 THEN 'medium'
             ELSE 'large' END AS magnitude
-FROM h""")
+FROM h"""
 
 
 def _normality_sql(col: str, name: str) -> str:
@@ -416,5 +415,4 @@ SELECT '{name}' AS variable, n, g AS skewness, b2 - 3 AS excess_kurtosis, k2, ex
                   FROM fact_orders WHERE {col} IS NOT NULL)))))))"""
 
 
-NORMALITY_TESTS_SQL = over_fact(_normality_sql("review_score", "review_score") + "\nUNION ALL"
-                                + _normality_sql("freight", "freight"))
+NORMALITY_TESTS_SQL = _normality_sql("review_score", "review_score") + "\nUNION ALL" + _normality_sql("freight", "freight")

@@ -23,7 +23,7 @@ from ..operators.ranks import exact_quantiles
 from ..operators.scalars import attach_scalars
 from ..operators.staging import best_review
 from ..sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from .sqltext import over_fact, pct, rounded
+from .sqltext import pct, rounded
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -406,13 +406,13 @@ DELAY_HISTOGRAM_SQL = _histogram_sql(
     f"SELECT CASE WHEN delay < -30 THEN -30 WHEN delay > 60 THEN 60 ELSE delay END AS v FROM ({_WHOLE_DAY_ROWS_SQL})",
     60, 0)
 
-FACT_HISTOGRAMS_SQL = over_fact(
+FACT_HISTOGRAMS_SQL = (
     _histogram_sql("SELECT review_score AS v FROM fact_orders", 5, 0, "review_score")
     + "\nUNION ALL" + _histogram_sql("SELECT freight AS v FROM fact_orders", 50, 2, "freight"))
 
 
 def _box_sql(rows_sql: str, group: str, value: str) -> str:
-    """CTEs and final SELECT of box-plot statistics (callers prefix ``WITH`` or a comma)."""
+    """CTEs and final SELECT of box-plot statistics (callers prefix ``WITH``)."""
     return f"""
 r AS ({rows_sql}),
 q AS (SELECT {group} AS g, count(*) AS n, quantile_cont({value}, 0.25) AS q1, quantile_cont({value}, 0.5) AS med,
@@ -435,17 +435,17 @@ SCORE_BOX_BY_LATENESS_SQL = "WITH" + _box_sql(
 _TOP5_SQL = """(SELECT customer_state FROM fact_orders GROUP BY 1
                 ORDER BY count(*) DESC, customer_state ASC NULLS LAST LIMIT 5)"""
 
-FREIGHT_BOX_BY_STATE_SQL = over_fact("," + _box_sql(
+FREIGHT_BOX_BY_STATE_SQL = "WITH" + _box_sql(
     f"""SELECT customer_state, CAST(freight AS DOUBLE) AS freight FROM fact_orders
         WHERE freight IS NOT NULL AND customer_state IN {_TOP5_SQL}""",
-    "customer_state", "freight"))
+    "customer_state", "freight")
 
-FREIGHT_DENSITY_CURVE_SQL = over_fact("""
-, v AS (SELECT CAST(freight AS DOUBLE) AS v FROM fact_orders WHERE freight IS NOT NULL),
+FREIGHT_DENSITY_CURVE_SQL = """
+WITH v AS (SELECT CAST(freight AS DOUBLE) AS v FROM fact_orders WHERE freight IS NOT NULL),
   s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
   g AS (SELECT CAST(p.point AS INTEGER) AS point, s.lo + p.point * (s.hi - s.lo) / 199 AS x,
                s.sd * pow(s.n, -0.2) AS h, s.n, s.sd FROM s CROSS JOIN range(0, 200) p(point) WHERE s.n > 0)
 SELECT g.point, g.x,
        CASE WHEN g.n >= 2 AND g.sd > 0 THEN sum(exp(-0.5 * pow((g.x - v.v) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi()))
        END AS density
-FROM g CROSS JOIN v GROUP BY g.point, g.x, g.h, g.n, g.sd""")
+FROM g CROSS JOIN v GROUP BY g.point, g.x, g.h, g.n, g.sd"""

@@ -27,7 +27,6 @@ from ..sources.schemas import RAW_TABLES
 from ..sources.warehouse import LAYERS, Warehouse, new_run_id
 from . import dimensions as dims
 from .fact import DEFAULT_SINCE, FACT_COLUMNS, build_fact_orders, enforce_quality_gate
-from .sqltext import over_fact
 
 PUBLISHED_TABLES = ("fact_orders", "dim_date", "dim_geography", "dim_category", "dim_payment",
                     "dim_customer", "mart_logistics", "mart_satisfaction")
@@ -165,7 +164,7 @@ def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str =
 INGEST_RAW_TABLES_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_TABLES)
 
-WAREHOUSE_REFRESH_SQL = over_fact("""
+WAREHOUSE_REFRESH_SQL = """
 SELECT 'fact_orders' AS table_name, count(*) AS row_count FROM fact_orders
 UNION ALL SELECT 'dim_date', CAST(max(CAST(purchase_ts AS DATE)) - min(CAST(purchase_ts AS DATE)) + 1 AS BIGINT)
   FROM fact_orders
@@ -176,4 +175,4 @@ UNION ALL SELECT 'dim_category', count(DISTINCT main_category) FROM fact_orders
 UNION ALL SELECT 'dim_payment', count(DISTINCT payment_type) FROM fact_orders
 UNION ALL SELECT 'dim_customer', count(DISTINCT customer_unique_id) FROM fact_orders
 UNION ALL SELECT 'mart_logistics', count(*) FROM fact_orders
-UNION ALL SELECT 'mart_satisfaction', count(*) FROM fact_orders WHERE review_score IS NOT NULL""")
+UNION ALL SELECT 'mart_satisfaction', count(*) FROM fact_orders WHERE review_score IS NOT NULL"""

@@ -22,7 +22,7 @@ from ..functions.labels import (
     route_label,
     weekday_short,
 )
-from .sqltext import BAD_PCT, LATE_PCT, over_fact, rounded_mean as sql_mean
+from .sqltext import BAD_PCT, LATE_PCT, rounded_mean as sql_mean
 
 def _orders():
     return F.count(F.lit(1)).alias("orders")
@@ -47,10 +47,10 @@ def late_by_customer_state(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("late_pct").desc_nulls_last(), F.col("customer_state").asc_nulls_last()))
 
 
-LATE_BY_CUSTOMER_STATE_SQL = over_fact(f"""
+LATE_BY_CUSTOMER_STATE_SQL = f"""
 SELECT customer_state, count(*) AS orders, {LATE_PCT} AS late_pct,
        {sql_mean('lead_days', 1, 2)} AS avg_lead_days
-FROM fact_orders GROUP BY customer_state""")
+FROM fact_orders GROUP BY customer_state"""
 
 
 def score_by_delivery_status(fact: DataFrame) -> DataFrame:
@@ -61,10 +61,10 @@ def score_by_delivery_status(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("delivery_status")))
 
 
-SCORE_BY_DELIVERY_STATUS_SQL = over_fact(f"""
+SCORE_BY_DELIVERY_STATUS_SQL = f"""
 SELECT CASE WHEN is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status, count(*) AS orders,
        {sql_mean('review_score', 2)} AS avg_score, {BAD_PCT} AS bad_review_pct
-FROM fact_orders WHERE review_score IS NOT NULL GROUP BY 1""")
+FROM fact_orders WHERE review_score IS NOT NULL GROUP BY 1"""
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
@@ -75,11 +75,11 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
-MONTHLY_TREND_SQL = over_fact(f"""
+MONTHLY_TREND_SQL = f"""
 SELECT CAST(date_trunc('month', purchase_ts) AS DATE) AS month, count(*) AS orders,
        {sql_mean('paid', 2, 2)} AS avg_ticket, {sql_mean('freight', 2, 2)} AS avg_freight,
        {sql_mean('lead_days', 1, 2)} AS avg_lead_days, {LATE_PCT} AS late_pct
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def worst_categories(fact: DataFrame, min_orders: int = 200, k: int = 15) -> DataFrame:
@@ -96,13 +96,13 @@ def worst_categories(fact: DataFrame, min_orders: int = 200, k: int = 15) -> Dat
             .limit(k).drop("_late"))
 
 
-WORST_CATEGORIES_SQL = over_fact(f"""
+WORST_CATEGORIES_SQL = f"""
 SELECT main_category, orders, late_pct, avg_lead_days, avg_freight, avg_score FROM (
   SELECT main_category, count(*) AS orders, count(*) FILTER (WHERE is_late = 1) AS late,
          {LATE_PCT} AS late_pct, {sql_mean('lead_days', 1, 2)} AS avg_lead_days,
          {sql_mean('freight', 2, 2)} AS avg_freight, {sql_mean('review_score', 2)} AS avg_score
   FROM fact_orders GROUP BY main_category HAVING count(*) > 200)
-ORDER BY late / orders DESC, main_category ASC NULLS LAST LIMIT 15""")
+ORDER BY late / orders DESC, main_category ASC NULLS LAST LIMIT 15"""
 
 
 def late_by_seller_state(fact: DataFrame, min_orders: int = 100) -> DataFrame:
@@ -114,10 +114,10 @@ def late_by_seller_state(fact: DataFrame, min_orders: int = 100) -> DataFrame:
             .orderBy(F.col("late_pct").desc(), "seller_state"))
 
 
-LATE_BY_SELLER_STATE_SQL = over_fact(f"""
+LATE_BY_SELLER_STATE_SQL = f"""
 SELECT seller_state, count(*) AS orders, {LATE_PCT} AS late_pct,
        {sql_mean('lead_days', 1, 2)} AS avg_lead_days, {sql_mean('freight', 2, 2)} AS avg_freight
-FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY seller_state HAVING count(*) > 100""")
+FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY seller_state HAVING count(*) > 100"""
 
 
 def late_order_profile(fact: DataFrame) -> DataFrame:
@@ -131,12 +131,12 @@ def late_order_profile(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("delivery_status").desc()))
 
 
-LATE_ORDER_PROFILE_SQL = over_fact(f"""
+LATE_ORDER_PROFILE_SQL = f"""
 SELECT CASE WHEN is_late = 1 THEN 'late' ELSE 'on time' END AS delivery_status, count(*) AS orders,
        {sql_mean('paid', 2, 2)} AS avg_ticket, {sql_mean('freight', 2, 2)} AS avg_freight,
        {sql_mean('item_count', 2)} AS avg_items, {sql_mean('weight_g', 0, 3)} AS avg_weight_g,
        {sql_mean('installments', 1)} AS avg_installments, {sql_mean('lead_days', 1, 2)} AS avg_lead_days
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def late_by_weekday(fact: DataFrame) -> DataFrame:
@@ -147,11 +147,11 @@ def late_by_weekday(fact: DataFrame) -> DataFrame:
             .orderBy("purchase_dow"))
 
 
-LATE_BY_WEEKDAY_SQL = over_fact(f"""
+LATE_BY_WEEKDAY_SQL = f"""
 SELECT purchase_dow,
        (['Sun','Mon','Tue','Wed','Thu','Fri','Sat'])[purchase_dow + 1] AS weekday,
        count(*) AS orders, {LATE_PCT} AS late_pct
-FROM fact_orders GROUP BY purchase_dow""")
+FROM fact_orders GROUP BY purchase_dow"""
 
 
 def payment_type_profile(fact: DataFrame) -> DataFrame:
@@ -164,11 +164,11 @@ def payment_type_profile(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("orders").desc(), "payment_type"))
 
 
-PAYMENT_TYPE_PROFILE_SQL = over_fact(f"""
+PAYMENT_TYPE_PROFILE_SQL = f"""
 SELECT payment_type, count(*) AS orders, {sql_mean('paid', 2, 2)} AS avg_ticket,
        {sql_mean('installments', 1)} AS avg_installments, {LATE_PCT} AS late_pct,
        {BAD_PCT} AS bad_review_pct
-FROM fact_orders WHERE payment_type IS NOT NULL GROUP BY payment_type""")
+FROM fact_orders WHERE payment_type IS NOT NULL GROUP BY payment_type"""
 
 
 def score_by_delay_band(fact: DataFrame) -> DataFrame:
@@ -185,13 +185,13 @@ DELAY_BAND_SQL = """CASE WHEN delay_days <= -15 THEN 1 WHEN delay_days <= -7 THE
   WHEN delay_days <= -1 THEN 3 WHEN delay_days <= 0 THEN 4 WHEN delay_days <= 7 THEN 5
   WHEN delay_days <= 15 THEN 6 ELSE 7 END"""
 
-SCORE_BY_DELAY_BAND_SQL = over_fact(f"""
+SCORE_BY_DELAY_BAND_SQL = f"""
 SELECT CAST({DELAY_BAND_SQL} AS INTEGER) AS delay_band,
        (['15+ days early','7 to 15 days early','1 to 7 days early','up to 1 day early or on time',
          'up to 7 days late','7 to 15 days late','over 15 days late or unknown'])[{DELAY_BAND_SQL}]
          AS band_label,
        count(*) AS orders, {sql_mean('review_score', 2)} AS avg_score, {BAD_PCT} AS bad_review_pct
-FROM fact_orders WHERE review_score IS NOT NULL GROUP BY 1, 2""")
+FROM fact_orders WHERE review_score IS NOT NULL GROUP BY 1, 2"""
 
 
 def top_routes(fact: DataFrame, min_orders: int = 300, k: int = 10) -> DataFrame:
@@ -204,11 +204,11 @@ def top_routes(fact: DataFrame, min_orders: int = 300, k: int = 10) -> DataFrame
             .limit(k))
 
 
-TOP_ROUTES_SQL = over_fact(f"""
+TOP_ROUTES_SQL = f"""
 SELECT seller_state || ' → ' || customer_state AS route, count(*) AS orders, {LATE_PCT} AS late_pct,
        {sql_mean('lead_days', 1, 2)} AS avg_lead_days, {sql_mean('freight', 2, 2)} AS avg_freight
 FROM fact_orders WHERE seller_state IS NOT NULL GROUP BY 1 HAVING count(*) > 300
-ORDER BY orders DESC, route ASC NULLS LAST LIMIT 10""")
+ORDER BY orders DESC, route ASC NULLS LAST LIMIT 10"""
 
 
 def quarterly_trend(fact: DataFrame) -> DataFrame:
@@ -218,11 +218,11 @@ def quarterly_trend(fact: DataFrame) -> DataFrame:
             .orderBy("quarter"))
 
 
-QUARTERLY_TREND_SQL = over_fact(f"""
+QUARTERLY_TREND_SQL = f"""
 SELECT CAST(date_trunc('quarter', purchase_ts) AS DATE) AS quarter, count(*) AS orders,
        {LATE_PCT} AS late_pct, {sql_mean('review_score', 2)} AS avg_score,
        {sql_mean('lead_days', 1, 2)} AS avg_lead_days, {sql_mean('paid', 2, 2)} AS avg_ticket
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""
 
 
 def late_by_seller_count(fact: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def late_by_seller_count(fact: DataFrame) -> DataFrame:
 
 SELLER_BAND_SQL = "CASE WHEN seller_count = 1 THEN '1' WHEN seller_count = 2 THEN '2' ELSE '3+' END"
 
-LATE_BY_SELLER_COUNT_SQL = over_fact(f"""
+LATE_BY_SELLER_COUNT_SQL = f"""
 SELECT {SELLER_BAND_SQL} AS seller_band, count(*) AS orders, {LATE_PCT} AS late_pct,
        {sql_mean('lead_days', 1, 2)} AS avg_lead_days, {sql_mean('review_score', 2)} AS avg_score
-FROM fact_orders GROUP BY 1""")
+FROM fact_orders GROUP BY 1"""

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_time, seconds_between
 from ..plans.fact import DEFAULT_SINCE, FACT_COLUMNS, attach_customers, delivered_orders, finish_fact
-from ..plans.sqltext import over_fact
 from .sources import raw_stream
 from .upsert_table import UpsertTable
 
@@ -159,4 +158,4 @@ def _empty_state(spark: SparkSession, state: DataFrame) -> DataFrame:
 
 
 # After all input is consumed the maintained table equals the batch fact.
-STREAMING_FACT_ORDERS_SQL = over_fact(f"SELECT {', '.join(REPORTED_COLUMNS)} FROM fact_orders")
+STREAMING_FACT_ORDERS_SQL = f"SELECT {', '.join(REPORTED_COLUMNS)} FROM fact_orders"

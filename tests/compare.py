@@ -65,8 +65,10 @@ def assert_same_rows(spark_rows, duck_rows, places: int = 6, rel: float = 1e-9):
                 assert u == w, f"{x} != {y}"
 
 
-def assert_matches_sql(df, sql: str, folder: str, places: int = 6):
-    """Compare a Spark DataFrame with a DuckDB statement over ``folder``."""
+def assert_matches_sql(df, sql: str, folder: str, places: int = 6, fact=None):
+    """Compare a Spark DataFrame with a DuckDB statement over ``folder`` and, if given, the Arrow table ``fact_orders``."""
     con = duck(folder)
+    if fact is not None:
+        con.register("fact_orders", fact)
     expected = con.execute(sql).fetchall()
     assert_same_rows(rows_of_spark(df), expected, places)
