@@ -20,6 +20,9 @@ from orderscope.operators.materialize import materialize, write_numbered
 
 ship_by_value(__name__)
 
+# Shorter lines, such as the last words of a paragraph, recur in texts that have nothing else in common.
+LEAST_WORDS = 20
+
 LINES = "array<struct<digest: binary, start: int, stop: int>>"
 SPANS = "array<struct<start: int, stop: int>>"
 
@@ -29,22 +32,22 @@ def normalise(line: str) -> str:
     return " ".join(line.lower().split())
 
 
-def lines_of(text: str | None, unit: str = "\n") -> list[dict]:
-    """Digest and code-point offsets of each line with a word; the offsets take in the line end."""
+def lines_of(text: str | None, unit: str = "\n", least_words: int = 1) -> list[dict]:
+    """Digest and code-point offsets of each line with so many words; the offsets take in the line end."""
     found, start = [], 0
     for line in (text or "").split(unit):
         stop = start + len(line) + len(unit)
-        if line and not line.isspace():
+        if len(line.split(maxsplit=least_words)) >= least_words:
             found.append({"digest": xxhash.xxh3_128_digest(normalise(line).encode()), "start": start,
                           "stop": min(stop, len(text))})
         start = stop
     return found
 
 
-def line_digests(text: Column, unit: str) -> Column:
+def line_digests(text: Column, unit: str, least_words: int) -> Column:
     """Column of all :func:`lines_of` a text column."""
     kind = pa.list_(pa.struct([("digest", pa.binary()), ("start", pa.int32()), ("stop", pa.int32())]))
-    return F.arrow_udf(lambda texts: pa.array([lines_of(text.as_py(), unit) for text in texts], kind), LINES)(text)
+    return F.arrow_udf(lambda texts: pa.array([lines_of(text.as_py(), unit, least_words) for text in texts], kind), LINES)(text)
 
 
 def cut_spans(text: Column, spans: Column) -> Column:
@@ -62,17 +65,19 @@ def cut_spans(text: Column, spans: Column) -> Column:
     return F.arrow_udf(cut, "string")(text, spans)
 
 
-def drop_repeated_lines(docs: DataFrame, unit: str = "\n") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, unit: str = "\n", least_words: int = 1) -> DataFrame:
     """Texts without lines that occurred before, with ``removed_spans`` of the original text.
 
     Keeps every row and all columns (one named ``removed_spans`` is replaced).
-    ``unit`` may be a blank line to compare paragraphs.  A null text stays null
+    ``unit`` may be a blank line to compare paragraphs.  Lines of fewer than
+    ``least_words`` words always stay (at least 1: a line without words is never
+    a repeat).  A null text stays null
     and an empty one empty.  ``doc_id`` may be shared or null: of rows with one
     id any may count as the earlier, and rows without one rank last.
     """
     docs = docs.drop("removed_spans")
     rows = write_numbered(docs, "_row")
-    lines = (rows.select("doc_id", "_row", F.explode(line_digests(F.col("text"), unit)).alias("line"))
+    lines = (rows.select("doc_id", "_row", F.explode(line_digests(F.col("text"), unit, max(1, least_words))).alias("line"))
              .select("doc_id", "_row", "line.*"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "start")
     repeated = materialize(lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"))
@@ -87,6 +92,6 @@ def drop_repeated_lines(docs: DataFrame, unit: str = "\n") -> DataFrame:
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without its repeated lines, and where those were."""
+    """Every document without its repeated lines of 20 words or more, and where those were."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs, least_words=LEAST_WORDS)

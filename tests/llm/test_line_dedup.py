@@ -2,7 +2,7 @@ from orderscope.llm.line_dedup import drop_repeated_lines, normalise
 from tests.llm.made_up import frame, odd_documents
 
 
-def by_hand(rows, unit="\n"):
+def by_hand(rows, unit="\n", least_words=1):
     seen, out = set(), {}
     for doc_id, text, *_ in sorted(rows):
         if text is None:
@@ -12,7 +12,7 @@ def by_hand(rows, unit="\n"):
         parts = text.split(unit)
         for i, line in enumerate(parts):
             whole = line + (unit if i < len(parts) - 1 else "")
-            if normalise(line) in seen and normalise(line):
+            if normalise(line) in seen and len(line.split()) >= least_words:
                 spans.append((at, at + len(whole)))
             else:
                 kept.append(whole)
@@ -37,6 +37,13 @@ def test_repeats_across_and_within_documents(spark):
     assert found(drop_repeated_lines(frame(spark, rows), "\n\n")) == by_hand(rows, "\n\n")
 
 
+def test_short_lines_stay(spark):
+    texts = ["one two\none two three\none two three four", "One two three four\none  two three\none two\n", "one two three\n one two "]
+    rows = [(i, text, None, None, 0) for i, text in enumerate(texts)]
+    for least_words in (2, 3, 4, 5):
+        assert found(drop_repeated_lines(frame(spark, rows), least_words=least_words)) == by_hand(rows, least_words=least_words)
+
+
 def test_null_ids_clashing_columns_and_no_rows(spark):
     rows = [(None, "same", None, None, 0), (None, "same", None, None, 0), (3, "same", None, None, 0)]
     docs = frame(spark, rows).selectExpr("*", "1 as digest", "2 as removed_spans", "3 as first", "4 as line")
