@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,18 +145,16 @@ def skybands(k: int):
 def compare_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: what a chunk of terms adds to the divergence of each source of a language from each other one."""
     for batch in batches:
-        for row in batch.to_pylist():
-            sources = [s["source"] for s in row["sources"]]
-            place = {source: i for i, source in enumerate(sources)}
-            base = np.array([s["unseen"] for s in row["sources"]])
-            p = np.tile(base, (len(row["terms"] or []), 1))
-            for i, term in enumerate(row["terms"] or []):
-                for seen in term["by_source"]:
-                    p[i, place[seen["source"]]] = seen["p"]
-            for q, other in zip(p.T, sources):
+        for lang, sources, terms in zip(*batch.columns):
+            names, unseen = sources.values.field("source"), sources.values.field("unseen").to_numpy()
+            by_source = terms.values if terms.is_valid else pa.array([], batch.schema.field("terms").type.value_type)
+            p, seen = np.tile(unseen, (len(by_source), 1)), by_source.flatten()
+            term = np.repeat(np.arange(len(by_source)), by_source.value_lengths().to_numpy())
+            p[term, pc.index_in(seen.field("source"), value_set=names).to_numpy()] = seen.field("p").to_numpy()
+            for q, other in zip(p.T, names):
                 far = ((p - q[:, None]) ** 2 // q[:, None]).sum(axis=0)
-                yield pa.RecordBatch.from_pydict({"lang": [row["lang"]] * len(sources), "source": sources,
-                                                  "item": [other] * len(sources), "value": far})
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(names)), names, pa.repeat(other, len(names)), pa.array(far)],
+                                                 names=["lang", "source", "item", "value"])
 
 
 def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -195,13 +194,14 @@ def _ranked(rows: DataFrame) -> DataFrame:
 
 def _pairs(totals: DataFrame, known: DataFrame) -> DataFrame:
     """Part ``pair``: each task compares all sources of a language on some of its terms."""
+    chunks = F.lit(max(1, -(-known.select("lang", "term").distinct().count() // CHUNK_TERMS))).cast("bigint")
     unseen = F.when(F.col("terms") > 0, probability(F.lit(0), F.col("total"), F.col("terms"))).otherwise(1)
-    languages = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", unseen.alias("unseen")))).alias("sources"),
-                                           F.ceil(F.first("terms") / CHUNK_TERMS).alias("chunks"))
-    by_term = known.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p")).alias("by_source"))
-    chunks = (by_term.join(languages.select("lang", "chunks"), "lang")
-              .groupBy("lang", F.pmod(F.xxhash64("term"), "chunks").alias("chunk")).agg(F.collect_list(F.struct("by_source")).alias("terms")))
-    added = (languages.select("lang", "sources").join(chunks.select("lang", "terms"), "lang", "left")
+    languages = (totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", unseen.alias("unseen")))).alias("sources"))
+                 .select("lang", "sources", F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1)).alias("chunk")))
+    terms = (known.groupBy("lang", "term", F.pmod(F.xxhash64("term"), chunks).alias("chunk"))
+             .agg(F.collect_list(F.struct("source", "p")).alias("by_source"))
+             .groupBy("lang", "chunk").agg(F.collect_list("by_source").alias("terms")))
+    added = (languages.join(terms, ["lang", "chunk"], "left").select("lang", "sources", "terms")
              .mapInArrow(compare_sources, "lang string, source string, item string, value long"))
     summed = added.where("source <> item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     return _ranked(summed).select("lang", "source", F.lit("pair").alias("part"), "item", "value", "rank")
