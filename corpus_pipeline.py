@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm import byte_bpe, golay_simhash, mixing, suffix_dedup, toxicity
-from orderscope.operators.materialize import materialize, write_numbered, write_shared
+from orderscope.operators.materialize import write_numbered, write_shared
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     rows = write_numbered(docs, "_row")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     groups = golay_simhash.near_duplicate_groups(rows.select(rank.alias("doc_id"), "text"))
-    kept = materialize(groups.where("doc_id._row = component_id._row").select("doc_id._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    # Stored, so that their size is known: while they are few, no text has to be shuffled.
+    dropped = write_shared(groups.where("doc_id._row <> component_id._row").select("doc_id._row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
