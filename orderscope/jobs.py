@@ -2,8 +2,9 @@
 
 ``folder`` holds the raw export, one Parquet file per table named after the
 table (``order_headers.parquet``, ``order_items.parquet``, ...).  Each job
-reads only the tables it needs, builds what it derives from them lazily, and
-returns a DataFrame; nothing is collected to the driver.
+reads only the tables it needs and returns a DataFrame.  Most are lazy; the rank
+tests, box plots, density, forecasts and some others run Spark jobs of their own
+before they return, and take only counts and cut points to the driver.
 
 Run one from the command line with ``python -m orderscope.jobs NAME FOLDER``.
 """
@@ -18,7 +19,8 @@ import hashlib
 import os
 
 from .operators import staging, summaries
-from .plans import analysis, backlog, cohorts, delivery, drivers, export_check, forecasts, hypothesis, profiling, reconciliation, refresh, review_words, track_record
+from .plans import (analysis, backlog, causes, cohorts, delivery, drivers, export_check, forecasts, hypothesis, profiling, promises,
+                    reconciliation, refresh, review_words, sites, track_record)
 from .plans import dashboards as dash
 from .plans import dimensions as dims
 from .plans import reports
@@ -496,8 +498,6 @@ def warehouse_refresh(spark, folder):
     return refresh.warehouse_refresh(spark, folder, warehouse_root(spark))
 
 
-# ---- streaming --------------------------------------------------------------------
-
 # ---- causes, records and reconciliation --------------------------------------
 
 def late_delivery_drivers(spark, folder):
@@ -540,44 +540,68 @@ def fact_reconciliation(spark, folder):
     return reconciliation.fact_reconciliation(staging.stage_orders(raw.order_headers), raw.customers, raw.order_payments)
 
 
+def late_orders_by_cause(spark, folder):
+    raw = raw_tables(spark, folder)
+    return causes.late_orders_by_cause(build_fact_orders(raw, extra_columns=("carrier_ts",)), raw.order_items)
+
+
+def carrier_scorecard(spark, folder):
+    raw = raw_tables(spark, folder)
+    return causes.carrier_scorecard(build_fact_orders(raw, extra_columns=("carrier_ts",)), raw.order_carriers)
+
+
+def bad_reviews_from_lateness(spark, folder):
+    return causes.bad_reviews_from_lateness(fact(spark, folder))
+
+
+def delivery_promise_windows(spark, folder):
+    return promises.delivery_promise_windows(fact(spark, folder))
+
+
+def delivery_survival_curve(spark, folder):
+    raw = raw_tables(spark, folder)
+    return promises.delivery_survival_curve(staging.stage_orders(raw.order_headers), raw.customers)
+
+
+def warehouse_sites(spark, folder):
+    return sites.warehouse_sites(build_fact_orders(raw_tables(spark, folder), extra_columns=("buyer_lat", "buyer_lng")))
+
+
 def filtered_kpi_trend(spark, folder):
     return dash.filtered_kpi_trend(fact(spark, folder))
 
 
-# Bumped whenever the streaming state layout changes, so an old checkpoint is
+# ---- streaming --------------------------------------------------------------------
+
+# Bumped whenever the streaming state or its table changes, so an old checkpoint is
 # never resumed by incompatible code.
-STREAM_STATE_VERSION = 4
+STREAM_STATE_VERSION = 5
 
 
-def _stream_dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
+def _stream_folder(spark: SparkSession, job: str, folder: str) -> str:
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    base = f"{shared_folder(spark)}/orderscope-streams/{job}/v{STREAM_STATE_VERSION}-{key}"
-    return f"{base}/table", f"{base}/checkpoint"
+    return f"{shared_folder(spark)}/orderscope-streams/{job}/v{STREAM_STATE_VERSION}-{key}"
 
 
 def streaming_daily_order_kpis(spark, folder):
     """Consume the order-header files that have arrived, then return the daily table."""
-    output, checkpoint = _stream_dirs(spark, "daily_order_kpis", folder)
-    query, table = daily_kpis.run_daily_order_kpis(spark, folder, output, checkpoint)
-    query.awaitTermination()
-    return table.read().orderBy("purchase_date")
+    kept = _stream_folder(spark, "daily_order_kpis", folder)
+    daily_kpis.run_daily_order_kpis(spark, folder, kept).awaitTermination()
+    return daily_kpis.daily_order_kpis(spark, kept).orderBy("purchase_date")
 
 
 def streaming_fact_orders(spark, folder):
     """Consume the arrived order, item, payment and review files; return the maintained fact."""
-    raw = raw_tables(spark, folder)
-    output, checkpoint = _stream_dirs(spark, "fact_orders", folder)
-    query, table = fact_stream.run_fact_stream(
-        spark, folder, output, checkpoint, raw.customers, raw.sellers, raw.products,
-        raw.category_translation, raw.geolocation)
-    query.awaitTermination()
-    return table.read().select(*fact_stream.REPORTED_COLUMNS)
+    raw, kept = raw_tables(spark, folder), _stream_folder(spark, "fact_orders", folder)
+    fact_stream.run_fact_stream(spark, folder, kept, raw.customers, raw.sellers, raw.products,
+                                raw.category_translation, raw.geolocation).awaitTermination()
+    return fact_stream.streamed_fact(spark, kept).select(*fact_stream.REPORTED_COLUMNS)
 
 
 def _describe_jobs() -> None:
     """Give each entry point without its own docstring the one of the plan it runs."""
     sources = (reports, dash, dims, profiling, hypothesis, analysis, delivery, staging, summaries,
-               drivers, track_record, forecasts, backlog, review_words, cohorts, reconciliation)
+               drivers, track_record, forecasts, backlog, review_words, cohorts, reconciliation, causes, promises, sites)
     for name, job in list(globals().items()):
         if not callable(job) or name.startswith("_") or job.__doc__ or getattr(job, "__module__", "") != __name__:
             continue

@@ -55,14 +55,14 @@ def build_fact_orders(raw: Mapping[str, DataFrame], since: str = DEFAULT_SINCE,
     """Build the fact lazily from the raw tables (a mapping by table name).
 
     ``extra_columns`` keeps intermediate per-order columns next to the fact's
-    own (e.g. ``main_seller_id`` for per-seller drill-downs).
+    own: ``main_seller_id``, ``carrier_ts``, ``buyer_lat`` or ``buyer_lng``.
 
     The narrow order rows meet the customers first (one shuffle on
     ``customer_id``), then the three per-order child summaries, which are
     already hash-partitioned on ``order_id``.
     """
     orders = delivered_orders(stage_orders(raw["order_headers"]), since).select(
-        "order_id", "customer_id", "purchase_ts", "estimated_ts", "delivered_ts")
+        "order_id", "customer_id", "purchase_ts", "carrier_ts", "estimated_ts", "delivered_ts")
     items = order_item_summary(raw["order_items"], raw["products"], raw["category_translation"])
     payments = order_payment_summary(raw["order_payments"])
     reviews = latest_review(raw["order_reviews"]).select("order_id", "review_score")
@@ -96,7 +96,7 @@ def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame,
         F.first("state").alias("seller_state"), F.first("zip_prefix").alias("_szip"))
     centroids = zip_centroids(geolocation).select("zip_prefix", "lat", "lng")
     cc = F.broadcast(centroids.select(F.col("zip_prefix").alias("_czip"),
-                                      F.col("lat").alias("_clat"), F.col("lng").alias("_clng")))
+                                      F.col("lat").alias("buyer_lat"), F.col("lng").alias("buyer_lng")))
     sc = F.broadcast(centroids.select(F.col("zip_prefix").alias("_szip"),
                                       F.col("lat").alias("_slat"), F.col("lng").alias("_slng")))
     # Sellers do not grow with order volume (tens of thousands at most), so
@@ -109,7 +109,7 @@ def finish_fact(rows: DataFrame, sellers: DataFrame, geolocation: DataFrame,
         "customer_unique_id",
         "customer_state",
         "seller_state",
-        haversine_km(F.col("_clat"), F.col("_clng"), F.col("_slat"), F.col("_slng")).alias("distance_km"),
+        haversine_km(F.col("buyer_lat"), F.col("buyer_lng"), F.col("_slat"), F.col("_slng")).alias("distance_km"),
         "main_category",
         "purchase_ts",
         F.year("purchase_ts").cast("int").alias("purchase_year"),

@@ -123,11 +123,17 @@ def publish_fact_orders(spark: SparkSession, source: str, root: str, since: str
 
 
 def _register(spark: SparkSession, layer: str, name: str, path: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}'")
-    # A table over folders is empty until its folders are registered.
-    if any(column.isPartition for column in spark.catalog.listColumns(f"{layer}.{name}")):
-        spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
+    """Let ``layer.name`` in the catalog show the files of a published version.
+
+    Names in the catalog are views, as a view is replaced in one step: a reader
+    finds the earlier version or the new one, never nothing.
+    """
+    view = f"{layer}.{name}"
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
+        # Left by an earlier release; only the entry goes, its files stay.
+        spark.sql(f"DROP TABLE {view}")
+    columns = ", ".join(FACT_COLUMNS) if name == "fact_orders" else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
 
 
 def warehouse_refresh(spark: SparkSession, source: str, root: str, since: str = DEFAULT_SINCE,

@@ -94,6 +94,11 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("product_category_name", StringType()),
         ("product_category_name_english", StringType()),
     ),
+    "order_carriers": _schema(
+        ("order_id", StringType()),
+        ("carrier_id", LongType()),
+    ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The tables of every export; the carriers come as a separate file.
+RAW_TABLES: tuple[str, ...] = tuple(name for name in RAW_SCHEMAS if name != "order_carriers")

@@ -18,8 +18,8 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 LAYERS = ("raw", "staging", "analytics")
@@ -80,10 +80,10 @@ class Warehouse:
                   "row_count long, n_tables int")
         try:
             m = self.spark.read.schema(schema).option("recursiveFileLookup", "true").json(self.manifest_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
         complete = Window.partitionBy("run_id")
         return (m.withColumn("_n", F.count(F.lit(1)).over(complete))
                 .where(F.col("_n") == F.col("n_tables")).drop("_n"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import parse_time
-from .sources import raw_stream
-from .upsert_table import UpsertTable
-
-DAILY_SCHEMA = "purchase_date date, orders bigint, delivered bigint, late bigint"
+from .changes import maintain, newest_rows
+from .sources import MAX_FILES, raw_stream
 
 
 def daily_order_counts(order_headers: DataFrame) -> DataFrame:
@@ -28,31 +27,19 @@ def daily_order_counts(order_headers: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(late, F.lit(False))).alias("late")))
 
 
-def run_daily_order_kpis(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         available_now: bool = True, processing_time: str | None = None):
-    """Start (or resume) the stream; each micro-batch upserts the changed days.
+def run_daily_order_kpis(spark: SparkSession, source: str, folder: str, max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """Start (or resume) the stream; each micro-batch replaces the days it changed.
 
-    The aggregation state and the file offsets live in ``checkpoint``; the
-    result table under ``output`` is rewritten only for the days a batch
-    changed.  With ``available_now`` the query processes what has arrived and
-    stops; otherwise it runs on a ``processing_time`` trigger.
+    ``folder`` holds the checkpoint and the result (see :func:`daily_order_kpis`);
+    ``trigger`` is passed to :func:`~orderscope.streaming.changes.maintain`.
     """
-    table = UpsertTable(spark, output, "purchase_date", spark.createDataFrame([], DAILY_SCHEMA).schema,
-                        buckets=8)
-    counts = daily_order_counts(raw_stream(spark, source, "order_headers"))
+    counts = daily_order_counts(raw_stream(spark, source, "order_headers", max_files))
+    return maintain(counts, folder, lambda batch: batch.withColumn("present", F.lit(True)), **trigger)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            table.upsert(batch, epoch)
-        finally:
-            batch.unpersist()
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start(), table
+def daily_order_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily counts a stream has reached."""
+    return newest_rows(spark, folder, "purchase_date")
 
 
 STREAMING_DAILY_ORDER_KPIS_SQL = """

@@ -7,7 +7,7 @@ order's running item, payment and review summaries in the checkpointed state
 store (no watermark: rows arriving long after their event are never
 dropped).  Every micro-batch emits the orders it changed; those are finished
 into fact rows with the static customer, seller and postcode tables and
-upserted by ``order_id``.  After all input is consumed the table equals the
+replace the earlier rows of their ``order_id``.  After all input is consumed the table equals the
 batch fact over the same rows.
 """
 
@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import parse_time, seconds_between
 from ..plans.fact import DEFAULT_SINCE, FACT_COLUMNS, attach_customers, delivered_orders, finish_fact
-from .sources import raw_stream
-from .upsert_table import UpsertTable
+from .changes import maintain, newest_rows
+from .sources import MAX_FILES, raw_stream
+
 
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -123,38 +125,28 @@ def orders_with_children(state: DataFrame, since: str = DEFAULT_SINCE) -> DataFr
     return delivered_orders(staged, since)
 
 
-def run_fact_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                    customers: DataFrame, sellers: DataFrame, products: DataFrame,
-                    translation: DataFrame, geolocation: DataFrame, since: str = DEFAULT_SINCE,
-                    available_now: bool = True, processing_time: str | None = None,
-                    buckets: int = 16):
-    """Start (or resume) the fact stream; returns the query and the maintained table."""
-    changes = order_changes(*(raw_stream(spark, source, n) for n in STREAMED_TABLES),
-                            products, translation)
-    state = order_state(changes)
-    def assemble(batch: DataFrame) -> DataFrame:
-        return finish_fact(attach_customers(orders_with_children(batch, since), customers), sellers, geolocation)
-
-    schema = assemble(_empty_state(spark, state)).select(*FACT_COLUMNS).schema
-    table = UpsertTable(spark, output, "order_id", schema, buckets=buckets)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            rows = assemble(batch)
-            table.upsert(rows.select(*FACT_COLUMNS), epoch, delete_keys=batch.select("order_id"))
-        finally:
-            batch.unpersist()
-
-    writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start(), table
-
-
-def _empty_state(spark: SparkSession, state: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], state.schema)
+def run_fact_stream(spark: SparkSession, source: str, folder: str, customers: DataFrame, sellers: DataFrame,
+                    products: DataFrame, translation: DataFrame, geolocation: DataFrame, since: str = DEFAULT_SINCE,
+                    max_files: int = MAX_FILES, **trigger) -> StreamingQuery:
+    """Start (or resume) the fact stream; each micro-batch replaces the orders it changed.
+
+    ``folder`` holds the checkpoint and the result (see :func:`streamed_fact`);
+    ``trigger`` is passed to :func:`~orderscope.streaming.changes.maintain`.
+    """
+    state = order_state(order_changes(*(raw_stream(spark, source, name, max_files) for name in STREAMED_TABLES),
+                                      products, translation))
+
+    def changed_rows(batch: DataFrame) -> DataFrame:
+        fact = finish_fact(attach_customers(orders_with_children(batch, since), customers), sellers, geolocation)
+        # An order that no longer qualifies has no row in the fact and is gone.
+        return batch.select("order_id").join(fact.withColumn("present", F.lit(True)), "order_id", "left")
+
+    return maintain(state, folder, changed_rows, **trigger)
+
+
+def streamed_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact a stream has reached."""
+    return newest_rows(spark, folder, "order_id").select(*FACT_COLUMNS)
 
 
 # After all input is consumed the maintained table equals the batch fact.

@@ -8,8 +8,11 @@ from ..sources.raw import conform
 from ..sources.schemas import RAW_SCHEMAS
 
 
-def raw_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
-               ) -> DataFrame:
+# Files of one table that a micro-batch takes, so that a backlog is worked off in steps.
+MAX_FILES = 1000
+
+
+def raw_stream(spark: SparkSession, folder: str, name: str, max_files: int = MAX_FILES) -> DataFrame:
     """Stream of the raw table ``name`` from ``<folder>/<name>*.parquet``.
 
     The pattern matches both single files (``order_headers-0042.parquet``)
@@ -17,7 +20,5 @@ def raw_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigge
     Files are picked up in arrival order; each file is read once, as tracked
     by the query's checkpoint.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
     return conform(reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet"), name)
