@@ -37,6 +37,8 @@ NO_PAIR = np.int32(2**31 - 1)
 REMEMBERED_WORDS = 150_000
 # Tree nodes held at once while encoding a block of pieces.
 NODES_PER_BLOCK = 250_000
+# Blocks of fewer pieces are merged piece by piece, as NumPy calls cost more than the few steps of a merge.
+FEW_PIECES = 30
 
 
 def default_rank_file() -> str:
@@ -89,7 +91,9 @@ class PieceEncoder:
             step = max(1, NODES_PER_BLOCK // (2 * size))
             for start in range(0, len(members), step):
                 block = members[start:start + step]
-                for i, ids in zip(block, self._merge([pieces[i] for i in block], size)):
+                merged = (self._merge([pieces[i] for i in block], size) if len(block) >= FEW_PIECES
+                          else [self._merge_one(pieces[i], size) for i in block])
+                for i, ids in zip(block, merged):
                     out[i] = ids
         return out
 
@@ -141,6 +145,49 @@ class PieceEncoder:
         ends = np.cumsum(np.bincount(rows, minlength=count)).tolist()
         return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
 
+    def _merge_one(self, piece: bytes, size: int) -> tuple[int, ...]:
+        """As :meth:`_merge`, for one piece; its length only adds to the work in proportion, and logarithmically to each merge."""
+        count, ranks, none = len(piece), self.ranks, int(NO_PAIR)
+        after, before = array("i", range(1, count + 2)), array("i", range(-1, count))
+        tree = array("i", [none]) * (2 * size)
+        for i in range(count - 1):
+            tree[size + i] = ranks.get(piece[i:i + 2], none)
+        for node in range(size - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(leaf: int, rank: int) -> None:
+            node = leaf + size
+            tree[node] = rank
+            while node > 1:
+                node >>= 1
+                left, right = tree[2 * node], tree[2 * node + 1]
+                least = left if left < right else right
+                if tree[node] == least:
+                    break
+                tree[node] = least
+
+        while (best := tree[1]) != none:
+            node = 1
+            while node < size:
+                node = 2 * node + (tree[2 * node] != best)
+            at = node - size
+            gone = after[at]
+            following = after[at] = after[gone]
+            put(gone, none)
+            if following < count:
+                before[following] = at
+                put(at, ranks.get(piece[at:after[following]], none))
+            else:
+                put(at, none)
+            if at:
+                put(before[at], ranks.get(piece[before[at]:following], none))
+
+        ids, at = [], 0
+        while at < count:
+            ids.append(ranks[piece[at:after[at]]])
+            at = after[at]
+        return tuple(ids)
+
     def _rank_at(self, ids, rows, left, right, size) -> np.ndarray:
         ranks = self.pair_rank(ids[rows, left], np.maximum(ids[rows, right], 0))
         return np.where(right < size, ranks, NO_PAIR)

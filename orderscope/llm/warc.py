@@ -15,6 +15,9 @@ from __future__ import annotations
 import hashlib
 import struct
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
@@ -31,22 +34,29 @@ FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 8 << 20
 # Payloads below this size are always stored in full.
 REVISIT_BYTES = 100
+# Characters that an address may hold as they are, besides letters, digits and ``_.-~``; a percent sign starts an encoded one.
+ADDRESS_CHARACTERS = "%:/?#[]@!$&'()*+,;="
 SKIPPABLE_MAGIC, SEEK_TABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 BUNDLES = "bundle binary, record_index array<struct<page_id: bigint, frame: int, offset: int, size: int>>"
 RECORDS = "page_id bigint, record_type string, url string, payload_bytes bigint, payload_digest string, refers_to bigint"
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record_id(page_id: int | None, digest: str) -> str:
+    """Name of the record of a page with this content; contents that share a ``page_id`` have names of their own."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
+
+
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit carries the headers of the page but not its content."""
     headers = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     body = headers.encode() + (payload if refers_to is None else b"")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+             f"WARC-Record-ID: {record_id(page_id, digest)}", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http; msgtype=response"]
     if url is not None:
-        lines.append("WARC-Target-URI: " + url.encode("unicode_escape").decode())
+        lines.append("WARC-Target-URI: " + quote(url, safe=ADDRESS_CHARACTERS))
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        lines += [f"WARC-Refers-To: {record_id(refers_to, digest)}",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join([*lines, f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n"
 
@@ -113,15 +123,19 @@ class BundleWriter:
         return {"bundle": b"".join(self.frames) + seek_table(self.sizes), "record_index": self.index}
 
 
-def write_bundles(pages: DataFrame) -> DataFrame:
+def write_bundles(pages: DataFrame, captured: datetime) -> DataFrame:
     """Archive ``page_id``, ``url`` and ``html``; returns a stored table of bundles and their record indexes.
 
+    ``captured``, which needs a time zone, is the date of all records.  Addresses
+    are percent-encoded where they hold other characters than an address may.
+
     Of pages with equal content of at least 100 bytes, the one with the
     smallest ``page_id`` is stored and the others refer to it.  A null or
     empty page is a record with an empty payload.  Pages without an id are
     stored in full and never referred to.  A ``page_id`` may come with several
     contents; a revisit means the one that has its digest.
     """
+    date = captured.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.encode("html", "utf-8"), F.lit(b""))
     pages = (pages.select("page_id", "url", payload.alias("payload"))
              .withColumn("digest", F.unhex(F.sha2("payload", 256))))
@@ -140,7 +154,7 @@ def write_bundles(pages: DataFrame) -> DataFrame:
             for page_id, url, content, digest, refers_to in zip(*batch.columns):
                 page_id = page_id.as_py()
                 writer.add(page_id, record_bytes(page_id, url.as_py(), content.as_py(), digest.as_py().hex(),
-                                                 refers_to.as_py()))
+                                                 refers_to.as_py(), date))
                 if writer.bytes >= BUNDLE_BYTES:
                     yield pa.RecordBatch.from_pylist([writer.finish()], schema)
                     writer = BundleWriter()
@@ -153,33 +167,34 @@ def write_bundles(pages: DataFrame) -> DataFrame:
 
 
 def read_bundles(bundles: DataFrame) -> DataFrame:
-    """Every record of the bundles, checked against its digest."""
-    page = lambda value: int(value[10:-1]) if value and value != "<urn:page:>" else None
+    """Every record of the bundles, found through their record indexes and checked against its digest."""
+    page = lambda name: int(name.split(":")[2]) if name and name.split(":")[2] else None
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("url", pa.string()),
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
         for batch in batches:
-            for bundle in batch.column(0):
+            for bundle, index in zip(*batch.columns):
                 bundle, rows = bundle.as_py(), []
-                for frame in range(len(frame_places(bundle))):
-                    for headers, body in parse_records(read_frame(bundle, frame)):
+                for frame, entries in groupby(index.as_py(), lambda entry: entry["frame"]):
+                    plain = read_frame(bundle, frame)
+                    for entry in entries:
+                        (headers, body), = parse_records(plain[entry["offset"]:entry["offset"] + entry["size"]])
                         http, _, payload = body.partition(b"\r\n\r\n")
                         digest, kind = headers["WARC-Payload-Digest"].removeprefix("sha256:"), headers["WARC-Type"]
                         if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
                             raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
-                        url = headers.get("WARC-Target-URI")
                         rows.append({"page_id": page(headers["WARC-Record-ID"]), "record_type": kind,
-                                     "url": url and url.encode().decode("unicode_escape"),
+                                     "url": headers.get("WARC-Target-URI"),
                                      "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]),
                                      "payload_digest": digest, "refers_to": page(headers.get("WARC-Refers-To"))})
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return bundles.select("bundle").mapInArrow(records, RECORDS)
+    return bundles.select("bundle", "record_index").mapInArrow(records, RECORDS)
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages, then list the records found in the archive."""
+    """Archive all pages as captured now, then list the records found in the archive."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    return read_bundles(write_bundles(pages)).select("page_id", "payload_bytes", "payload_digest", "record_type",
+    return read_bundles(write_bundles(pages, datetime.now(timezone.utc))).select("page_id", "payload_bytes", "payload_digest", "record_type",
                                                      "refers_to", "url")

@@ -30,6 +30,20 @@ def test_equal_ranks_merge_from_the_left(ranks):
     assert byte_bpe.PieceEncoder(letters).encode([b"aaaaa", b""]) == [(256, 256, 97), ()]
 
 
+def test_pieces_merge_alike_alone_and_together(ranks, monkeypatch):
+    rng = random.Random(5)
+    pieces = ["".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 90))).encode() for _ in range(500)]
+    together = byte_bpe.PieceEncoder(ranks).encode(pieces)
+    monkeypatch.setattr(byte_bpe, "FEW_PIECES", 10**9)
+    assert byte_bpe.PieceEncoder(ranks).encode(pieces) == together
+
+
+def test_a_million_letters_without_a_space(ranks, library):
+    rng = random.Random(8)
+    text = "".join(rng.choice("etaoinshrdlu") for _ in range(1_000_000))
+    assert byte_bpe.TextEncoder(ranks).encode([text]) == [library.encode_ordinary(text)]
+
+
 def test_forgetting_words_changes_nothing(ranks, monkeypatch):
     texts = [text for _, text, *_ in odd_documents()]
     expected = byte_bpe.TextEncoder(ranks).encode(texts)
