@@ -43,7 +43,9 @@ CROWDED_ANCHOR = 5000
 # Suffixes sorted at once.
 SUFFIXES_PER_SORT = 300_000
 # Bytes searched for anchors at once, so that places fit beside hashes.
-BLOCK = 1 << 23
+BLOCK = 1 << 19
+# Texts, and pairs of equal strings, that a task holds as Python or NumPy objects at once.
+TEXTS_AT_ONCE, PAIRS_AT_ONCE = 200, 2000
 
 RUNS = "array<struct<first: int, last: int, anchor: bigint, place: int, digest: binary>>"
 SPANS = "array<struct<first: int, last: int>>"
@@ -139,8 +141,8 @@ class Suffixes:
         """The ``starts`` whose next ``LENGTH`` bytes are also found at another start of the bin."""
         starts = self.sort(starts, bins)
         same = np.nonzero((bins[1:] == bins[:-1]) & self.agree(starts[1:], starts[:-1], LENGTH))[0]
-        for part in range(0, len(same), 20_000):
-            pair = same[part:part + 20_000, None]
+        for part in range(0, len(same), PAIRS_AT_ONCE):
+            pair = same[part:part + PAIRS_AT_ONCE, None]
             span = np.arange(LENGTH)
             if not np.array_equal(self.data[starts[pair] + span], self.data[starts[pair + 1] + span]):
                 raise ArithmeticError("two different passages have one hash; choose another HASH_BASE")
@@ -193,11 +195,21 @@ def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(partly_repeated(held), schema)
 
 
+def few_at_once(function):
+    """``function`` of Arrow arrays, applied to few rows at a time: a batch of long texts would fill the memory many times over."""
+    def of_batch(*columns):
+        starts = range(0, max(1, len(columns[0])), TEXTS_AT_ONCE)
+        return pa.concat_arrays([function(*(column.slice(start, TEXTS_AT_ONCE) for column in columns)) for start in starts])
+
+    return of_batch
+
+
 def run_column(text: Column) -> Column:
     """Column of :func:`find_runs` of a text column."""
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("anchor", pa.int64()), ("place", pa.int32()),
                                ("digest", pa.binary())]))
-    return F.arrow_udf(lambda texts: pa.array([find_runs((text.as_py() or "").encode()) for text in texts], kind), RUNS)(text)
+    of_batch = few_at_once(lambda texts: pa.array([find_runs((text.as_py() or "").encode()) for text in texts], kind))
+    return F.arrow_udf(of_batch, RUNS)(text)
 
 
 def single_digests(text: Column) -> Column:
@@ -206,7 +218,7 @@ def single_digests(text: Column) -> Column:
         return pa.array([[xxhash.xxh3_128_digest(text[i:i + LENGTH]) for i in range(len(text) - LENGTH + 1)]
                          for text in texts.to_pylist()], pa.list_(pa.binary()))
 
-    return F.arrow_udf(of_batch, "array<binary>")(text)
+    return F.arrow_udf(few_at_once(of_batch), "array<binary>")(text)
 
 
 def cut_runs(text: Column, spans: Column) -> Column:
@@ -227,7 +239,7 @@ def cut_runs(text: Column, spans: Column) -> Column:
             removed.append(gone)
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, removed_kind)], ["kept", "removed"])
 
-    return F.arrow_udf(of_batch, "struct<kept: binary, removed: array<struct<start: int, stop: int>>>")(text, spans)
+    return F.arrow_udf(few_at_once(of_batch), "struct<kept: binary, removed: array<struct<start: int, stop: int>>>")(text, spans)
 
 
 def readable(data: Column) -> Column:
@@ -281,11 +293,11 @@ def remove_repeated_passages(docs: DataFrame, crowded_anchor: int = CROWDED_ANCH
     spans = (runs.join(repeated_starts(runs, texts, crowded_anchor), "digest")
              .select("id", "mark", F.transform("spans", lambda span: F.struct(
                  (span["first"] + F.col("first")).alias("first"), (span["last"] + F.col("first")).alias("last"))).alias("spans"))
-             .groupBy("id", "mark").agg(F.flatten(F.collect_set("spans")).alias("_spans"))
-             .select(F.col("id").alias("_id"), F.col("mark").alias("_mark"), "_spans"))
-    cut = docs.join(spans, (key["id"] == F.col("_id")) & (key["mark"] == F.col("_mark")), "left")
-    return (cut.select(*(docs[column] for column in docs.columns), cut_runs(F.col("text"), F.col("_spans")).alias("_cut"))
-            .select(*docs.columns, "_cut.kept", "_cut.removed"))
+             .groupBy("id", "mark").agg(F.flatten(F.collect_set("spans")).alias("spans")))
+    # The documents travel as one column, so that theirs may have any names.
+    whole = docs.select(*(column.alias(name) for name, column in key.items()), F.struct(*docs.columns).alias("doc"))
+    return (whole.join(spans, ["id", "mark"], "left").select("doc", cut_runs(F.col("doc.text"), F.col("spans")).alias("cut"))
+            .select("doc.*", "cut.kept", "cut.removed"))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,14 @@ def test_removes_what_brute_force_removes(spark, crowded_anchor):
     check(frame(spark, [(i, text, None, None, 0) for i, text in enumerate(texts)]), texts, crowded_anchor)
 
 
+def test_long_texts_are_searched_in_blocks(monkeypatch):
+    data = b"".join(text.encode() for text in made_up_texts() if text)[:30_000]
+    whole = suffix_dedup.find_runs(data)
+    monkeypatch.setattr(suffix_dedup, "BLOCK", 1000)
+    starts = lambda runs: [(i, run["anchor"], run["first"] + run["place"]) for run in runs for i in range(run["first"], run["last"] + 1)]
+    assert starts(suffix_dedup.find_runs(data)) == starts(whole)
+
+
 def test_odd_documents(spark):
     check(frame(spark), [row[1] for row in odd_documents()])
     assert remove_repeated_passages(frame(spark, [])).collect() == []
@@ -57,10 +65,10 @@ def test_odd_documents(spark):
 def test_null_and_shared_ids_and_clashing_columns(spark):
     texts = ["x" * 100 + "yz" * 300, "yz" * 300, "other " * 100, None]
     docs = frame(spark, [(i, text, None, None, 0) for i, text in zip([None, None, 1, 1], texts)])
-    docs = docs.selectExpr("*", "1 as kept", "2 as id", "3 as anchor", "4 as spans", "5 as first")
+    docs = docs.selectExpr("*", "1 as kept", "2 as id", "3 as anchor", "4 as spans", "5 as first", "6 as _id", "7 as mark", "8 as doc")
     check(docs, texts)
     assert remove_repeated_passages(docs).columns == [
-        "doc_id", "text", "lang", "source", "n_chars", "id", "anchor", "spans", "first", "kept", "removed"]
+        "doc_id", "text", "lang", "source", "n_chars", "id", "anchor", "spans", "first", "_id", "mark", "doc", "kept", "removed"]
 
 
 def test_sample_table(spark, data_root):
