@@ -6,14 +6,17 @@ at the cut, and is tried on those bought from then on, as it would be in use.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize
+from ..session import shared_folder
 from .track_record import delivery_record_at_purchase
 
 # What is known when an order is bought.  Counts that only ever grow and the month are left out:
@@ -76,9 +79,19 @@ def forecast(rows: DataFrame, outcome: str, known_at: str, numbers: tuple[str, .
         VectorAssembler(inputCols=[f"f_{c}" for c in filled] + [f"v_{c}" for c in classes], outputCol="features"),
         LogisticRegression(regParam=0.001, maxIter=50),
     ]
-    model = Pipeline(stages=stages).fit(earlier)
+    model = _detached(Pipeline(stages=stages).fit(earlier), f"{shared_folder(ready.sparkSession)}/models/{uuid.uuid4().hex}")
     chance = vector_to_array("probability")[1]
     alarm = model.transform(earlier).agg(F.percentile_approx(chance, 1 - share)).first()[0]
     return model.transform(ready.where(second >= cut)).select(
         "order_id", "purchase_ts", F.col("label").cast("int").alias("actual"), chance.alias("probability"),
         (chance > alarm).cast("int").alias("predicted"))
+
+
+def _detached(model: PipelineModel, path: str) -> PipelineModel:
+    """``model`` with its last stage, a logistic regression, stored in ``path`` and loaded again.
+
+    A regression just fitted keeps a summary that refers to the session.  It
+    cannot be sent to tasks once any rows were observed in that session.
+    """
+    model.stages[-1].save(path)
+    return PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(path)])

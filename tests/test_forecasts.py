@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderscope.plans.forecasts import PURCHASE_CLASSES, PURCHASE_NUMBERS, late_delivery_classifier
@@ -44,3 +45,8 @@ def test_nothing_to_learn_from(spark):
     fact = made_up(spark, 40)
     assert late_delivery_classifier(fact.limit(0)).collect() == []
     assert late_delivery_classifier(fact.withColumn("is_late", F.lit(0))).collect() == []
+
+
+def test_late_deliveries_after_observed_rows(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
+    assert len(late_delivery_classifier(made_up(spark, 400)).collect()) > 60
