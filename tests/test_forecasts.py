@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from orderscope.plans.forecasts import PURCHASE_CLASSES, PURCHASE_NUMBERS, late_delivery_classifier
+from orderscope.plans.forecasts import PURCHASE_CLASSES, PURCHASE_NUMBERS, bad_review_classifier, late_delivery_classifier
 
 COLUMNS = ("order_id string, main_seller_id string, seller_state string, customer_state string, purchase_ts timestamp_ntz, "
            "delivered_ts timestamp_ntz, is_late int, distance_km double, main_category string, payment_type string")
@@ -50,3 +50,10 @@ def test_nothing_to_learn_from(spark):
 def test_late_deliveries_after_observed_rows(spark):
     spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
     assert len(late_delivery_classifier(made_up(spark, 400)).collect()) > 60
+
+
+def test_bad_reviews_after_observed_rows(spark):
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
+    reviewed = made_up(spark, 400).withColumns({"is_bad_review": F.col("is_late"), "lead_days": F.lit(3.0), "delay_days": F.lit(0.0)})
+    found = bad_review_classifier(reviewed).collect()
+    assert len(found) > 60 and all((r.probability > 0.5) == r.actual for r in found)
