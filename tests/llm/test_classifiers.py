@@ -1,6 +1,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,26 @@ def test_preferred_texts_pass_the_cut():
     assert (preference_quality.score_texts([text_with(rng, []) for _ in range(50)], *model) >= 0.3).mean() > 0.9
 
 
+def test_preferences_between_all_pairs():
+    rng = random.Random(1)
+    rows = [(text_with(rng, []) + " #" * rng.randint(0, 9 - 4 * label), label) for label in (0, 1, 1, 1) for _ in range(60)]
+    centre, weights, _ = preference_quality.fit(rows)
+    values = np.array([preference_quality.features(text) for text, _ in rows])
+    scale = values.std(axis=0) + 1e-6
+    lead = (values[60:, None] - values[None, :60]).reshape(-1, values.shape[1]) / scale
+    slope = preference_quality.DECAY * weights * scale - (lead / (1 + np.exp(lead @ (weights * scale)))[:, None]).mean(axis=0)
+    assert np.abs(slope).max() < 1e-3
+
+
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(filler(rng, 12)) + " #" * rng.randint(0, 9 - 4 * (i % 3 > 0)), None, None, 0) for i in range(13_000)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(len(rows))], "doc_id long, quality int")
+    model = preference_quality.fit([(text, int(i % 3 > 0)) for i, text, *_ in rows if zlib.crc32(str(i).encode()) % 5])
+    found = preference_quality.score_quality(frame(spark, rows), labels).orderBy("doc_id").limit(500).collect()
+    assert np.abs([r.quality for r in found] - preference_quality.score_texts([r.text for r in found], *model)).max() < 5e-3
+
+
 @pytest.mark.parametrize("score, label, column", [(toxicity.score_toxicity, "toxic", "toxicity"),
                                                   (preference_quality.score_quality, "quality", "quality")])
 def test_odd_documents_all_get_a_score(spark, score, label, column):
