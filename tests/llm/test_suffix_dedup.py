@@ -1,12 +1,14 @@
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderscope.llm import suffix_dedup
-from orderscope.llm.suffix_dedup import LENGTH, Suffixes, remove_repeated_passages
+from orderscope.llm.suffix_dedup import LENGTH, Suffixes, remove_repeated_passages, sort_runs
 from tests.llm.made_up import frame, odd_documents
 
 
@@ -94,3 +96,17 @@ def test_suffixes_sort_like_their_bytes():
     for b in range(5):
         part = [data[i:i + LENGTH] for i in found[bins == b]]
         assert part == sorted(data[i:i + LENGTH] for i in starts[bins == b])
+
+
+def test_short_runs_of_many_anchors_take_little_memory():
+    rng = random.Random(7)
+    texts = [rng.randbytes(LENGTH + 3) for _ in range(10_000)]
+    rows = [{"anchor": i, "digest": b"%d %d" % (i, copy), "place": 9, "text": text} for i, text in enumerate(texts) for copy in (1, 2)]
+    batches = pa.Table.from_pylist(rows).to_batches(1000)
+    tracemalloc.start()
+    try:
+        found = sum(batch.num_rows for batch in sort_runs(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == len(rows) and peak < 150e6
