@@ -27,14 +27,15 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places`` decimals.
 
     ``num`` and ``den`` must hold integer values.  The result is
-    ``decimal(18, places)``; NULL when either side is NULL or ``den`` is 0.
+    ``decimal(18, places)``, or wider where that would leave fewer than 16
+    digits before the point; NULL when either side is NULL or ``den`` is 0.
     """
     n = num.cast(_INT)
     d = den.cast(_INT)
     scale = F.lit(10**places).cast(_INT)
     magnitude = _int_div(F.abs(n) * F.lit(2).cast(_INT) * scale + d, d * F.lit(2).cast(_INT))
     sign = F.when(n < 0, F.lit(-1)).otherwise(F.lit(1)).cast(_INT)
-    value = ((sign * magnitude) / scale).cast(f"decimal(18,{places})")
+    value = ((sign * magnitude) / scale).cast(f"decimal({max(18, 16 + places)},{places})")
     return F.when(d != 0, value)
 
 

@@ -29,6 +29,11 @@ def test_round_ratio_is_exact_half_away_from_zero(spark):
     assert got == ["14.38", "-14.38", "0.13", "-0.13", "1", "-1", "1.01", "0.00", None, None]
 
 
+def test_round_ratio_of_large_numbers(spark):
+    df = spark.createDataFrame([(10**15,), (-10**15,)], "n long")
+    assert [r[0] for r in df.select(round_ratio(F.col("n"), F.lit(1), 3)).collect()] == [Decimal(10**15), Decimal(-10**15)]
+
+
 def test_rounded_mean_of_money(spark):
     df = spark.createDataFrame([(Decimal("0.01"),), (Decimal("0.02"),), (None,)], "v decimal(18,2)")
     assert df.agg(rounded_mean("v", 2, scale=2)).first()[0] == Decimal("0.02")
