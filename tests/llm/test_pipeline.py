@@ -1,6 +1,8 @@
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -28,3 +30,25 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a), (7, b), (None, c)], key=str)
+
+
+def test_few_texts_are_handed_to_python_at_once(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.createDataFrame([(1, "a stone")], "doc_id long, text string")
+    size_of_batch = F.arrow_udf(lambda ids: pa.array([len(ids)] * len(ids), pa.int64()), "long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        stage(spark, docs, "")
+        sizes = spark.range(0, 2500, 1, 1).select(size_of_batch("id").alias("size"))
+        assert sizes.agg(F.max("size")).first()[0] == corpus_pipeline.TEXTS_PER_BATCH
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_passages_are_cut_from_texts_with_one_python_step(spark):
+    # Made-up texts; the repeated bytes end within a character.
+    passage = "".join(chr(0x4E00 + i) for i in range(200))
+    before, after = (chr(0xE9), chr(0xEA)), (chr(0x100), chr(0x101))
+    rows = [(1, before[0] + passage + after[0] + " one"), (2, before[1] + passage + after[1] + " two"), (3, None), (4, "three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: before[0] + " one", 2: before[1] + " two", 3: None, 4: "three"}
